@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import core, history, quality, stats
+from reelframe.plans import core, feeds, history, profiles, quality, stats
 
 
 @dataclass(frozen=True)
@@ -73,4 +73,11 @@ JOBS: dict[str, Job] = {
     "daily_rating_counts": Job(history.run_daily_rating_counts, history.DAILY_RATING_COUNTS_SQL),
     "rolling_7day_movie_counts": Job(history.run_rolling_7day_movie_counts,
                                      history.ROLLING_7DAY_MOVIE_COUNTS_SQL),
+    "load_ratings_from_lines": Job(feeds.run_load_ratings_from_lines,
+                                   feeds.LOAD_RATINGS_FROM_LINES_SQL),
+    "load_users_from_lines": Job(feeds.run_load_users_from_lines, feeds.LOAD_USERS_FROM_LINES_SQL),
+    "load_movies_from_lines": Job(feeds.run_load_movies_from_lines, feeds.LOAD_MOVIES_FROM_LINES_SQL),
+    "quarantine_bad_lines": Job(feeds.run_quarantine_bad_lines, feeds.QUARANTINE_BAD_LINES_SQL),
+    "merge_new_ratings": Job(feeds.run_merge_new_ratings, feeds.MERGE_NEW_RATINGS_SQL),
+    "apply_user_updates": Job(profiles.run_apply_user_updates, profiles.APPLY_USER_UPDATES_SQL),
 }

@@ -4,8 +4,9 @@ Jobs that refresh a result in place (incremental statistics, streaming
 upserts, change-feed merges) write each new state of their table as one more
 ``snapshot_version=<n>`` partition of a parquet folder.  A version appears to
 readers only when Spark's commit protocol finishes the write, so a failed run
-leaves the previous version in force; rewriting the same version (a repeated
-run or a replayed micro-batch) replaces it.  Readers take the greatest version.
+leaves the previous version in force.  Version numbers only grow: a writer
+skips a version that is already committed, which makes a repeated run or a
+replayed micro-batch a no-op.  Readers take the greatest version.
 Old versions are kept; expiring them is left to the table's owner.
 """
 
@@ -19,14 +20,22 @@ VERSION = "snapshot_version"
 
 
 def write_snapshot(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of the table at ``path``."""
-    (df.withColumn(VERSION, F.lit(int(version)).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+    """Append ``df`` as version ``version`` of the table at ``path``.
+
+    Each version also holds one marker row whose columns are all NULL, so an
+    empty result is still recorded as a version; readers drop the marker.
+    Snapshot tables therefore need a column that is never NULL in real rows.
+    """
+    marker = df.sparkSession.range(1).select(
+        *[F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema])
+    rows = df.unionByName(marker)
+    (rows.withColumn(VERSION, F.lit(int(version)).cast("long"))
+       .write.mode("append")
        .partitionBy(VERSION)
        .parquet(path))
 
 
+
 def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All versions, with the ``snapshot_version`` column."""
     full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
@@ -52,6 +61,8 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType,
         version = latest_version(spark, path, schema)
     if version is None:
         return None
-    return (read_versions(spark, path, schema)
-            .where(F.col(VERSION) == F.lit(version))
-            .drop(VERSION))
+    rows = read_versions(spark, path, schema).where(F.col(VERSION) == F.lit(version))
+    all_null = F.lit(True)
+    for name in schema.names:
+        all_null = all_null & F.col(name).isNull()
+    return rows.where(~all_null).drop(VERSION)
