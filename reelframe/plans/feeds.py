@@ -36,11 +36,38 @@ def unique_lines(feed_lines: DataFrame) -> DataFrame:
     the stored ``line`` and ``text`` (the line without a trailing CR)."""
     first = (feed_lines.groupBy("file_path", "line_no")
              .agg(F.min(F.struct("arrived_at", "line")).alias("_first")))
-    return first.select("file_path", "line_no",
-                        F.col("_first.line").alias("line"),
-                        F.col("_first.arrived_at").alias("arrived_at"),
-                        file_kind().alias("kind"),
-                        strip_carriage_return(F.col("_first.line")).alias("text"))
+    return with_kind_and_text(first.select("file_path", "line_no",
+                                           F.col("_first.line").alias("line"),
+                                           F.col("_first.arrived_at").alias("arrived_at")))
+
+
+def with_kind_and_text(lines: DataFrame) -> DataFrame:
+    """Add the file ``kind`` and the line ``text`` without a trailing CR."""
+    return (lines.withColumn("kind", file_kind())
+            .withColumn("text", strip_carriage_return(F.col("line"))))
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Row-level classification of already de-duplicated lines (with kind
+    and text): empty lines dropped, fields split, ``reason`` NULL when the
+    line can be loaded as its kind."""
+    return _with_fields(lines).withColumn("reason", _reason())
+
+
+def rating_rows(classified: DataFrame) -> DataFrame:
+    """Typed rating rows of the loadable lines of ratings files."""
+    ok = ((F.col("kind") == F.lit("ratings")) & (F.size("_f") >= 3) & is_int32_text(_field(2)))
+    return classified.where(ok).select(
+        "file_path", "line_no",
+        _field(0).alias("user_id"), _field(1).alias("movie_id"),
+        trim_text(_field(2)).cast("int").alias("rating"),
+        epoch_seconds_to_timestamp(_field(3)).alias("rated_at"))
+
+
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Lines that cannot be loaded, with their reason."""
+    return (classified.where(F.col("reason").isNotNull())
+            .select("file_path", "line_no", "kind", "line", "reason", "arrived_at"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -83,11 +110,7 @@ def epoch_seconds_to_timestamp(text):
 
 def load_ratings_from_lines(feed_lines: DataFrame) -> DataFrame:
     """Typed rating rows from the valid lines of ratings files."""
-    return _valid(feed_lines, "ratings").select(
-        "file_path", "line_no",
-        _field(0).alias("user_id"), _field(1).alias("movie_id"),
-        trim_text(_field(2)).cast("int").alias("rating"),
-        epoch_seconds_to_timestamp(_field(3)).alias("rated_at"))
+    return rating_rows(classified_lines(feed_lines.where(file_kind() == F.lit("ratings"))))
 
 
 def load_ratings_with_arrival(feed_lines: DataFrame) -> DataFrame:
@@ -116,8 +139,7 @@ def load_movies_from_lines(feed_lines: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(feed_lines: DataFrame) -> DataFrame:
     """Every unique, non-empty landed line that cannot be loaded, with why."""
-    return (classified_lines(feed_lines).where(F.col("reason").isNotNull())
-            .select("file_path", "line_no", "kind", "line", "reason", "arrived_at"))
+    return quarantine_rows(classified_lines(feed_lines))
 
 
 def merge_new_ratings(ratings: DataFrame, feed_lines: DataFrame) -> DataFrame:
