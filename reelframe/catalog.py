@@ -9,7 +9,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.plans import core, feeds, history, profiles, quality, stats
+from reelframe.plans import (
+    approx,
+    building_blocks as blocks,
+    core,
+    feeds,
+    graphs,
+    history,
+    incremental,
+    models,
+    profiles,
+    quality,
+    similarity,
+    stats,
+)
+from reelframe.streaming import runs as streams
 
 
 @dataclass(frozen=True)
@@ -80,4 +94,58 @@ JOBS: dict[str, Job] = {
     "quarantine_bad_lines": Job(feeds.run_quarantine_bad_lines, feeds.QUARANTINE_BAD_LINES_SQL),
     "merge_new_ratings": Job(feeds.run_merge_new_ratings, feeds.MERGE_NEW_RATINGS_SQL),
     "apply_user_updates": Job(profiles.run_apply_user_updates, profiles.APPLY_USER_UPDATES_SQL),
+    "incremental_movie_stats": Job(incremental.run_incremental_movie_stats,
+                                   incremental.INCREMENTAL_MOVIE_STATS_SQL),
+    "co_rated_movie_pairs": Job(similarity.run_co_rated_movie_pairs,
+                                similarity.CO_RATED_MOVIE_PAIRS_SQL),
+    "fans_also_liked": Job(similarity.run_fans_also_liked, similarity.FANS_ALSO_LIKED_SQL),
+    "movie_cosine_neighbors": Job(similarity.run_movie_cosine_neighbors,
+                                  similarity.MOVIE_COSINE_NEIGHBORS_SQL),
+    "user_movie_components": Job(graphs.run_user_movie_components),
+    "movie_pagerank": Job(graphs.run_movie_pagerank),
+    "approx_distinct_raters": Job(approx.run_approx_distinct_raters),
+    "approx_user_activity_quantiles": Job(approx.run_approx_user_activity_quantiles),
+    "heavy_hitter_movies": Job(approx.run_heavy_hitter_movies, approx.HEAVY_HITTER_MOVIES_SQL),
+    "sample_ratings_per_movie": Job(approx.run_sample_ratings_per_movie),
+    "rating_matrix_factorization": Job(models.run_rating_matrix_factorization),
+    "recommend_movies_for_users": Job(models.run_recommend_movies_for_users),
+    "predict_held_out_ratings": Job(models.run_predict_held_out_ratings),
+    "user_taste_clusters": Job(models.run_user_taste_clusters),
+    "stream_movie_rating_counts": Job(streams.run_stream_movie_rating_counts,
+                                      streams.STREAM_MOVIE_RATING_COUNTS_SQL),
+    "stream_hourly_movie_counts": Job(streams.run_stream_hourly_movie_counts,
+                                      streams.STREAM_HOURLY_MOVIE_COUNTS_SQL),
+    "stream_late_rating_monitor": Job(streams.run_stream_late_rating_monitor,
+                                      streams.STREAM_LATE_RATING_MONITOR_SQL),
+    "stream_windowed_top_movies": Job(streams.run_stream_windowed_top_movies),
+    "stream_ingest_ratings": Job(streams.run_stream_ingest_ratings, feeds.LOAD_RATINGS_FROM_LINES_SQL),
+    "stream_apply_user_updates": Job(streams.run_stream_apply_user_updates,
+                                     profiles.APPLY_USER_UPDATES_SQL),
+    "sink_keys": Job(blocks.run_sink_keys, blocks.SINK_KEYS_SQL),
+    "sink_key_value": Job(blocks.run_sink_key_value, blocks.SINK_KEY_VALUE_SQL),
+    "stage_ratings": Job(blocks.run_stage_ratings, blocks.STAGE_RATINGS_SQL),
+    "project_columns": Job(blocks.run_project_columns, blocks.PROJECT_COLUMNS_SQL),
+    "filter_equals_ignore_case": Job(blocks.run_filter_equals_ignore_case, blocks.FILTER_EQUALS_IGNORE_CASE_SQL),
+    "filter_threshold": Job(blocks.run_filter_threshold, blocks.FILTER_THRESHOLD_SQL),
+    "filter_all": Job(blocks.run_filter_all, blocks.FILTER_ALL_SQL),
+    "filter_contains_ignore_case": Job(blocks.run_filter_contains_ignore_case, blocks.FILTER_CONTAINS_IGNORE_CASE_SQL),
+    "drop_empty_records": Job(blocks.run_drop_empty_records, blocks.DROP_EMPTY_RECORDS_SQL),
+    "broadcast_semi_join": Job(blocks.run_broadcast_semi_join, blocks.BROADCAST_SEMI_JOIN_SQL),
+    "shuffle_semi_join": Job(blocks.run_shuffle_semi_join, blocks.SHUFFLE_SEMI_JOIN_SQL),
+    "shuffle_inner_join": Job(blocks.run_shuffle_inner_join, blocks.SHUFFLE_INNER_JOIN_SQL),
+    "count_by": Job(blocks.run_count_by, blocks.COUNT_BY_SQL),
+    "mean_by": Job(blocks.run_mean_by, blocks.MEAN_BY_SQL),
+    "truncated_mean_by": Job(blocks.run_truncated_mean_by, blocks.TRUNCATED_MEAN_BY_SQL),
+    "distinct_keys": Job(blocks.run_distinct_keys, blocks.DISTINCT_KEYS_SQL),
+    "keep_last_by": Job(blocks.run_keep_last_by, blocks.KEEP_LAST_BY_SQL),
+    "sort_by_key": Job(blocks.run_sort_by_key, blocks.SORT_BY_KEY_SQL),
+    "sort_by_value": Job(blocks.run_sort_by_value, blocks.SORT_BY_VALUE_SQL, True),
+    "top_k": Job(blocks.run_top_k, blocks.TOP_K_SQL, True),
+    "union_tagged": Job(blocks.run_union_tagged, blocks.UNION_TAGGED_SQL),
+    "split_field": Job(blocks.run_split_field, blocks.SPLIT_FIELD_SQL),
+    "trim_text": Job(blocks.run_trim_text, blocks.TRIM_TEXT_SQL),
+    "lower_text": Job(blocks.run_lower_text, blocks.LOWER_TEXT_SQL),
+    "concat_fields": Job(blocks.run_concat_fields, blocks.CONCAT_FIELDS_SQL),
+    "parse_int": Job(blocks.run_parse_int, blocks.PARSE_INT_SQL),
+    "number_to_text": Job(blocks.run_number_to_text, blocks.NUMBER_TO_TEXT_SQL),
 }

@@ -91,6 +91,15 @@ def _cohort_sums(users: DataFrame, ratings: DataFrame, gender: str) -> DataFrame
                  F.count("rating").alias("rating_count")))
 
 
+def cohort_scores(users: DataFrame, ratings: DataFrame, movies: DataFrame,
+                  gender: str = "F") -> DataFrame:
+    """Per catalogue (movie_id, title) pair: the cohort's total, count and mean."""
+    return (_cohort_sums(users, ratings, gender)
+            .withColumn("avg_rating", F.col("total") / F.col("rating_count"))
+            .join(movie_titles(movies), "movie_id")
+            .select("movie_id", "title", "total", "rating_count", "avg_rating"))
+
+
 def top_movies(users: DataFrame, ratings: DataFrame, movies: DataFrame,
                gender: str = "F", k: int = 5) -> DataFrame:
     """Best ``k`` movies by mean rating among users of ``gender``.

@@ -38,6 +38,24 @@ def make_session(master: str | None = None, app_name: str = "reelframe",
     return builder.getOrCreate()
 
 
+# Settings the jobs' results depend on: dates are UTC calendar dates and
+# malformed numbers must fail.  They are applied to any session a job runs in.
+REQUIRED_SQL_CONF = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def cluster_session(app_name: str = "reelframe") -> SparkSession:
+    """The session for ``spark-submit``: the cluster's settings (memory,
+    partitions, checkpoint folder ...) stay as submitted; only the settings
+    results depend on are enforced."""
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for key, value in REQUIRED_SQL_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

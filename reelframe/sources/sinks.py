@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import concat_fields, parse_int, split_field, trim_text
+from reelframe.functions.text import concat_fields, parse_int, trim_text
 
 
 def key_lines(df: DataFrame, key: str) -> DataFrame:
@@ -46,9 +46,14 @@ def staged_rating_lines(ratings: DataFrame) -> DataFrame:
 
 
 def parse_staged_ratings(lines: DataFrame) -> DataFrame:
-    """Read staging lines back as (movie_id trimmed, rating INT)."""
-    movie_id = trim_text(split_field("value", "\t", 0))
-    rating_text = split_field(split_field("value", "\t", 1), "::", 1)
+    """Read staging lines back as (movie_id trimmed, rating INT).
+
+    The id is everything before the last ``<TAB>::``, so an id that itself
+    ends in a tab still reads back (and trims) correctly.
+    """
+    layout = r"^(.*)\t::(.*)$"
+    movie_id = trim_text(F.regexp_extract("value", layout, 1))
+    rating_text = F.regexp_extract("value", layout, 2)
     return (lines.filter(F.col("value") != F.lit(""))
             .select(movie_id.alias("movie_id"),
                     F.when(trim_text(rating_text) != F.lit(""), parse_int(rating_text)).alias("rating")))

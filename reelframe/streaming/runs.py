@@ -76,3 +76,27 @@ def run_stream_apply_user_updates(spark: SparkSession, tables_dir: str) -> DataF
     _finish(jobs.stream_apply_user_updates(read_table(spark, tables_dir, "users"), updates,
                                            f"{base}/users", f"{base}/log", f"{base}/checkpoint"))
     return jobs.read_table_state(spark, f"{base}/users", jobs.USERS)
+
+
+# -- reference SQL (DuckDB): the batch results each stream must converge to ----
+
+_MID = "trim(movie_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+STREAM_MOVIE_RATING_COUNTS_SQL = f"""
+SELECT {_MID} AS movie_id, count(*) AS rating_rows, count(rating) AS rated_count,
+       CAST(coalesce(sum(rating), 0) AS BIGINT) AS total, avg(rating) AS avg_rating
+FROM ratings GROUP BY 1"""
+
+STREAM_HOURLY_MOVIE_COUNTS_SQL = f"""
+SELECT {_MID} AS movie_id, time_bucket(INTERVAL 1 HOUR, rated_at) AS window_start,
+       count(*) AS rating_rows, count(rating) AS rated_count, avg(rating) AS avg_rating
+FROM ratings
+WHERE rated_at IS NOT NULL AND epoch_us(ingested_at) - epoch_us(rated_at) <= 86400000000
+GROUP BY 1, 2"""
+
+STREAM_LATE_RATING_MONITOR_SQL = """
+SELECT CAST(timezone('UTC', rated_at) AS DATE) AS rating_date, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(rated_at) > 86400000000) AS late_rows,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(rated_at) > 30 * 86400000000)
+         AS very_late_rows
+FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1"""
