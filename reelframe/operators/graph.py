@@ -2,10 +2,10 @@
 
 Both algorithms run a short driver loop of DataFrame rounds.  The loop only
 reads one scalar per round (a convergence measure); the graph itself never
-leaves the executors.  Every few rounds the working DataFrame is written with
-``checkpoint()`` to the shared checkpoint folder, which cuts the lineage so
-neither the plan nor a recomputation after a lost executor grows with the
-number of rounds.
+leaves the executors.  Each round refers to the previous round's result more
+than once, so the result of every round is written with ``checkpoint()`` to
+the shared checkpoint folder: that cuts the lineage, so neither the plan nor
+a recomputation after a lost executor grows with the number of rounds.
 """
 
 from __future__ import annotations
@@ -35,8 +35,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of an undirected graph with the least node of its
     component (alternating large-star / small-star rounds, which converge in
     a logarithmic number of rounds).
@@ -50,9 +49,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200,
     nodes = (edges.select(F.col("src").alias("node"))
              .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
     e = e.checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        e = _small_star(_large_star(e))
-        e = e.checkpoint() if round_no % checkpoint_every == 0 else e.persist()
+    for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
     labels = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
@@ -68,8 +66,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.join(centres, "src", "left_semi").isEmpty()
 
 
-def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                       max_rounds: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
+                       max_rounds: int = 200) -> DataFrame:
     """PageRank over the movie graph implied by (user_id, movie_id) edges,
     where w(a, b) (a != b) is the number of users linked to both.
 
@@ -80,7 +78,9 @@ def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
     Each round is two edge-list joins with partial aggregates; the cost is
     linear in the number of edges, however many pairs the users imply.
     Iterates until the largest change of a rank is below ``tol`` times that
-    rank.  Returns (movie_id, pagerank), summing to 1.
+    rank; since each round shrinks the error by at least ``damping``, the
+    remaining relative error is below tol * damping / (1 - damping) (about
+    6e-6 for the defaults).  Returns (movie_id, pagerank), summing to 1.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -95,18 +95,17 @@ def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
         return node_stats.select("movie_id", F.lit(0.0).alias("pagerank"))
     links = e.select("user_id", "movie_id")
     rank = node_stats.select("movie_id", "out_w", "d", F.lit(1.0 / n).alias("pagerank"))
-    for round_no in range(1, max_rounds + 1):
-        x = rank.select("movie_id", "d", (F.col("pagerank") / F.col("out_w")).alias("x"))
+    for _ in range(max_rounds):
+        x = rank.withColumn("x", F.col("pagerank") / F.col("out_w"))
         y = links.join(x.select("movie_id", "x"), "movie_id").groupBy("user_id").agg(F.sum("x").alias("y"))
         z = links.join(y, "user_id").groupBy("movie_id").agg(F.sum("y").alias("z"))
-        new = (rank.join(z, "movie_id").join(x.select("movie_id", "x"), "movie_id")
+        new = (x.join(z, "movie_id")
                .select("movie_id", "out_w", "d",
                        (F.lit((1 - damping) / n)
                         + F.lit(damping) * (F.col("z") - F.col("d") * F.col("x"))).alias("pagerank"),
-                       F.col("pagerank").alias("_old")))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.persist()
+                       F.col("pagerank").alias("_old"))
+               .checkpoint())
         delta = new.agg(F.max(F.abs(F.col("pagerank") - F.col("_old")) / F.col("_old"))).first()[0]
-        rank.unpersist()
         rank = new.drop("_old")
         if delta is not None and delta < tol:
             break
