@@ -72,7 +72,10 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
 def _micros(moment: datetime) -> int:
-    """Exact epoch microseconds of an aware datetime."""
+    """Exact epoch microseconds; a naive datetime is read as local time, as
+    PySpark does when it converts one to a timestamp."""
+    if moment.tzinfo is None:
+        moment = moment.astimezone(timezone.utc)
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
