@@ -21,30 +21,39 @@ def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
 
     A session starts at a key's first row and at every row more than
     ``gap_seconds`` after the previous row of the same key.  Rows with equal
-    times always share a session.  ``ts`` must not be NULL.
+    times always share a session.  ``ts`` must not be NULL.  Pass only the
+    columns needed (ideally distinct (key, ts) pairs): the rows are ordered
+    once per (key, bucket) and that one result feeds both the per-bucket
+    summaries and the final labelling.
     """
     bucket_us = (bucket_seconds or gap_seconds) * 1_000_000
-    gap_us = gap_seconds * 1_000_000
+    gap = F.lit(gap_seconds * 1_000_000)
+    t = F.col("_t")
     rows = (df.withColumn("_t", F.unix_micros(ts))
-              .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us))))
+              .withColumn("_b", F.floor(t / F.lit(bucket_us))))
     in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    upto_here = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-
     rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
-    bucket_ends = (rows.groupBy(key, "_b").agg(F.max("_t").alias("_bmax"))
-                   .withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket))
-                   .drop("_bmax"))
-    rows = rows.join(bucket_ends, [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    rows = rows.withColumn(
-        "_start", F.when(prev.isNull() | ((F.col("_t") - prev) > F.lit(gap_us)), F.col("_t")))
-    rows = rows.withColumn("_local", F.max("_start").over(upto_here))
-    carried = (rows.groupBy(key, "_b").agg(F.max("_start").alias("_bstart"))
+
+    # one row per (key, bucket): its first and last time and its latest
+    # start found inside the bucket; across buckets, the previous bucket's
+    # last time and the latest start so far
+    inner_start = F.when(F.col("_prev").isNotNull() & ((t - F.col("_prev")) > gap), t)
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    summary = (rows.groupBy(key, "_b")
+               .agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"),
+                    F.max(inner_start).alias("_inner"))
+               .withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket)))
+    first_start = F.when(F.col("_prev_bmax").isNull()
+                         | ((F.col("_bmin") - F.col("_prev_bmax")) > gap), F.col("_bmin"))
+    summary = (summary.withColumn("_bstart", F.greatest(F.col("_inner"), first_start))
                .withColumn("_carry", F.max("_bstart").over(
                    by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-               .drop("_bstart"))
-    rows = rows.join(carried, [key, "_b"])
-    start = F.timestamp_micros(F.coalesce(F.col("_local"), F.col("_carry")))
-    return (rows.withColumn(out_col, start)
-            .drop("_t", "_b", "_prev", "_prev_bmax", "_start", "_local", "_carry"))
+               .select(key, "_b", "_prev_bmax", "_carry"))
+
+    rows = rows.join(summary, [key, "_b"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
+    start = F.when(prev.isNull() | ((t - prev) > gap), t)
+    upto_here = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    local = F.max(start).over(upto_here)
+    return (rows.withColumn(out_col, F.timestamp_micros(F.coalesce(local, F.col("_carry"))))
+            .drop("_t", "_b", "_prev", "_prev_bmax", "_carry"))
