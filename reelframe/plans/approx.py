@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelframe.functions.text import trim_text
 from reelframe.plans.common import rated
+from reelframe.session import checkpoint_root
 from reelframe.sources.tables import read_table
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -45,10 +46,12 @@ def heavy_hitter_movies(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     Counting is a partial aggregate: each task keeps one counter per movie it
     meets and ships those counters, so the exchange carries (tasks x movies)
     rows however skewed the data.  The counts, and hence ``est_count``, are
-    exact; the total N is the sum of the per-movie counts.
+    exact; the total N is the sum of the per-movie counts, which are written
+    once with ``checkpoint()`` so the ratings are read a single time.
     """
+    checkpoint_root(ratings.sparkSession)
     counts = (ratings.groupBy(trim_text("movie_id").alias("movie_id"))
-              .agg(F.count(F.lit(1)).alias("est_count")))
+              .agg(F.count(F.lit(1)).alias("est_count"))).checkpoint()
     total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") > total * F.lit(share))
 
@@ -61,28 +64,27 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, floor:
 
     Every row gets a pseudo-random key from a hash of its columns and the
     seed.  A stratum is split into sub-strata of at most about
-    ``max_stratum_rows`` rows by the key's low bits; each sub-stratum keeps
-    its rows with the smallest keys, so no task ranks more than one
-    sub-stratum even when one movie holds a third of all rows.  For a split
-    stratum each part keeps round(fraction * part size), which stays within
-    a few rows per part of the target.
+    ``max_stratum_rows`` rows by the key, and each sub-stratum keeps its rows
+    with the smallest keys, so no task ranks more than one sub-stratum even
+    when one movie holds a third of all rows.  For a split stratum each part
+    keeps round(fraction * part size), within a row per part of the target.
+    The stratum sizes come from one aggregation; the part sizes and the
+    ranks from one window over (stratum, part).
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in RATING_COLUMNS])
     rows = ratings.withColumn("_stratum", trim_text("movie_id")).withColumn("_key", key)
-    sizes = (rows.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = (ratings.groupBy(trim_text("movie_id").alias("_stratum"))
+             .agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_parts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_stratum_rows)))))
     rows = rows.join(sizes, "_stratum").withColumn("_part", F.pmod(F.col("_key"), F.col("_parts")))
-    part_sizes = rows.groupBy("_stratum", "_part").agg(F.count(F.lit(1)).alias("_pn"))
+    part = Window.partitionBy("_stratum", "_part")
+    rows = (rows.withColumn("_pn", F.count(F.lit(1)).over(part))
+            .withColumn("_pos", F.row_number().over(part.orderBy("_key"))))
     target = (F.when(F.col("_n") <= F.lit(floor), F.col("_pn"))
               .when(F.col("_parts") == 1,
                     F.greatest(F.lit(floor), F.round(F.col("_n") * F.lit(fraction))))
               .otherwise(F.round(F.col("_pn") * F.lit(fraction))))
-    rows = rows.join(part_sizes.select("_stratum", "_part", "_pn"), ["_stratum", "_part"])
-    w = Window.partitionBy("_stratum", "_part").orderBy("_key")
-    return (rows.withColumn("_target", target)
-            .withColumn("_pos", F.row_number().over(w))
-            .where(F.col("_pos") <= F.col("_target"))
-            .select(*RATING_COLUMNS))
+    return rows.where(F.col("_pos") <= target).select(*RATING_COLUMNS)
 
 
 # -- runners over a folder of parquet tables ---------------------------------

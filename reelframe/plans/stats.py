@@ -13,7 +13,7 @@ Design rules followed throughout, for tables of any size:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import age_band, equals_ignore_case, trim_text
@@ -152,22 +152,26 @@ def user_activity_stats(ratings: DataFrame) -> DataFrame:
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per (user, genre): ratings, mean, and share of the user's genre-tagged ratings.
 
-    Ratings are first combined per (user, movie); the user totals come from a
-    join, not a window, so a very active user is never one task.
+    Ratings are combined per (user, movie) and meet the movie's genres once.
+    Each movie's rows are also counted under its first genre only, which
+    gives the user's total without counting a movie once per genre; that
+    total is summed by a window over the user's genre rows, a handful per
+    user however active the user is.
     """
     per_pair = (rated(ratings)
                 .groupBy("user_id", trim_text("movie_id").alias("movie_id"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("s")))
     genres = movie_genres(movies)
-    tagged = per_pair.join(genres, "movie_id")
-    per_genre = (tagged.groupBy("user_id", "genre")
-                 .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("s")))
-    user_totals = (per_pair.join(genres.select("movie_id").distinct(), "movie_id", "left_semi")
-                   .groupBy("user_id").agg(F.sum("n").alias("user_n")))
-    return (per_genre.join(user_totals, "user_id")
-            .select("user_id", "genre", "rating_count",
-                    (F.col("s") / F.col("rating_count")).alias("avg_rating"),
-                    (F.col("rating_count") / F.col("user_n")).alias("share")))
+    genres = genres.withColumn(
+        "_first", F.col("genre") == F.min("genre").over(Window.partitionBy("movie_id")))
+    per_genre = (per_pair.join(genres, "movie_id")
+                 .groupBy("user_id", "genre")
+                 .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("s"),
+                      F.sum(F.when(F.col("_first"), F.col("n")).otherwise(0)).alias("_once")))
+    user_n = F.sum("_once").over(Window.partitionBy("user_id"))
+    return per_genre.select("user_id", "genre", "rating_count",
+                            (F.col("s") / F.col("rating_count")).alias("avg_rating"),
+                            (F.col("rating_count") / user_n).alias("share"))
 
 
 def users_without_ratings(users: DataFrame, ratings: DataFrame) -> DataFrame:
