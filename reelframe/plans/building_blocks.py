@@ -195,7 +195,7 @@ def run_number_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scores(spark, tables_dir).select("movie_id", number_to_text("avg_rating").alias("avg_text"))
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 
 _MID = _tr("movie_id")
 _COHORT = """cohort AS (

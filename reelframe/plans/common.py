@@ -53,7 +53,7 @@ def movie_genres(movies: DataFrame) -> DataFrame:
             .distinct())
 
 
-# Shared SQL fragments for the reference queries (DuckDB dialect).  TRIM_SQL
+# Shared SQL fragments for the expected-result queries (DuckDB dialect).  TRIM_SQL
 # is the set of characters trim_text removes that occur in text data.
 TRIM_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 

@@ -203,7 +203,7 @@ def run_tagged_movie_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "movies"))
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 # Each statement states what the job above returns, for tests.
 
 YOUNG_MALE_USERS_SQL = f"""

@@ -176,7 +176,7 @@ def run_merge_new_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "feed_lines"))
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 
 _UNIQUE_LINES = """
 u AS (

@@ -91,7 +91,7 @@ def user_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     times = rows.select("user_id", "rated_at").distinct()
     labels = session_starts(times, "user_id", "rated_at", gap_seconds)
     once = rows.repartition("user_id", "rated_at").distinct()
-    tagged = once.join(labels, ["user_id", "rated_at"])
+    tagged = once.join(labels.hint("shuffle_hash"), ["user_id", "rated_at"])
     return (tagged.groupBy("user_id", "session_start")
             .agg(F.max("rated_at").alias("session_end"),
                  F.count(F.lit(1)).alias("rating_rows"),
@@ -163,7 +163,7 @@ def run_rolling_7day_movie_counts(spark: SparkSession, tables_dir: str) -> DataF
     return rolling_7day_movie_counts(read_table(spark, tables_dir, "ratings"))
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 
 _MID = _tr("movie_id")
 

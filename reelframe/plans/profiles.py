@@ -44,7 +44,7 @@ def run_apply_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "user_updates"))
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 
 APPLY_USER_UPDATES_SQL = """
 WITH w AS (

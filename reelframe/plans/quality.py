@@ -171,7 +171,7 @@ def run_movies_by_title_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies_by_title_text(read_table(spark, tables_dir, "movies"), "the")
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 
 _MID = _tr("movie_id")
 _UTC = "timezone('UTC', {})"

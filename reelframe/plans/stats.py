@@ -338,7 +338,7 @@ def run_top_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_rated_per_genre(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
 
 
-# -- reference SQL (DuckDB, over views named after the tables) ---------------
+# -- expected-result SQL (DuckDB, over views named after the tables) ---------
 
 _MID = _tr("movie_id")
 _MEANS = f"""

@@ -121,15 +121,31 @@ def stream_hourly_movie_counts(ratings_stream: DataFrame, table_path: str, check
                                allowed_lateness_hours: int = 24, output_mode: str = "append",
                                trigger: dict | None = None) -> StreamingQuery:
     """Hourly counts per movie.  In ``append`` mode each window is written
-    once, when the watermark passes its end; ``update`` mode upserts windows
-    as they change (useful to see open windows, or to replay a finite
-    history to its final state).  The number of late rows dropped is
+    once, when the watermark passes its end, by the parquet file sink (whose
+    commit log makes every micro-batch land exactly once; read the folder
+    with :func:`read_appended`).  ``update`` mode upserts windows into a
+    snapshot table as they change (to see open windows, or to replay a
+    finite history to its final state).  The number of late rows dropped is
     reported as the ``lateness`` observed metric of each progress event."""
     agg = hourly_movie_counts(ratings_stream, allowed_lateness_hours)
+    if output_mode == "append":
+        writer = (agg.writeStream.outputMode("append").format("parquet")
+                  .option("path", table_path).option("checkpointLocation", checkpoint))
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
     return _start(agg, upsert_sink(table_path, ["movie_id", "window_start"]), checkpoint,
                   output_mode, trigger)
 
 
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The committed rows of a streaming file-sink folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:  # nothing committed yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # -- late arrival monitor ----------------------------------------------------
 
 LATE_MONITOR_SCHEMA = T.StructType([

@@ -78,7 +78,7 @@ def run_stream_apply_user_updates(spark: SparkSession, tables_dir: str) -> DataF
     return jobs.read_table_state(spark, f"{base}/users", jobs.USERS)
 
 
-# -- reference SQL (DuckDB): the batch results each stream must converge to ----
+# -- expected-result SQL (DuckDB): the batch results each stream converges to --
 
 _MID = "trim(movie_id, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 

@@ -61,8 +61,9 @@ def test_hourly_counts_append_mode_emits_closed_windows_once(spark, scratch):
         return jobs.stream_hourly_movie_counts(stream, table, ckpt, output_mode="append")
 
     run_in_two_starts(spark, files, source, start)
-    got = jobs.read_table_state(spark, table, jobs.HOURLY_SCHEMA)
+    got = jobs.read_appended(spark, table, jobs.HOURLY_SCHEMA)
     full = jobs.hourly_movie_counts(ratings, watermark=False)
+    assert got.groupBy("movie_id", "window_start").count().where("count > 1").count() == 0
     # every emitted window is final and equals the batch value
     assert got.exceptAll(full).count() == 0
     assert got.count() > 0
