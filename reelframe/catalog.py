@@ -1,5 +1,5 @@
 """Every job by name: its runner over a folder of parquet tables and, where
-the result can be stated in SQL, the reference statement that tests compare
+the result can be stated in SQL, the DuckDB statement that tests compare
 it with.  The command line uses this table to run jobs by name."""
 
 from __future__ import annotations

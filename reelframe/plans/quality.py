@@ -91,7 +91,7 @@ def rating_quality_summary(ratings: DataFrame, users: DataFrame, movies: DataFra
     """One row of defect counts for the ratings table.
 
     Rows are first grouped on all five columns (identical rows share every
-    defect flag), which yields the exact-repeat count; the reference checks are
+    defect flag), which yields the exact-repeat count; the id lookups are
     left joins of the distinct rows against the distinct key sets of users and
     movies; one final aggregation adds everything up, weighting each distinct
     row by its number of copies.
