@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,11 +62,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage with ``DataFrame.checkpoint()`` and
     streaming jobs keep their progress below this folder, so it must be on
-    storage every executor can reach.  It is read from the session and never
-    invented here.
+    storage every executor can reach.  It is read from the session.  Only a
+    ``local`` session, whose executors all run on this machine, gets a fresh
+    temporary folder when none is set; on a cluster an unset folder is an
+    error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="reelframe-checkpoints-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
