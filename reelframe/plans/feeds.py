@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import is_int32_text, split_field, strip_carriage_return, trim_text
+from reelframe.functions.text import is_int32_text, strip_carriage_return, trim_text
 from reelframe.plans.common import rated
 from reelframe.plans.history import current_ratings
 from reelframe.sources.delimited import SEPARATOR, drop_empty_records
@@ -54,14 +54,16 @@ def classify(lines: DataFrame) -> DataFrame:
     return _with_fields(lines).withColumn("reason", _reason())
 
 
-def rating_rows(classified: DataFrame) -> DataFrame:
-    """Typed rating rows of the loadable lines of ratings files."""
+def rating_rows(classified: DataFrame, with_arrival: bool = False) -> DataFrame:
+    """Typed rating rows of the loadable lines of ratings files (plus the
+    line's ``arrived_at`` when asked)."""
     ok = ((F.col("kind") == F.lit("ratings")) & (F.size("_f") >= 3) & is_int32_text(_field(2)))
     return classified.where(ok).select(
         "file_path", "line_no",
         _field(0).alias("user_id"), _field(1).alias("movie_id"),
         trim_text(_field(2)).cast("int").alias("rating"),
-        epoch_seconds_to_timestamp(_field(3)).alias("rated_at"))
+        epoch_seconds_to_timestamp(_field(3)).alias("rated_at"),
+        *(["arrived_at"] if with_arrival else []))
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
@@ -93,11 +95,8 @@ def classified_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def _valid(feed_lines: DataFrame, kind: str) -> DataFrame:
-    """Loadable lines of one kind.  For ratings that means three fields and an
-    integer rating; for users and movies three fields and a non-empty id."""
+    """Loadable lines of users or movies files: three fields and a non-empty id."""
     lines = classified_lines(feed_lines.where(file_kind() == F.lit(kind)))
-    if kind == "ratings":
-        return lines.where((F.size("_f") >= 3) & is_int32_text(_field(2)))
     return lines.where(F.col("reason").isNull())
 
 
@@ -115,12 +114,8 @@ def load_ratings_from_lines(feed_lines: DataFrame) -> DataFrame:
 
 def load_ratings_with_arrival(feed_lines: DataFrame) -> DataFrame:
     """As :func:`load_ratings_from_lines`, plus the line's first ``arrived_at``."""
-    return _valid(feed_lines, "ratings").select(
-        "file_path", "line_no",
-        _field(0).alias("user_id"), _field(1).alias("movie_id"),
-        trim_text(_field(2)).cast("int").alias("rating"),
-        epoch_seconds_to_timestamp(_field(3)).alias("rated_at"),
-        "arrived_at")
+    lines = classified_lines(feed_lines.where(file_kind() == F.lit("ratings")))
+    return rating_rows(lines, with_arrival=True)
 
 
 def load_users_from_lines(feed_lines: DataFrame) -> DataFrame:
