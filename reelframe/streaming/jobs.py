@@ -11,13 +11,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelframe.functions.text import trim_text
-from reelframe.operators.joins import anti_join
 from reelframe.operators.ordering import top_k_per_group
 from reelframe.plans import feeds
 from reelframe.plans.profiles import USER_COLUMNS, apply_changes, winning_changes
 from reelframe.operators.aggregates import latest_by
-from reelframe.schemas import FEED_LINES, RATINGS, USER_UPDATES, USERS
-from reelframe.sources.snapshots import latest_version, read_snapshot, write_snapshot
+from reelframe.schemas import FEED_LINES, RATINGS, USER_UPDATES
+from reelframe.sources.changelog import append_changes, read_changes, read_latest
 
 DAY_US = 24 * 3600 * 1_000_000
 
@@ -25,28 +24,20 @@ DAY_US = 24 * 3600 * 1_000_000
 # -- sinks -------------------------------------------------------------------
 
 def upsert_sink(table_path: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: merge a micro-batch of keyed rows (the new values
-    of the keys it touches) into a snapshot table as version batch_id + 1."""
-    keys = list(keys)
-
+    """foreachBatch writer: append a micro-batch's keyed rows (the new values
+    of the keys it touched) to a change log as version batch_id + 1; read the
+    table with :func:`read_table_state`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        current = latest_version(spark, table_path, batch.schema)
-        if current is not None and current >= version:
-            return
-        previous = read_snapshot(spark, table_path, batch.schema, current) if current is not None else None
-        merged = batch if previous is None else anti_join(previous, batch, keys).unionByName(batch)
-        write_snapshot(merged, table_path, version)
+        append_changes(batch, table_path, batch_id + 1)
 
     return write
 
 
-def read_table_state(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+def read_table_state(spark: SparkSession, table_path: str, schema: T.StructType,
+                     keys: Sequence[str]) -> DataFrame:
     """The latest state of a streaming job's result table (empty before the
     first batch)."""
-    snap = read_snapshot(spark, table_path, schema)
-    return snap if snap is not None else spark.createDataFrame([], schema)
+    return read_latest(spark, table_path, schema, keys)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
@@ -124,7 +115,7 @@ def stream_hourly_movie_counts(ratings_stream: DataFrame, table_path: str, check
     once, when the watermark passes its end, by the parquet file sink (whose
     commit log makes every micro-batch land exactly once; read the folder
     with :func:`read_appended`).  ``update`` mode upserts windows into a
-    snapshot table as they change (to see open windows, or to replay a
+    change log as they change (to see open windows, or to replay a
     finite history to its final state).  The number of late rows dropped is
     reported as the ``lateness`` observed metric of each progress event."""
     agg = hourly_movie_counts(ratings_stream, allowed_lateness_hours)
@@ -292,38 +283,32 @@ CHANGE_LOG_SCHEMA = T.StructType([
 ])
 
 
-def stream_apply_user_updates(base_users: DataFrame, updates_stream: DataFrame, users_path: str,
-                              log_path: str, checkpoint: str,
+def stream_apply_user_updates(updates_stream: DataFrame, log_path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Apply profile changes per micro-batch.
-
-    The winning change per user so far is kept in a compacted change log
-    (a snapshot table); a late change with an older changed_at loses against
-    it and is ignored.  Each batch writes the new log and the users table
-    derived from ``base_users`` and that log, both as version batch_id + 1,
-    so a replayed batch rewrites nothing and the final table equals the
-    batch merge of all changes.
+    """Record profile changes per micro-batch.
+
+    Each batch appends its winning change per user to a change log.  The
+    users table is the base table with, per user, the change with the
+    greatest changed_at, then change_seq, over the whole log applied
+    (:func:`read_users`): a late change with an older changed_at loses to a
+    newer one already recorded, redeliveries are the same change, and a
+    replayed batch appends nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        current = latest_version(spark, log_path, CHANGE_LOG_SCHEMA)
-        if current is None or current < version:
-            previous = read_snapshot(spark, log_path, CHANGE_LOG_SCHEMA, current) if current is not None else None
-            fresh = winning_changes(batch).select(*CHANGE_LOG_SCHEMA.names)
-            merged = fresh if previous is None else previous.unionByName(fresh)
-            log = latest_by(merged, "user_id", ["changed_at", "change_seq"],
-                            [c for c in CHANGE_LOG_SCHEMA.names if c != "user_id"])
-            write_snapshot(log, log_path, version)
-        done = latest_version(spark, users_path, USERS)
-        if done is None or done < version:
-            log_now = read_snapshot(spark, log_path, CHANGE_LOG_SCHEMA, version)
-            write_snapshot(apply_changes(base_users, log_now).select(*USER_COLUMNS),
-                           users_path, version)
+        append_changes(winning_changes(batch).select(*CHANGE_LOG_SCHEMA.names), log_path,
+                       batch_id + 1)
 
     return _start(updates_stream, write, checkpoint, "append", trigger)
 
 
+def read_users(spark: SparkSession, base_users: DataFrame, log_path: str) -> DataFrame:
+    """The users table: ``base_users`` with the log's winning changes applied."""
+    log = read_changes(spark, log_path, CHANGE_LOG_SCHEMA).drop("change_version")
+    winners = latest_by(log, "user_id", ["changed_at", "change_seq"],
+                        [c for c in CHANGE_LOG_SCHEMA.names if c != "user_id"])
+    return apply_changes(base_users, winners).select(*USER_COLUMNS)
+
+
 # -- stream sources over parquet tables ----------------------------------------
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,

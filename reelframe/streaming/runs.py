@@ -36,21 +36,22 @@ def run_stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> Data
     base = scratch_path(spark, "stream-movie-rating-counts")
     _finish(jobs.stream_movie_rating_counts(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint"))
-    return jobs.read_table_state(spark, f"{base}/table", jobs.MOVIE_COUNTS_SCHEMA)
+    return jobs.read_table_state(spark, f"{base}/table", jobs.MOVIE_COUNTS_SCHEMA, ["movie_id"])
 
 
 def run_stream_hourly_movie_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-hourly-movie-counts")
     _finish(jobs.stream_hourly_movie_counts(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint", output_mode="update"))
-    return jobs.read_table_state(spark, f"{base}/table", jobs.HOURLY_SCHEMA)
+    return jobs.read_table_state(spark, f"{base}/table", jobs.HOURLY_SCHEMA,
+                                 ["movie_id", "window_start"])
 
 
 def run_stream_late_rating_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-late-rating-monitor")
     _finish(jobs.stream_late_rating_monitor(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint"))
-    return jobs.read_table_state(spark, f"{base}/table", jobs.LATE_MONITOR_SCHEMA)
+    return jobs.read_table_state(spark, f"{base}/table", jobs.LATE_MONITOR_SCHEMA, ["rating_date"])
 
 
 def run_stream_windowed_top_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ def run_stream_windowed_top_movies(spark: SparkSession, tables_dir: str) -> Data
     _finish(jobs.stream_windowed_top_movies(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint"))
     return jobs.top_movies_per_day(
-        jobs.read_table_state(spark, f"{base}/table", jobs.DAY_MOVIE_SCHEMA))
+        jobs.read_table_state(spark, f"{base}/table", jobs.DAY_MOVIE_SCHEMA,
+                              ["rating_date", "movie_id"]))
 
 
 def run_stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,9 +75,8 @@ def run_stream_apply_user_updates(spark: SparkSession, tables_dir: str) -> DataF
     base = scratch_path(spark, "stream-apply-user-updates")
     updates = jobs.parquet_stream(spark, table_glob(tables_dir, "user_updates"),
                                   jobs.UPDATES_STREAM_SCHEMA)
-    _finish(jobs.stream_apply_user_updates(read_table(spark, tables_dir, "users"), updates,
-                                           f"{base}/users", f"{base}/log", f"{base}/checkpoint"))
-    return jobs.read_table_state(spark, f"{base}/users", jobs.USERS)
+    _finish(jobs.stream_apply_user_updates(updates, f"{base}/log", f"{base}/checkpoint"))
+    return jobs.read_users(spark, read_table(spark, tables_dir, "users"), f"{base}/log")
 
 
 # -- expected-result SQL (DuckDB): the batch results each stream converges to --

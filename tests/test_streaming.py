@@ -47,7 +47,7 @@ def test_movie_counts_resume_and_equal_batch(spark, scratch):
         return jobs.stream_movie_rating_counts(stream, table, ckpt)
 
     run_in_two_starts(spark, files, source, start)
-    got = jobs.read_table_state(spark, table, jobs.MOVIE_COUNTS_SCHEMA)
+    got = jobs.read_table_state(spark, table, jobs.MOVIE_COUNTS_SCHEMA, ["movie_id"])
     assert same_rows(got, jobs.movie_rating_counts(ratings))
 
 
@@ -96,10 +96,10 @@ def test_user_updates_resume_and_equal_batch_merge(spark, scratch):
 
     def start():
         stream = jobs.parquet_stream(spark, source, jobs.UPDATES_STREAM_SCHEMA)
-        return jobs.stream_apply_user_updates(users, stream, f"{scratch}/users", f"{scratch}/log", ckpt)
+        return jobs.stream_apply_user_updates(stream, f"{scratch}/log", ckpt)
 
     run_in_two_starts(spark, files, source, start)
-    got = jobs.read_table_state(spark, f"{scratch}/users", jobs.USERS)
+    got = jobs.read_users(spark, users, f"{scratch}/log")
     assert same_rows(got, profiles.apply_user_updates(users, updates))
 
 
@@ -113,7 +113,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     sink(second, 1)
     sink(first, 0)
     sink(second, 1)
-    got = jobs.read_table_state(spark, f"{scratch}/t", schema)
+    got = jobs.read_table_state(spark, f"{scratch}/t", schema, ["movie_id"])
     assert sorted(map(tuple, got.collect())) == [("1", 2, 2, 9, 4.5), ("2", 2, 2, 8, 4.0)]
     assert compare(got, (list(schema.names), [("1", 2, 2, 9, 4.5), ("2", 2, 2, 8, 4.0)])) is None
     assert F is not None
