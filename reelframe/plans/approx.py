@@ -62,29 +62,35 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, floor:
     ``floor`` rows is kept whole; a larger one of n rows gives
     max(floor, round(fraction * n)) rows.
 
-    Every row gets a pseudo-random key from a hash of its columns and the
-    seed.  A stratum is split into sub-strata of at most about
-    ``max_stratum_rows`` rows by the key, and each sub-stratum keeps its rows
-    with the smallest keys, so no task ranks more than one sub-stratum even
-    when one movie holds a third of all rows.  For a split stratum each part
-    keeps round(fraction * part size), within a row per part of the target.
-    The stratum sizes come from one aggregation; the part sizes and the
-    ranks from one window over (stratum, part).
+    Identical rows are first collapsed into one group with a copy count (an
+    aggregate that combines copies before its shuffle), and every group gets
+    a pseudo-random key from a hash of its columns and the seed.  A stratum
+    is split into sub-strata of at most about ``max_stratum_rows`` rows by the
+    key; within each, groups are taken in key order, as many copies of each
+    as still fit, so no task holds more than one sub-stratum's groups even
+    when one movie or one repeated row is a third of all rows.  For a split
+    stratum each part keeps round(fraction * part size), within a row per
+    part of the target.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in RATING_COLUMNS])
-    rows = ratings.withColumn("_stratum", trim_text("movie_id")).withColumn("_key", key)
+    groups = (ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_stratum", trim_text("movie_id"))
+              .withColumn("_key", F.xxhash64(F.lit(seed), *[F.col(c) for c in RATING_COLUMNS])))
     sizes = (ratings.groupBy(trim_text("movie_id").alias("_stratum"))
              .agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_parts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_stratum_rows)))))
-    rows = rows.join(sizes, "_stratum").withColumn("_part", F.pmod(F.col("_key"), F.col("_parts")))
+    groups = groups.join(sizes, "_stratum").withColumn("_part", F.pmod(F.col("_key"), F.col("_parts")))
     part = Window.partitionBy("_stratum", "_part")
-    rows = (rows.withColumn("_pn", F.count(F.lit(1)).over(part))
-            .withColumn("_pos", F.row_number().over(part.orderBy("_key"))))
+    upto = part.orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    groups = (groups.withColumn("_pn", F.sum("_c").over(part))
+              .withColumn("_before", F.sum("_c").over(upto) - F.col("_c")))
     target = (F.when(F.col("_n") <= F.lit(floor), F.col("_pn"))
               .when(F.col("_parts") == 1,
                     F.greatest(F.lit(floor), F.round(F.col("_n") * F.lit(fraction))))
               .otherwise(F.round(F.col("_pn") * F.lit(fraction))))
-    return rows.where(F.col("_pos") <= target).select(*RATING_COLUMNS)
+    take = F.least(F.col("_c"), target - F.col("_before")).cast("int")
+    chosen = groups.withColumn("_take", take).where(F.col("_take") > 0)
+    return (chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_take"))))
+            .select(*RATING_COLUMNS))
 
 
 # -- runners over a folder of parquet tables ---------------------------------

@@ -72,3 +72,17 @@ def test_stratified_sample_bounds_and_reproducibility(spark):
             slack = 3 * math.sqrt(mean) + 1
             assert k >= 10
             assert k <= max(10, mean + slack) and (k >= mean - slack)
+
+
+def test_sample_when_one_row_is_repeated_thousands_of_times(spark):
+    # Made-up ratings: one movie, 3000 copies of one row and 3000 distinct rows.
+    from datetime import datetime, timedelta
+    t0 = datetime(2022, 1, 1)
+    copies = [("u0", "9", 5, t0, t0)] * 3000
+    others = [(f"u{i}", "9", 1 + i % 5, t0 + timedelta(minutes=i), t0) for i in range(1, 3001)]
+    df = spark.createDataFrame(copies + others, "user_id string, movie_id string, rating int, "
+                                                "rated_at timestamp, ingested_at timestamp")
+    sample = approx.sample_ratings_per_movie(df, 0.1, 10, seed=3, max_stratum_rows=500)
+    n = sample.count()
+    assert abs(n - 600) <= 3 * math.sqrt(600) + 1
+    assert sample.exceptAll(df).count() == 0
