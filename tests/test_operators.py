@@ -133,3 +133,10 @@ def test_broadcast_size_check(spark):
     assert key_set_fits_broadcast(keys, "k", max_rows=100)
     assert not key_set_fits_broadcast(keys, "k", max_rows=99)
     assert not key_set_fits_broadcast(keys, "k", max_rows=1000, max_bytes=100)
+
+
+def test_number_to_text_renders_unrounded(spark):
+    from reelframe.functions import number_to_text
+    df = spark.createDataFrame([(4.333333333333333, 5.0, 4)], "a double, b double, c long")
+    assert tuple(df.select(number_to_text("a"), number_to_text("b"), number_to_text("c")).first()) == (
+        "4.333333333333333", "5.0", "4")

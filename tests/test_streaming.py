@@ -117,3 +117,21 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, got.collect())) == [("1", 2, 2, 9, 4.5), ("2", 2, 2, 8, 4.0)]
     assert compare(got, (list(schema.names), [("1", 2, 2, 9, 4.5), ("2", 2, 2, 8, 4.0)])) is None
     assert F is not None
+
+
+def test_daily_top_list_equals_batch_when_nothing_is_late(spark, scratch):
+    ratings = read_table(spark, data_dir("sf0.001"), "ratings")
+    on_time = ratings.where(
+        (F.unix_micros("ingested_at") - F.unix_micros("rated_at")) <= F.lit(24 * 3600 * 10**6))
+    files = land_in_pieces(on_time, "ingested_at", f"{scratch}/landed")
+    source, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
+
+    def start():
+        stream = jobs.parquet_stream(spark, source, jobs.RATINGS_STREAM_SCHEMA)
+        return jobs.stream_windowed_top_movies(stream, table, ckpt)
+
+    run_in_two_starts(spark, files, source, start)
+    got = jobs.top_movies_per_day(
+        jobs.read_table_state(spark, table, jobs.DAY_MOVIE_SCHEMA, ["rating_date", "movie_id"]))
+    expected = jobs.top_movies_per_day(jobs.daily_movie_counts(on_time))
+    assert same_rows(got, expected)
