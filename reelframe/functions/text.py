@@ -94,6 +94,11 @@ def strip_carriage_return(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "\r$", "")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def age_band(age: Column | str) -> Column:
     """Age text read as an integer, rounded down to a multiple of ten."""
     return (F.floor(parse_int(age) / F.lit(10)) * 10).cast("int")

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import trim_text
+from reelframe.functions.text import trim_text, utc_date
 from reelframe.operators.aggregates import latest_by
 from reelframe.operators.ordering import top_k_per_group
 from reelframe.operators.sessions import session_starts
@@ -101,14 +101,14 @@ def monthly_movie_trend(ratings: DataFrame) -> DataFrame:
     """Per movie and calendar month of rating: volume and mean."""
     rows = ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
     return (rows.groupBy(trim_text("movie_id").alias("movie_id"),
-                         F.trunc(F.to_date("rated_at"), "month").alias("month"))
+                         F.trunc(utc_date("rated_at"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")))
 
 
 def daily_rating_counts(ratings: DataFrame) -> DataFrame:
     """Per UTC day of rating: rows, rated rows, distinct raters and mean."""
     return (ratings.where(F.col("rated_at").isNotNull())
-            .groupBy(F.to_date("rated_at").alias("rating_date"))
+            .groupBy(utc_date("rated_at").alias("rating_date"))
             .agg(F.count(F.lit(1)).alias("rating_rows"),
                  F.count("rating").alias("rated_count"),
                  F.count_distinct("user_id").alias("user_count"),
@@ -121,7 +121,7 @@ def rolling_7day_movie_counts(ratings: DataFrame, days: int = 7) -> DataFrame:
     so the window runs over at most one row per day of a movie."""
     rows = ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
     daily = (rows.groupBy(trim_text("movie_id").alias("movie_id"),
-                          F.to_date("rated_at").alias("rating_date"))
+                          utc_date("rated_at").alias("rating_date"))
              .agg(F.count(F.lit(1)).alias("day_count")))
     w = (Window.partitionBy("movie_id").orderBy(F.unix_date("rating_date"))
          .rangeBetween(-(days - 1), 0))

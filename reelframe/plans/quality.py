@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import contains_ignore_case, trim_text
+from reelframe.functions.text import contains_ignore_case, trim_text, utc_date
 from reelframe.operators.joins import anti_join
 from reelframe.plans.common import trim_sql as _tr
 from reelframe.schemas import PROFILE_COLUMNS
@@ -80,7 +80,7 @@ def late_ratings(ratings: DataFrame) -> DataFrame:
     the longest delay in whole seconds."""
     delay = F.unix_micros("ingested_at") - F.unix_micros("rated_at")
     return (ratings.where(F.col("rated_at").isNotNull())
-            .groupBy(F.to_date("rated_at").alias("rating_date"))
+            .groupBy(utc_date("rated_at").alias("rating_date"))
             .agg(F.count(F.lit(1)).alias("total_rows"),
                  F.count(F.when(delay > F.lit(DAY_SECONDS * 1_000_000), 1)).alias("late_rows"),
                  F.floor(F.max(delay) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds")))

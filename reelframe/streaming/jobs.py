@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelframe.functions.text import trim_text
+from reelframe.functions.text import trim_text, utc_date
 from reelframe.operators.ordering import top_k_per_group
 from reelframe.plans import feeds
 from reelframe.plans.profiles import USER_COLUMNS, apply_changes, winning_changes
@@ -151,7 +151,7 @@ def late_rating_monitor(ratings: DataFrame) -> DataFrame:
     """Per UTC day of rating: rows, rows over a day late, rows over 30 days late."""
     delay = F.unix_micros("ingested_at") - F.unix_micros("rated_at")
     return (ratings.where(F.col("rated_at").isNotNull())
-            .groupBy(F.to_date("rated_at").alias("rating_date"))
+            .groupBy(utc_date("rated_at").alias("rating_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(delay > F.lit(DAY_US), 1)).alias("late_rows"),
                  F.count(F.when(delay > F.lit(30 * DAY_US), 1)).alias("very_late_rows")))
@@ -182,7 +182,7 @@ def daily_movie_counts(ratings: DataFrame, watermark_hours: int = 48) -> DataFra
     agg = (rows.groupBy(F.window("rated_at", "1 day").alias("w"),
                         trim_text("movie_id").alias("movie_id"))
            .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")))
-    return agg.select(F.to_date(F.col("w.start")).alias("rating_date"), "movie_id",
+    return agg.select(utc_date(F.col("w.start")).alias("rating_date"), "movie_id",
                       "rating_count", "avg_rating")
 
 

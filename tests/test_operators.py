@@ -140,3 +140,18 @@ def test_number_to_text_renders_unrounded(spark):
     df = spark.createDataFrame([(4.333333333333333, 5.0, 4)], "a double, b double, c long")
     assert tuple(df.select(number_to_text("a"), number_to_text("b"), number_to_text("c")).first()) == (
         "4.333333333333333", "5.0", "4")
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    from datetime import date, timezone
+
+    from reelframe.functions import utc_date
+    moment = datetime(2022, 3, 1, 2, 30, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(moment,)], "ts timestamp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert df.select(utc_date("ts")).first()[0] == date(2022, 3, 1)
+        assert df.select(F.to_date("ts")).first()[0] == date(2022, 2, 28)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
