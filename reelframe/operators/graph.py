@@ -60,10 +60,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points at a centre that has no edge of its own
-    to a smaller node, i.e. the rounds have reached their fixed point."""
+    """True when the edges form stars around their least nodes -- no centre
+    has an edge of its own and no node points at two centres -- i.e. the
+    rounds have reached their fixed point."""
     centres = edges.select(F.col("dst").alias("src")).distinct()
-    return edges.join(centres, "src", "left_semi").isEmpty()
+    if not edges.join(centres, "src", "left_semi").isEmpty():
+        return False
+    return edges.groupBy("src").count().where(F.col("count") > 1).isEmpty()
 
 
 def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,

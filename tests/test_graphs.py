@@ -32,6 +32,25 @@ def test_components_of_a_small_graph(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x", "z": "x", "q": "q"}
 
 
+def test_node_between_two_stars_gets_one_label(spark):
+    # After one round node 5 points at both 1 and 2; the rounds must go on
+    # until the whole component hangs off 1.
+    edges = [("9", "5"), ("9", "1"), ("6", "5"), ("6", "2")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = connected_components(df).collect()
+    assert sorted((r.node, r.component) for r in got) == [
+        ("1", "1"), ("2", "1"), ("5", "1"), ("6", "1"), ("9", "1")]
+
+
+def test_random_graphs_match_union_find(spark):
+    import random
+    rnd = random.Random(11)
+    edges = [(f"n{rnd.randint(0, 60):02d}", f"n{rnd.randint(0, 60):02d}") for _ in range(45)]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == union_find_components(edges)
+
+
 def test_user_movie_components_match_union_find(spark):
     ratings = read_table(spark, data_dir("sf0.001"), "ratings")
     result = graphs.user_movie_components(ratings).collect()
