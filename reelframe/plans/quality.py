@@ -120,7 +120,7 @@ def rating_quality_summary(ratings: DataFrame, users: DataFrame, movies: DataFra
 def movies_by_title_text(movies: DataFrame, text: str | None = "the") -> DataFrame:
     """Catalogue rows whose title contains ``text`` literally, ignoring case."""
     if text is None:
-        return movies.select("movie_id", "title", "genres").limit(0)
+        return movies.where(F.lit(False)).select("movie_id", "title", "genres")
     return movies.where(contains_ignore_case("title", text)).select("movie_id", "title", "genres")
 
 

@@ -231,8 +231,7 @@ def _append_once(df: DataFrame, path: str, batch_id: int) -> None:
     batch is already there (a replay after a failure)."""
     spark = df.sparkSession
     try:
-        done = (spark.read.parquet(path).where(F.col(LOAD_BATCH) == F.lit(batch_id)).limit(1)
-                .count() > 0)
+        done = not spark.read.parquet(path).where(F.col(LOAD_BATCH) == F.lit(batch_id)).isEmpty()
     except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
