@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import trim_text
+from reelframe.functions.text import genre_list, trim_text
 
 
 def rated(ratings: DataFrame) -> DataFrame:
@@ -47,7 +47,6 @@ def movie_means(ratings: DataFrame) -> DataFrame:
 def movie_genres(movies: DataFrame) -> DataFrame:
     """Distinct (trimmed movie_id, genre) pairs; genres are lower-cased,
     trimmed parts of the ``|``-joined genre text."""
-    from reelframe.functions.text import genre_list
     return (movies.select(trim_text("movie_id").alias("movie_id"),
                           F.explode(genre_list("genres")).alias("genre"))
             .distinct())

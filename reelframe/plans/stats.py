@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.functions.text import age_band, equals_ignore_case, trim_text
+from reelframe.functions.text import age_band, equals_ignore_case, release_year, trim_text
 from reelframe.operators.joins import anti_join
 from reelframe.operators.ordering import global_rank, top_k_per_group
 from reelframe.plans.common import (
@@ -127,7 +127,6 @@ def genre_movie_counts(movies: DataFrame) -> DataFrame:
 
 def release_year_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies, ratings and mean rating per release year found in the title."""
-    from reelframe.functions.text import release_year
     years = (movies.select(trim_text("movie_id").alias("movie_id"),
                            release_year("title").alias("release_year"))
              .where(F.col("release_year").isNotNull()).distinct())

@@ -53,11 +53,6 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return list(df.columns), [tuple(_norm(x) for x in r) for r in rows]
 
 
-def pandas_rows(pdf: pd.DataFrame) -> tuple[list[str], list[tuple]]:
-    recs = pdf.astype(object).where(pdf.notna(), None).itertuples(index=False, name=None)
-    return list(pdf.columns), [tuple(_norm(x) for x in r) for r in recs]
-
-
 def compare(spark_df, expected: tuple[list[str], list[tuple]],
             ordered: bool = False) -> str | None:
     """None when equal, else a short description of the first difference."""
