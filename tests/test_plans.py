@@ -58,3 +58,23 @@ def test_no_python_in_sql_jobs(spark, folder, name):
         pytest.skip("runs a stream or writes a table before returning")
     p = plan(JOBS[name].run(spark, folder))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_pair_join_is_salted_and_spread(spark, folder):
+    from reelframe.plans import similarity
+    p = plan(similarity.run_co_rated_movie_pairs(spark, folder))
+    assert "REPARTITION_BY_NUM" in p and "explode" in p and "_piece" in p
+
+
+def test_sessions_read_the_full_rows_once(spark, folder):
+    p = plan(history.run_user_sessions(spark, folder))
+    full = "ReadSchema: struct<user_id:string,movie_id:string,rating:int,rated_at:timestamp,ingested_at:timestamp>"
+    assert p.count(full) == 1
+
+
+def test_global_rank_windows_per_value_range(spark, folder):
+    from reelframe.plans import stats
+    p = plan(stats.run_movie_percentile_rank(spark, folder))
+    # the only single-partition step is the running count over the ranges
+    assert p.count("Exchange SinglePartition") == 1
+    assert "windowspecdefinition(_bucket" in p
