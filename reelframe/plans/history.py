@@ -64,18 +64,32 @@ def rating_change_history(ratings: DataFrame) -> DataFrame:
     """Each re-rating next to the rating it replaced.
 
     Exact repeats count once.  The predecessor is the previous row of the same
-    (user, trimmed movie) by rated_at, ingested_at, rating.
+    (user, trimmed movie) by rated_at, ingested_at, rating.  Rows are ordered
+    only within (user, movie, UTC day of rated_at); a day's first row takes
+    the last row of the pair's previous day with ratings, found by a window
+    over per-day summaries -- at most one row per day -- so even a pair
+    re-rated constantly never becomes one task.
     """
     rows = (ratings.where(F.col("rating").isNotNull() & F.col("rated_at").isNotNull())
             .distinct()
-            .withColumn("movie_id", trim_text("movie_id")))
-    w = Window.partitionBy("user_id", "movie_id").orderBy("rated_at", "ingested_at", "rating")
-    with_prev = (rows.withColumn("previous_rating", F.lag("rating").over(w))
-                 .withColumn("previous_rated_at", F.lag("rated_at").over(w))
-                 .withColumn("_has_prev", F.lag(F.lit(True)).over(w)))
-    return (with_prev.where(F.col("_has_prev").isNotNull())
-            .select("user_id", "movie_id", "previous_rating", "previous_rated_at",
-                    "rating", "rated_at"))
+            .withColumn("movie_id", trim_text("movie_id"))
+            .withColumn("_day", F.unix_date(utc_date("rated_at"))))
+    key = ["user_id", "movie_id"]
+    in_day = Window.partitionBy(*key, "_day").orderBy("rated_at", "ingested_at", "rating")
+    rows = (rows.withColumn("_prev_rating", F.lag("rating").over(in_day))
+                .withColumn("_prev_rated_at", F.lag("rated_at").over(in_day))
+                .withColumn("_first", F.row_number().over(in_day) == 1))
+    by_day = Window.partitionBy(*key).orderBy("_day")
+    days = (rows.groupBy(*key, "_day")
+            .agg(F.max(F.struct("rated_at", "ingested_at", "rating")).alias("_last"))
+            .withColumn("_before", F.lag("_last").over(by_day))
+            .select(*key, "_day", "_before"))
+    joined = rows.join(days, [*key, "_day"])
+    previous_rating = F.when(F.col("_first"), F.col("_before.rating")).otherwise(F.col("_prev_rating"))
+    previous_at = F.when(F.col("_first"), F.col("_before.rated_at")).otherwise(F.col("_prev_rated_at"))
+    return (joined.where(~F.col("_first") | F.col("_before").isNotNull())
+            .select("user_id", "movie_id", previous_rating.alias("previous_rating"),
+                    previous_at.alias("previous_rated_at"), "rating", "rated_at"))
 
 
 def user_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
