@@ -155,3 +155,23 @@ def test_utc_date_ignores_the_session_time_zone(spark):
         assert df.select(F.to_date("ts")).first()[0] == date(2022, 2, 28)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_change_history_across_days_matches_brute_force(spark):
+    from reelframe.plans.history import rating_change_history
+    rnd = random.Random(9)
+    t0 = datetime(2022, 5, 1, 23, 0)
+    # Made-up re-ratings of two movies by one user, spread over days with gaps.
+    rows, t = [], t0
+    for i in range(120):
+        t += timedelta(hours=rnd.choice([0, 1, 5, 30, 80]))
+        rows.append(("u", rnd.choice(["1", " 1", "2"]), rnd.randint(1, 5), t, t + timedelta(minutes=i)))
+    df = spark.createDataFrame(rows, "user_id string, movie_id string, rating int, "
+                                     "rated_at timestamp, ingested_at timestamp")
+    got = sorted(tuple(r) for r in rating_change_history(df).collect())
+    expected = []
+    for movie in ("1", "2"):
+        seq = sorted({r for r in rows if r[1].strip() == movie}, key=lambda r: (r[3], r[4], r[2]))
+        for before, after in zip(seq, seq[1:]):
+            expected.append(("u", movie, before[2], before[3], after[2], after[3]))
+    assert got == sorted(expected)
