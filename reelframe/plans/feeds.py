@@ -14,13 +14,16 @@ of redelivered lines is a ``min`` over a struct with a partial stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import is_int32_text, strip_carriage_return, trim_text
 from reelframe.plans.common import rated
+from reelframe.operators.aggregates import latest_by
 from reelframe.plans.history import current_ratings
 from reelframe.sources.delimited import SEPARATOR, drop_empty_records
-from reelframe.sources.tables import read_table
+from reelframe.sources.snapshots import latest_version, read_snapshot, write_snapshot
+from reelframe.sources.tables import append_new_rows, read_table
 
 KINDS = ("ratings", "users", "movies")
 
@@ -148,6 +151,57 @@ def merge_new_ratings(ratings: DataFrame, feed_lines: DataFrame) -> DataFrame:
     return current_ratings(existing.unionByName(landed), arrival="arrival")
 
 
+# -- jobs that write their tables ----------------------------------------------
+
+LINE_KEY = ["file_path", "line_no"]
+
+
+def load_landed_lines(feed_lines: DataFrame, ratings_path: str, users_path: str,
+                      movies_path: str, quarantine_path: str) -> None:
+    """Append the loadable lines of newly landed files to the ratings, users
+    and movies tables and the others to the quarantine table.  Every table
+    is keyed by (file_path, line_no), so loading files already loaded (or
+    delivered twice) adds no rows."""
+    append_new_rows(load_ratings_from_lines(feed_lines), ratings_path, LINE_KEY)
+    append_new_rows(load_users_from_lines(feed_lines), users_path, LINE_KEY)
+    append_new_rows(load_movies_from_lines(feed_lines), movies_path, LINE_KEY)
+    append_new_rows(quarantine_bad_lines(feed_lines), quarantine_path, LINE_KEY)
+
+
+CURRENT_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("movie_id", T.StringType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("rated_at", T.TimestampType()),
+    T.StructField("arrival", T.TimestampType()),
+])
+
+
+def merge_landed_ratings(spark: SparkSession, table_path: str, feed_lines: DataFrame,
+                         initial_ratings: DataFrame | None = None) -> DataFrame:
+    """Upsert landed rating lines into the current-ratings table at
+    ``table_path`` (a versioned snapshot keyed by user and trimmed movie) and
+    return the new table.  The first run starts from ``initial_ratings``.
+    The arrival time is kept with each row, so merging the same lines again
+    gives the same table."""
+    version = latest_version(spark, table_path, CURRENT_SCHEMA)
+    if version is not None:
+        base = read_snapshot(spark, table_path, CURRENT_SCHEMA, version)
+    elif initial_ratings is not None:
+        base = rated(initial_ratings).select("user_id", "movie_id", "rating", "rated_at",
+                                             F.col("ingested_at").alias("arrival"))
+    else:
+        base = spark.createDataFrame([], CURRENT_SCHEMA)
+    landed = load_ratings_with_arrival(feed_lines).select(
+        "user_id", "movie_id", "rating", "rated_at", F.col("arrived_at").alias("arrival"))
+    rows = base.unionByName(landed).withColumn("movie_id", trim_text("movie_id"))
+    merged = latest_by(rows, ["user_id", "movie_id"],
+                       [F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("arrival"),
+                        F.col("rating")], ["rating", "rated_at", "arrival"])
+    write_snapshot(merged, table_path, (version or 0) + 1)
+    return read_snapshot(spark, table_path, CURRENT_SCHEMA).drop("arrival")
+
+
 # -- runners over a folder of parquet tables ---------------------------------
 
 def run_load_ratings_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelframe.operators.aggregates import latest_by
 from reelframe.operators.joins import anti_join
-from reelframe.schemas import PROFILE_COLUMNS
+from reelframe.schemas import PROFILE_COLUMNS, USERS
+from reelframe.sources.snapshots import latest_version, read_snapshot, write_snapshot
 from reelframe.sources.tables import read_table
 
 USER_COLUMNS = ("user_id",) + PROFILE_COLUMNS
@@ -39,6 +40,16 @@ def apply_user_updates(users: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_changes(users, winning_changes(updates))
 
 
+def write_users_with_updates(spark: SparkSession, users: DataFrame, updates: DataFrame,
+                             table_path: str) -> DataFrame:
+    """Write the merged users table as the next version of the snapshot
+    table at ``table_path`` (readers switch to it when the write commits)
+    and return it.  The same inputs always give the same table."""
+    version = latest_version(spark, table_path, USERS)
+    write_snapshot(apply_user_updates(users, updates), table_path, (version or 0) + 1)
+    return read_snapshot(spark, table_path, USERS)
+
+
 def run_apply_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_user_updates(read_table(spark, tables_dir, "users"),
                               read_table(spark, tables_dir, "user_updates"))

@@ -46,3 +46,33 @@ def test_rows_sharing_the_mark_count_once(spark, scratch):
                                               [base, base, base + timedelta(seconds=1)])
     (row,) = got.collect()
     assert (row.rating_rows, row.rated_count, row.total) == (4, 3, 11)
+
+
+def test_loading_landed_files_twice_adds_nothing(spark, scratch):
+    from reelframe.plans import feeds
+    lines = read_table(spark, data_dir("sf0.001"), "feed_lines")
+    paths = [f"{scratch}/{t}" for t in ("ratings", "users", "movies", "quarantine")]
+    feeds.load_landed_lines(lines, *paths)
+    counts = [spark.read.parquet(p).count() for p in paths]
+    feeds.load_landed_lines(lines, *paths)
+    assert [spark.read.parquet(p).count() for p in paths] == counts
+    assert rows(spark.read.parquet(paths[0])) == rows(feeds.load_ratings_from_lines(lines))
+
+
+def test_merging_the_same_lines_again_changes_nothing(spark, scratch):
+    from reelframe.plans import feeds
+    folder = data_dir("sf0.001")
+    ratings, lines = read_table(spark, folder, "ratings"), read_table(spark, folder, "feed_lines")
+    first = feeds.merge_landed_ratings(spark, f"{scratch}/cur", lines, ratings)
+    assert rows(first) == rows(feeds.merge_new_ratings(ratings, lines))
+    again = feeds.merge_landed_ratings(spark, f"{scratch}/cur", lines)
+    assert rows(again) == rows(first)
+
+
+def test_users_rewrite_is_repeatable(spark, scratch):
+    from reelframe.plans import profiles
+    folder = data_dir("sf0.001")
+    users, updates = read_table(spark, folder, "users"), read_table(spark, folder, "user_updates")
+    first = profiles.write_users_with_updates(spark, users, updates, f"{scratch}/users")
+    again = profiles.write_users_with_updates(spark, users, updates, f"{scratch}/users")
+    assert rows(first) == rows(again) == rows(profiles.apply_user_updates(users, updates))
