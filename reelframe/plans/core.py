@@ -101,12 +101,16 @@ def cohort_scores(users: DataFrame, ratings: DataFrame, movies: DataFrame,
 
 
 def top_movies(users: DataFrame, ratings: DataFrame, movies: DataFrame,
-               gender: str = "F", k: int = 5) -> DataFrame:
+               gender: str = "F", k: int = 5, collapse_titles: bool = False) -> DataFrame:
     """Best ``k`` movies by mean rating among users of ``gender``.
 
     Ties are broken by title, then movie id (byte order).  Movies missing from
     the catalogue drop out; an id with two titles yields a row per title.
+    With ``collapse_titles`` movies sharing a title keep one entry (see
+    :func:`top_movies_collapsed_titles`).
     """
+    if collapse_titles:
+        return top_movies_collapsed_titles(users, ratings, movies, gender, k)
     scored = (_cohort_sums(users, ratings, gender)
               .select("movie_id", (F.col("total") / F.col("rating_count")).alias("avg_rating"))
               .join(movie_titles(movies), "movie_id"))
@@ -115,12 +119,15 @@ def top_movies(users: DataFrame, ratings: DataFrame, movies: DataFrame,
 
 
 def top_movies_truncated(users: DataFrame, ratings: DataFrame, movies: DataFrame,
-                         gender: str = "F", k: int = 5) -> DataFrame:
+                         gender: str = "F", k: int = 5, collapse_titles: bool = False) -> DataFrame:
     """As :func:`top_movies`, but each mean is the 64-bit integer quotient
     (truncated toward zero) and ranking uses it, so 4.9 ties with 4.0."""
     scored = (_cohort_sums(users, ratings, gender)
               .select("movie_id", F.expr("total div rating_count").alias("avg_rating"))
               .join(movie_titles(movies), "movie_id"))
+    if collapse_titles:
+        return (keep_last_by(scored, "title", "movie_id")
+                .orderBy(F.desc("avg_rating"), "title").limit(k).select("title", "avg_rating"))
     return (scored.orderBy(F.desc("avg_rating"), "title", "movie_id")
             .limit(k).select("title", "avg_rating"))
 

@@ -144,9 +144,12 @@ def test_shared_titles_stay_apart_unless_collapsed(spark, files):
         "Blue Hour (1996)\t5.0", "Cold Harbor, The (1997)\t4.5",
         "Amber Road (1995)\t4.333333333333333", "Blue Hour (1996)\t4.0",
         "Dust: A Story (1998)\t3.0"]
-    collapsed = lines_of(core.top_movies_collapsed_titles(u, r, m))
+    collapsed = lines_of(core.top_movies(u, r, m, collapse_titles=True))
     assert collapsed[0] == "Blue Hour (1996)\t5.0"
     assert sum(line.startswith("Blue Hour") for line in collapsed) == 1
+    truncated = lines_of(core.top_movies_truncated(u, r, m, collapse_titles=True))
+    assert truncated[0] == "Blue Hour (1996)\t5"
+    assert sum(line.startswith("Blue Hour") for line in truncated) == 1
 
 
 def test_titles_with_hash_stay_whole(spark, files):
