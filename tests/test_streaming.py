@@ -135,3 +135,21 @@ def test_daily_top_list_equals_batch_when_nothing_is_late(spark, scratch):
         jobs.read_table_state(spark, table, jobs.DAY_MOVIE_SCHEMA, ["rating_date", "movie_id"]))
     expected = jobs.top_movies_per_day(jobs.daily_movie_counts(on_time))
     assert same_rows(got, expected)
+
+
+def test_hourly_counts_report_late_rows_dropped(spark, scratch):
+    ratings = read_table(spark, data_dir("sf0.001"), "ratings")
+    files = land_in_pieces(ratings, "ingested_at", f"{scratch}/landed")
+    Path(f"{scratch}/src").mkdir()
+    for f in files:
+        shutil.copy(f, f"{scratch}/src")
+    stream = jobs.parquet_stream(spark, f"{scratch}/src", jobs.RATINGS_STREAM_SCHEMA)
+    query = jobs.stream_hourly_movie_counts(stream, f"{scratch}/t", f"{scratch}/ckpt",
+                                            output_mode="update")
+    query.awaitTermination()
+    dropped = sum(p["observedMetrics"]["lateness"]["late_rows_dropped"]
+                  for p in query.recentProgress if "lateness" in p.get("observedMetrics", {}))
+    late = ratings.where(F.col("rated_at").isNotNull()
+                         & ((F.unix_micros("ingested_at") - F.unix_micros("rated_at"))
+                            > F.lit(24 * 3600 * 10**6))).count()
+    assert dropped == late > 0
