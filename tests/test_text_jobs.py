@@ -224,3 +224,21 @@ def test_existing_output_folder_fails(spark, files):
     Path(target).mkdir()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         text_jobs.young_male_users_job(spark, files["users"], target)
+
+
+def test_text_job_matches_the_table_job(spark, scratch):
+    from conftest import data_dir
+    from reelframe.functions.text import concat_fields
+    from reelframe.sources.tables import read_table
+    folder = data_dir("sf0.001")
+    users, ratings, movies = (read_table(spark, folder, t) for t in ("users", "ratings", "movies"))
+    paths = {}
+    for name, df, cols in (("users", users, ("user_id", "gender", "age")),
+                           ("ratings", ratings, ("user_id", "movie_id", "rating")),
+                           ("movies", movies, ("movie_id", "title", "genres"))):
+        paths[name] = f"{scratch}/{name}"
+        df.select(concat_fields("::", *cols).alias("value")).write.text(paths[name])
+    text_jobs.top_movies_job(spark, paths["users"], paths["ratings"], paths["movies"],
+                             f"{scratch}/out")
+    expected = [f"{r.title}\t{r.avg_rating}" for r in core.top_movies(users, ratings, movies).collect()]
+    assert read_lines(f"{scratch}/out") == expected
