@@ -14,15 +14,13 @@ of redelivered lines is a ``min`` over a struct with a partial stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelframe.functions.text import is_int32_text, strip_carriage_return, trim_text
 from reelframe.plans.common import rated
-from reelframe.operators.aggregates import latest_by
 from reelframe.plans.history import current_ratings
 from reelframe.sources.delimited import SEPARATOR, drop_empty_records
-from reelframe.sources.snapshots import latest_version, read_snapshot, write_snapshot
 from reelframe.sources.tables import append_new_rows, read_table
 
 KINDS = ("ratings", "users", "movies")
@@ -168,38 +166,35 @@ def load_landed_lines(feed_lines: DataFrame, ratings_path: str, users_path: str,
     append_new_rows(quarantine_bad_lines(feed_lines), quarantine_path, LINE_KEY)
 
 
-CURRENT_SCHEMA = T.StructType([
+LANDED_RATINGS_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
     T.StructField("user_id", T.StringType()),
     T.StructField("movie_id", T.StringType()),
     T.StructField("rating", T.IntegerType()),
     T.StructField("rated_at", T.TimestampType()),
-    T.StructField("arrival", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
 ])
 
 
-def merge_landed_ratings(spark: SparkSession, table_path: str, feed_lines: DataFrame,
-                         initial_ratings: DataFrame | None = None) -> DataFrame:
-    """Upsert landed rating lines into the current-ratings table at
-    ``table_path`` (a versioned snapshot keyed by user and trimmed movie) and
-    return the new table.  The first run starts from ``initial_ratings``.
-    The arrival time is kept with each row, so merging the same lines again
-    gives the same table."""
-    version = latest_version(spark, table_path, CURRENT_SCHEMA)
-    if version is not None:
-        base = read_snapshot(spark, table_path, CURRENT_SCHEMA, version)
-    elif initial_ratings is not None:
-        base = rated(initial_ratings).select("user_id", "movie_id", "rating", "rated_at",
-                                             F.col("ingested_at").alias("arrival"))
-    else:
-        base = spark.createDataFrame([], CURRENT_SCHEMA)
-    landed = load_ratings_with_arrival(feed_lines).select(
+def merge_landed_ratings(spark: SparkSession, ratings: DataFrame, feed_lines: DataFrame,
+                         log_path: str) -> DataFrame:
+    """Upsert landed rating lines and return the current-ratings table.
+
+    The lines' rating rows (with their first arrival) are appended to a log
+    at ``log_path`` keyed by (file_path, line_no), so a merge writes only
+    lines it has not seen and merging the same files again adds nothing.
+    The current table is read as the newest row per (user, trimmed movie)
+    over ``ratings`` and the whole log; the write costs the size of the new
+    lines, not of the table.
+    """
+    append_new_rows(load_ratings_with_arrival(feed_lines).select(*LANDED_RATINGS_SCHEMA.names),
+                    log_path, LINE_KEY)
+    logged = spark.read.schema(LANDED_RATINGS_SCHEMA).parquet(log_path).select(
         "user_id", "movie_id", "rating", "rated_at", F.col("arrived_at").alias("arrival"))
-    rows = base.unionByName(landed).withColumn("movie_id", trim_text("movie_id"))
-    merged = latest_by(rows, ["user_id", "movie_id"],
-                       [F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("arrival"),
-                        F.col("rating")], ["rating", "rated_at", "arrival"])
-    write_snapshot(merged, table_path, (version or 0) + 1)
-    return read_snapshot(spark, table_path, CURRENT_SCHEMA).drop("arrival")
+    existing = rated(ratings).select("user_id", "movie_id", "rating", "rated_at",
+                                     F.col("ingested_at").alias("arrival"))
+    return current_ratings(existing.unionByName(logged), arrival="arrival")
 
 
 # -- runners over a folder of parquet tables ---------------------------------
