@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the
+"""Every job with expected-result SQL returns exactly what the SQL returns, on the
 sf0.01 tables and on the small tables full of nulls and repeats."""
 
 import os
