@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.texts import IS_SPACE, SPACES, text_key, utf8
+from reelframe.llm.texts import IS_SPACE, SPACES, keep_rows, text_key, utf8
 from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
@@ -158,20 +158,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Of rows that repeat both id and text one stays, whatever their other
     columns hold.
     """
-    groups = exact_groups(docs)
-    per_text = groups.groupBy("doc_id", "text_key").agg(
-        F.count("*").alias("copies"), F.max("kept").alias("kept")).filter("not kept or copies > 1").checkpoint()
-    decisions = per_text.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                                F.col("kept").alias("_kept"))
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    single = keyed.join(decisions, same, "left_anti").drop("_text_key")
-    # Rows that repeat id and text are few; one of each is picked by a running aggregate.
-    repeated = (keyed.join(decisions.filter("_kept"), same, "left_semi")
-                .groupBy("doc_id", "_text_key")
-                .agg(F.first(F.struct(*[F.col(f"`{c}`") for c in docs.columns])).alias("_row"))
-                .select("_row.*"))
-    return single.unionByName(repeated)
+    return keep_rows(docs, exact_groups(docs))
 
 
 def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:

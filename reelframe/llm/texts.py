@@ -154,3 +154,26 @@ def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFr
     should be checkpointed, as its rows are counted; beyond the bound Spark
     shuffles both sides."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` (doc_id, text_key, kept) keeps.
+
+    There is one decision per row.  Of rows that repeat both id and text as
+    many as one stay, whatever their other columns hold.
+    """
+    per_text = (decisions.groupBy("doc_id", "text_key")
+                .agg(F.count("*").alias("copies"), F.max("kept").alias("_kept"))
+                .filter("not _kept or copies > 1")
+                .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_kept").checkpoint())
+    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    once = keyed.join(broadcast_if_small(per_text), same, "left_anti").drop("_text_key")
+    repeated = per_text.filter("_kept")
+    if repeated.isEmpty():
+        return once
+    # One of each is picked by a running aggregate, so that copies never gather.
+    columns = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    picked = (keyed.join(broadcast_if_small(repeated), same, "left_semi")
+              .groupBy("doc_id", "_text_key").agg(F.first(columns).alias("_row")).select("_row.*"))
+    return once.unionByName(picked)
