@@ -93,17 +93,17 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int
         at = end
 
 
-def word_spans(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words in ``data``; a row start also parts words."""
-    gap = np.ones(len(data) + 1, dtype=bool)
-    gap[1:] = IS_SPACE[np.append(data, np.uint8(32))][:-1] if len(data) else True
-    solid = ~IS_SPACE[data]
-    fresh = gap[:-1].copy()
+def word_spans(data: np.ndarray, row_starts: np.ndarray,
+               is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in ``data``: runs of bytes that are no
+    gap.  A row start also parts words."""
+    solid = ~is_gap[data]
+    fresh = np.ones(len(data), dtype=bool)
+    fresh[1:] = ~solid[:-1]
     fresh[row_starts[row_starts < len(data)]] = True
-    starts = np.flatnonzero(solid & fresh)
     closes = np.ones(len(data), dtype=bool)
     closes[:-1] = fresh[1:] | ~solid[1:]
-    return starts, np.flatnonzero(solid & closes) + 1
+    return np.flatnonzero(solid & fresh), np.flatnonzero(solid & closes) + 1
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -113,16 +113,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
 
 
+def word_parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Parts of bounded length that never split a word: where the part
+    starts, its bytes, and where rows start in it."""
+    for low, high in _word_cuts(data, offsets):
+        rows = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high)]
+        yield low, data[low:high], rows - low
+
+
 def word_hashes(column: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the white-space separated words of every row, in order, and
     the number of words of each row.  ``fold_case`` lowers A to Z."""
     data, offsets = utf8(column)
     found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for low, high in _word_cuts(data, offsets):
-        part = data[low:high]
+    for low, part, rows in word_parts(data, offsets):
         if fold_case:
             part = FOLD_CASE[part]
-        rows = offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high)] - low
         starts, ends = word_spans(part, rows)
         found.append(span_hashes(part, starts, ends))
         places.append(starts + low)
