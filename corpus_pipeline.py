@@ -8,17 +8,33 @@ stages but the last return the columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelframe.llm import bpe, exact_dedup, source_mixing
+from reelframe.llm import bpe, exact_dedup, language_id, ngram_join, source_mixing
 from reelframe.session import scratch_path
 from reelframe.sources import read_table
 
+LEAST_SCORE = 0.5
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Texts without letters go, and those that no language fits better than
+    all others together."""
+    found = language_id.identify_languages(docs, language_id.fit_on_documents(docs))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") > LEAST_SCORE)
+    return found.filter(known).select(*docs.columns)
+
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of texts that are equal without white space, the longest original stays."""
     return exact_dedup.drop_exact_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of each group of texts linked by similarity, one stays."""
+    return ngram_join.drop_near_copies(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Small sources are read up to twice, so that large ones weigh less."""
     return source_mixing.mix_sources(docs).select(*docs.columns)
@@ -30,9 +46,11 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 STAGES = [
-    ("exact dedup", drop_exact_copies),
-    ("mix sources", mix_sources),
-    ("encode", encode_texts),
+    ("known languages", keep_known_languages),
+    ("exact copies", drop_exact_copies),
+    ("near copies", drop_near_copies),
+    ("mixed sources", mix_sources),
+    ("token ids", encode_texts),
 ]
 
 
