@@ -36,7 +36,7 @@ ANCHOR_BYTES = 16
 MOST_BEFORE = MATCH_BYTES - ANCHOR_BYTES  # an anchor starts at most so far behind its suffix
 PIECE_BYTES = 1 << 20
 PLACE_BITS = 21
-SHARED_ANCHORS = 4_000_000  # sent to all tasks (8 bytes each); more are joined
+SHARED_ANCHORS = 10_000_000  # sent to all tasks (8 bytes each); more are joined
 SORTED_RUNS = 150_000
 NO_ID = (1 << 63) - 1
 
