@@ -36,6 +36,7 @@ CONTEXT = 4
 WIDTH = 32
 NOISE = 64
 BATCH = 2048
+SCORED_AT_ONCE = 128
 RATE = 0.1
 ROUNDS = 2
 SHARED_COUNTS = 1_000_000
@@ -165,31 +166,50 @@ class LogBilinear:
         return [self.context, self.position, self.output, self.bias]
 
     def predict(self, before: np.ndarray) -> np.ndarray:
-        return np.einsum("bcw,cw->bw", self.context[before], self.position)
+        """The sum of the context's vectors, weighted by position."""
+        predicted = (self.context * self.position[0])[before[:, 0]]
+        for i in range(1, CONTEXT):
+            predicted += (self.context * self.position[i])[before[:, i]]
+        return predicted
 
     def log_chances(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Normalised natural log-probabilities of the targets."""
-        scores = self.predict(before) @ self.output.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        wanted = scores[np.arange(len(targets)), targets]
-        return wanted - np.log(np.exp(scores, out=scores).sum(axis=1))
+        """Normalised natural log-probabilities of the targets.
+
+        A class's score is a sum over the positions of the context.  So the
+        products of every context token with every class are made once per
+        position, exponentiated, and multiplied for each token; the last
+        matrix product sums over all classes.  Parts of the work fit into a
+        processor's cache.
+        """
+        scores = [(self.context * weights) @ self.output.T for weights in self.position]
+        factors, last = [np.exp(table) for table in scores], np.exp(self.bias)
+        out = self.bias[targets].astype(np.float64)
+        for i, table in enumerate(scores):
+            out += table[before[:, i], targets]
+        for at in range(0, len(targets), SCORED_AT_ONCE):
+            part = before[at:at + SCORED_AT_ONCE]
+            chances = factors[0][part[:, 0]]
+            for i in range(1, CONTEXT):
+                chances *= factors[i][part[:, i]]
+            out[at:at + SCORED_AT_ONCE] -= np.log(chances @ last)
+        return out
 
     def learn(self, before: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_noise: np.ndarray) -> None:
         """One step of noise-contrastive estimation: tell each target from
         the noise words, which the batch shares.  ``log_noise`` is the log of
         the expected number of noise words of each class."""
-        vectors = self.context[before]
-        predicted = np.einsum("bcw,cw->bw", vectors, self.position)
-        true = np.einsum("bw,bw->b", predicted, self.output[targets]) + self.bias[targets] - log_noise[targets]
-        false = predicted @ self.output[noise].T + self.bias[noise] - log_noise[noise]
-        true_error = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        false_error = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
-        to_predicted = true_error[:, None] * self.output[targets] + false_error @ self.output[noise]
+        predicted, wanted, others = self.predict(before), self.output[targets], self.output[noise]
+        true = (predicted * wanted).sum(axis=1) + (self.bias - log_noise)[targets]
+        false = predicted @ others.T + (self.bias - log_noise)[noise]
+        true_error = 1 / (1 + np.exp(np.minimum(true, 30)))
+        false_error = -1 / (1 + np.exp(np.minimum(-false, 30)))
+        to_predicted = true_error[:, None] * wanted + false_error @ others
         output = add_rows(targets, true_error[:, None] * predicted, START)
-        np.add.at(output, noise, false_error.T @ predicted)
+        output += add_rows(noise, false_error.T @ predicted, START)
         bias = np.bincount(targets, true_error, START) + np.bincount(noise, false_error.sum(axis=0), START)
-        position = np.einsum("bcw,bw->cw", vectors, to_predicted)
-        context = sum(add_rows(before[:, i], to_predicted * self.position[i], START + 1) for i in range(CONTEXT))
+        by_context = [add_rows(before[:, i], to_predicted, START + 1) for i in range(CONTEXT)]
+        context = sum(rows * weights for rows, weights in zip(by_context, self.position))
+        position = np.stack([(rows * self.context).sum(axis=0) for rows in by_context])
         self.squares = self.squares or [np.full(p.shape, 1e-3, np.float32) for p in self.parameters()]
         for values, step, square in zip(self.parameters(), (context, position, output, bias), self.squares):
             step = (step / len(targets)).astype(np.float32)
@@ -276,8 +296,7 @@ def _score(vocabulary, model):
                 places = words.find(hashes)
                 classes = words.token_classes(places, groups)
                 before, targets, token_rows = token_stream(classes, counts)
-                logs = np.concatenate([np.zeros(0)] + [
-                    lm.log_chances(before[i:i + BATCH], targets[i:i + BATCH]) for i in range(0, len(targets), BATCH)])
+                logs = lm.log_chances(before, targets)
                 row, n = np.repeat(np.arange(len(counts)), counts), len(counts)
                 found = places >= 0
                 times = np.where(found, words.counts[places], 0) if len(words.counts) else np.zeros(len(places))
