@@ -79,12 +79,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 class Vocabulary:
     """Bounded tables of word counts, and sums over all words.
 
-    ``hashes`` (sorted) and ``counts`` hold the most frequent words,
-    ``classes`` their class or -1; words beyond have fewer than ``least``.
+    ``hashes`` (sorted) and ``counts`` hold the most frequent words; words
+    beyond have fewer than ``least``.  The very most frequent ones, in
+    ``frequent`` (sorted), are classes of their own.
     """
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    frequent: np.ndarray
     least: int
     total: int
     distinct: int
@@ -94,16 +95,26 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the words in the tables, -1 if not there."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
+        return find_sorted(self.hashes, hashes)
 
-    def token_classes(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        own = np.where(places >= 0, self.classes[places], -1) if len(self.classes) else places
+    def token_classes(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        own = find_sorted(self.frequent, hashes)
         return np.where(own >= 0, own, FREQUENT_WORDS + groups)
 
 
+def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Places of the values in a sorted table, -1 if not there.  The values
+    are looked up in order, which reads the table from end to end once."""
+    if not len(table):
+        return np.full(len(values), -1)
+    order = np.argsort(values)
+    ordered = values[order]
+    at = np.minimum(np.searchsorted(table, ordered), len(table) - 1)
+    places = np.empty(len(values), dtype=np.int64)
+    places[order] = np.where(table[at] == ordered, at, -1)
+    return places
+
+
 def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
     least, held = 1 << 62, 0
@@ -113,14 +124,12 @@ def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
             break
         least = row.n
     words = counts.filter(F.col("hash") != END_HASH)
-    top = [r.hash for r in words.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).collect()]
-    top = np.sort(np.array(top, dtype=np.int64).view(np.uint64))
+    frequent = words.filter(F.col("n") >= least).orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).collect()
+    top = np.sort(np.array([r.hash for r in frequent], dtype=np.int64).view(np.uint64))
     table = words.filter(F.col("n") >= least).select("hash", "n").toArrow()
     hashes = table["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     hashes, known = hashes[order], table["n"].to_numpy()[order]
-    at = np.minimum(np.searchsorted(top, hashes), max(len(top) - 1, 0))
-    classes = np.where(top[at] == hashes, at, -1) if len(top) else np.full(len(hashes), -1)
 
     group_n, group_words = np.zeros(GROUPS), np.zeros(GROUPS)
     total = distinct = ends = 0
@@ -131,18 +140,13 @@ def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
         else:
             group_n[row.word_group], group_words[row.word_group] = row.n, row.words
     class_n = np.zeros(START)
-    frequent = classes >= 0
-    class_n[classes[frequent]] = known[frequent]
-    groups = {r.hash: r.word_group for r in words.filter(F.col("n") >= least).join(
-        F.broadcast(counts.sparkSession.createDataFrame([(int(h),) for h in top.view(np.int64)], "hash long")),
-        "hash", "left_semi").select("hash", "word_group").collect()}
-    for place in np.flatnonzero(frequent):
-        group = groups[int(hashes[place:place + 1].view(np.int64)[0])]
-        group_n[group] -= known[place]
-        group_words[group] -= 1
+    for row, at in zip(frequent, np.searchsorted(top, np.array([r.hash for r in frequent], np.int64).view(np.uint64))):
+        class_n[at] = row.n  # a word with a class of its own leaves its ending group
+        group_n[row.word_group] -= row.n
+        group_words[row.word_group] -= 1
     class_n[FREQUENT_WORDS:END], class_n[END] = group_n, ends
     chances = (class_n + 0.1) / (class_n + 0.1).sum()
-    return Vocabulary(hashes, known, classes, least, total, distinct, ends, chances, group_n + 0.1 * (group_words + 1))
+    return Vocabulary(hashes, known, top, least, total, distinct, ends, chances, group_n + 0.1 * (group_words + 1))
 
 
 @dataclass
@@ -220,7 +224,7 @@ class LogBilinear:
 def add_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """Sum the vectors that belong to the same row of a table."""
     width = values.shape[1]
-    at = (rows[:, None] * width + np.arange(width)).ravel()
+    at = (rows.astype(np.int64)[:, None] * width + np.arange(width)).ravel()
     return np.bincount(at, values.ravel(), count * width).reshape(count, width)
 
 
@@ -231,7 +235,7 @@ def token_stream(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
     row = np.repeat(rows, counts)
     places = np.arange(len(classes)) + row * (CONTEXT + 1) + CONTEXT
     ends = np.cumsum(counts) + rows * (CONTEXT + 1) + CONTEXT
-    stream = np.full(len(classes) + len(counts) * (CONTEXT + 1), START)
+    stream = np.full(len(classes) + len(counts) * (CONTEXT + 1), START, dtype=np.int16)
     stream[places], stream[ends] = classes, END
     targets = np.concatenate([places, ends])
     before = np.stack([stream[targets - i] for i in range(1, CONTEXT + 1)], axis=1)
@@ -254,7 +258,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
             for batch in batches:
                 for first, last in row_slices(utf8(batch.column(0))[1], SLICE_BYTES):
                     hashes, groups, counts = words_of(batch.column(0).slice(first, last - first))
-                    before, targets, _ = token_stream(words.token_classes(words.find(hashes), groups), counts)
+                    before, targets, _ = token_stream(words.token_classes(hashes, groups), counts)
                     order = random.permutation(len(targets))
                     noise = random.choice(START, (len(order) // BATCH + 1, NOISE), p=words.chances)
                     for i, negatives in enumerate(noise):
@@ -294,7 +298,7 @@ def _score(vocabulary, model):
                 part = batch.slice(first, last - first)
                 hashes, groups, counts = words_of(part.column(1))
                 places = words.find(hashes)
-                classes = words.token_classes(places, groups)
+                classes = words.token_classes(hashes, groups)
                 before, targets, token_rows = token_stream(classes, counts)
                 logs = lm.log_chances(before, targets)
                 row, n = np.repeat(np.arange(len(counts)), counts), len(counts)
