@@ -91,7 +91,7 @@ def contains_ignore_case(c: Column | str, text: str | Column) -> Column:
 
 def strip_carriage_return(c: Column | str) -> Column:
     """Drop one trailing carriage return, as a line reader would."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -53,6 +53,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
+    else:
+        raise RuntimeError(f"components are not complete after {max_rounds} rounds")
     labels = e.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     # a component's least node is the centre of its star and has no edge of its own
     return (nodes.join(labels, "node", "left")
@@ -112,4 +114,6 @@ def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
         rank = new.drop("_old")
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     return rank.select("movie_id", "pagerank")

@@ -27,13 +27,13 @@ def _keys(on: str | Sequence[str]) -> list[str]:
 def semi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Rows of ``left`` with at least one match in ``right``.
 
-    The right side is reduced to its distinct keys first; the partial
-    aggregation before the shuffle means a key repeated millions of times on
-    the right is shuffled once per task, and right-side duplicates can never
-    multiply left rows.
+    Repeated keys on the right never multiply left rows.  They are not removed
+    first: with an aggregate between its shuffle and the join, Spark could no
+    longer split the partition of a key that holds many left rows.  A caller
+    whose right side repeats few keys often reduces it before.
     """
     keys = _keys(on)
-    return left.join(right.select(*keys).distinct(), keys, "left_semi")
+    return left.join(right.select(*keys), keys, "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -72,7 +72,7 @@ def shuffle_semi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]
     """Reduce-side semi-join: both sides are hash-partitioned on the key and
     merged; each left row appears once however often its key repeats."""
     keys = _keys(on)
-    return left.join(right.select(*keys).distinct().hint("merge"), keys, "left_semi")
+    return left.join(right.select(*keys).hint("merge"), keys, "left_semi")
 
 
 def shuffle_inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -21,12 +21,15 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at", "ingested_at")
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct raters per trimmed movie id (HyperLogLog++,
-    relative standard deviation ``rsd``; exact for small counts)."""
+def approx_distinct_raters(ratings: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct raters per trimmed movie id.
+
+    A HyperLogLog sketch with 2**``log_size`` counters (a relative standard
+    deviation of about 0.8 % for 14) starts as a short list, so the many movies
+    with few raters take few bytes and are counted exactly."""
     return (rated(ratings)
             .groupBy(trim_text("movie_id").alias("movie_id"))
-            .agg(F.approx_count_distinct("user_id", rsd).alias("approx_raters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("approx_raters")))
 
 
 def approx_user_activity_quantiles(ratings: DataFrame, quantiles=QUANTILES,
@@ -64,13 +67,12 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, floor:
 
     Identical rows are first collapsed into one group with a copy count (an
     aggregate that combines copies before its shuffle), and every group gets
-    a pseudo-random key from a hash of its columns and the seed.  A stratum
-    is split into sub-strata of at most about ``max_stratum_rows`` rows by the
-    key; within each, groups are taken in key order, as many copies of each
-    as still fit, so no task holds more than one sub-stratum's groups even
-    when one movie or one repeated row is a third of all rows.  For a split
-    stratum each part keeps round(fraction * part size), within a row per
-    part of the target.
+    a pseudo-random key from a hash of its columns and the seed.  Groups are
+    taken in key order, as many copies of each as still fit.  A stratum is
+    split into ranges of the key with about ``max_stratum_rows`` rows each,
+    and the rows of earlier ranges are carried into the next, so the sample
+    does not depend on the split and no task holds more than one range, even
+    when one movie or one repeated row is a third of all rows.
     """
     groups = (ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
               .withColumn("_stratum", trim_text("movie_id"))
@@ -78,15 +80,19 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, floor:
     sizes = (ratings.groupBy(trim_text("movie_id").alias("_stratum"))
              .agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_parts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_stratum_rows)))))
-    groups = groups.join(sizes, "_stratum").withColumn("_part", F.pmod(F.col("_key"), F.col("_parts")))
-    part = Window.partitionBy("_stratum", "_part")
-    upto = part.orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    groups = (groups.withColumn("_pn", F.sum("_c").over(part))
-              .withColumn("_before", F.sum("_c").over(upto) - F.col("_c")))
-    target = (F.when(F.col("_n") <= F.lit(floor), F.col("_pn"))
-              .when(F.col("_parts") == 1,
-                    F.greatest(F.lit(floor), F.round(F.col("_n") * F.lit(fraction))))
-              .otherwise(F.round(F.col("_pn") * F.lit(fraction))))
+    share = F.col("_key") / F.lit(2.0**64) + 0.5
+    groups = groups.join(sizes, "_stratum").withColumn(
+        "_part", F.least(F.floor(share * F.col("_parts")), F.col("_parts") - 1))
+    earlier = Window.partitionBy("_stratum").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (groups.where(F.col("_parts") > 1).groupBy("_stratum", "_part").agg(F.sum("_c").alias("_pn"))
+              .select("_stratum", "_part", F.sum("_pn").over(earlier).alias("_start")))
+    groups = groups.join(starts, ["_stratum", "_part"], "left").repartition("_stratum", "_part")
+    upto = (Window.partitionBy("_stratum", "_part").orderBy("_key")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    groups = groups.withColumn(
+        "_before", F.coalesce("_start", F.lit(0)) + F.sum("_c").over(upto) - F.col("_c"))
+    target = F.when(F.col("_n") <= F.lit(floor), F.col("_n")).otherwise(
+        F.greatest(F.lit(floor), F.round(F.col("_n") * F.lit(fraction))))
     take = F.least(F.col("_c"), target - F.col("_before")).cast("int")
     chosen = groups.withColumn("_take", take).where(F.col("_take") > 0)
     return (chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_take"))))

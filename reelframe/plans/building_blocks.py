@@ -37,8 +37,9 @@ from reelframe.operators.sets import union_tagged
 from reelframe.plans.common import movie_titles, rated
 from reelframe.plans.common import trim_sql as _tr
 from reelframe.plans.core import cohort_ratings, cohort_scores
+from reelframe.session import scratch_path
 from reelframe.sources.delimited import drop_empty_records
-from reelframe.sources.sinks import key_lines, key_value_lines, parse_staged_ratings, staged_rating_lines
+from reelframe.sources.sinks import key_lines, key_value_lines, stage_ratings
 from reelframe.sources.tables import read_table
 
 
@@ -66,7 +67,7 @@ def run_sink_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stage_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     cohort = cohort_ratings(_t(spark, tables_dir, "users"), _t(spark, tables_dir, "ratings"), "F")
-    return parse_staged_ratings(staged_rating_lines(cohort))
+    return stage_ratings(spark, cohort, scratch_path(spark, "staged-ratings"))
 
 
 # projections and filters

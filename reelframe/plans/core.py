@@ -72,7 +72,7 @@ def movie_fans(users: DataFrame, ratings: DataFrame, movie_id: str = "11",
     """
     fans = ratings.where(equals_ignore_case("movie_id", movie_id)
                          & (F.col("rating") >= F.lit(min_rating)))
-    return (semi_join(users, fans, "user_id")
+    return (semi_join(users, fans.select("user_id").distinct(), "user_id")
             .select(trim_text("user_id").alias("user_id"), "gender", "age")
             .orderBy("user_id"))
 

@@ -101,11 +101,16 @@ def _valid(feed_lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(F.col("reason").isNull())
 
 
+# Timestamps count microseconds in 64 bits.
+LAST_TIMESTAMP_SECONDS = (2**63 - 1) // 1_000_000
+
+
 def epoch_seconds_to_timestamp(text):
-    """Whole epoch seconds (trimmed text) to a timestamp; NULL if not an integer."""
+    """Whole epoch seconds (trimmed text) to a timestamp; NULL if not an
+    integer, or if no timestamp is that far away."""
     t = trim_text(text)
-    ok = t.rlike(r"^[+-]?[0-9]{1,12}$")
-    return F.when(ok, F.timestamp_seconds(t.try_cast("long")))
+    seconds = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
+    return F.when(F.abs(seconds) <= F.lit(LAST_TIMESTAMP_SECONDS), F.timestamp_seconds(seconds))
 
 
 def load_ratings_from_lines(feed_lines: DataFrame) -> DataFrame:
@@ -240,7 +245,8 @@ u AS (
   FROM k
 )"""
 
-_RATED_AT = """CASE WHEN regexp_matches(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)), '^[+-]?[0-9]{1,12}$')
+_RATED_AT = """CASE WHEN regexp_matches(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)), '^[+-]?[0-9]+$')
+    AND abs(TRY_CAST(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT)) <= 9223372036854
   THEN to_timestamp(CAST(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT)) END"""
 
 LOAD_RATINGS_FROM_LINES_SQL = f"""

@@ -94,7 +94,8 @@ def refresh_movie_stats(spark: SparkSession, ratings: DataFrame, table_path: str
         return False
     window = F.col("ingested_at") <= F.lit(cutoff)
     if mark is not None:
-        window = window & (F.unix_micros("ingested_at") > F.lit(mark))
+        # a timestamp literal, so that the lower bound reaches the scan too
+        window = window & (F.col("ingested_at") > F.timestamp_micros(F.lit(mark)))
     fresh = partial_movie_stats(ratings.where(window))
     previous = read_snapshot(spark, table_path, PARTIAL_SCHEMA, mark) if mark is not None else None
     merged = merge_movie_stats(previous, fresh) if previous is not None else fresh

@@ -20,21 +20,21 @@ DAY_SECONDS = 24 * 3600
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings whose trimmed movie id is not in the catalogue, per missing id."""
-    trimmed = ratings.select("user_id", trim_text("movie_id").alias("movie_id"))
     known = movies.select(trim_text("movie_id").alias("movie_id"))
-    return (anti_join(trimmed, known, "movie_id")
-            .groupBy("movie_id")
-            .agg(F.count(F.lit(1)).alias("rating_rows"),
-                 F.count_distinct("user_id").alias("user_count")))
+    # One row per movie is left before the join, however popular the movie.
+    per_movie = (ratings.groupBy(trim_text("movie_id").alias("movie_id"))
+                 .agg(F.count(F.lit(1)).alias("rating_rows"),
+                      F.count_distinct("user_id").alias("user_count")))
+    return anti_join(per_movie, known, "movie_id")
 
 
 def ratings_from_unknown_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Ratings whose exact user id has no profile, per unknown id."""
-    return (anti_join(ratings, users, "user_id")
-            .groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("rating_rows"),
-                 F.min("rated_at").alias("first_rated_at"),
-                 F.max("rated_at").alias("last_rated_at")))
+    per_user = ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("rating_rows"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.max("rated_at").alias("last_rated_at"))
+    return anti_join(per_user, users, "user_id")
 
 
 def conflicting_movie_ids(movies: DataFrame) -> DataFrame:

@@ -186,11 +186,19 @@ def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def controversial_movies(ratings: DataFrame, movies: DataFrame, min_count: int = 50,
                          k: int = 20) -> DataFrame:
-    """Movies with the widest spread of ratings (population standard deviation)."""
+    """Movies with the widest spread of ratings (population standard deviation).
+
+    The variance times the squared count is n * sum of squares - sum * sum, all
+    integers, so movies with equal ratings get equal values and rank by id,
+    whatever the order in which partial sums met.
+    """
+    rating = F.col("rating").cast("decimal(19,0)")
     stats = (rated(ratings)
              .groupBy(trim_text("movie_id").alias("movie_id"))
              .agg(F.count("rating").alias("rating_count"), F.avg("rating").alias("avg_rating"),
-                  F.stddev_pop("rating").alias("stddev"))
+                  F.sum(F.col("rating").cast("long")).alias("_sum"), F.sum(rating * rating).alias("_squares"))
+             .withColumn("stddev", F.sqrt((F.col("rating_count") * F.col("_squares") - F.col("_sum") * F.col("_sum"))
+                                          .cast("double")) / F.col("rating_count"))
              .where(F.col("rating_count") >= F.lit(min_count)))
     top = stats.orderBy(F.desc("stddev"), "movie_id").limit(k)
     return (top.join(least_title(movies), "movie_id", "left")
@@ -464,7 +472,7 @@ SELECT movie_id, title FROM titles WHERE movie_id NOT IN (
 CONTROVERSIAL_MOVIES_SQL = f"""
 WITH s AS (
   SELECT {_MID} AS movie_id, count(*) AS rating_count, avg(rating) AS avg_rating,
-         stddev_pop(rating) AS stddev
+         sqrt((count(*) * sum(rating::HUGEINT * rating) - sum(rating) * sum(rating))::DOUBLE) / count(*) AS stddev
   FROM ratings WHERE rating IS NOT NULL GROUP BY 1 HAVING count(*) >= 50
   ORDER BY stddev DESC, movie_id LIMIT 20
 ), {_LEAST_TITLE}

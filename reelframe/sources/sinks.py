@@ -63,3 +63,9 @@ def stage_ratings(spark: SparkSession, ratings: DataFrame, path: str) -> DataFra
     """Export (movie_id, rating) rows as staging text and return them read back."""
     staged_rating_lines(ratings).write.mode("errorifexists").text(path)
     return parse_staged_ratings(spark.read.text(path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
