@@ -23,7 +23,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelframe.llm.texts import FOLD_CASE, row_slices, schema_with, span_hashes, utf8, with_arrays, word_parts, word_spans
+from reelframe.llm.texts import (
+    FOLD_CASE,
+    broadcast_if_small,
+    row_slices,
+    schema_with,
+    span_hashes,
+    utf8,
+    with_arrays,
+    word_parts,
+    word_spans,
+)
+from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -156,10 +167,11 @@ def fit_languages(labelled: DataFrame, pieces_path: str | None = None,
     ``SAMPLE_WORDS`` most frequent words are learned from: a bounded amount,
     whatever the size of the corpus.  Null texts and labels are left out.
     """
+    checkpoint_root(labelled.sparkSession)
     labelled = labelled.filter("text is not null and lang is not null")
     rates = labelled.groupBy("lang").count().select(
-        F.col("lang").alias("of"), (F.lit(documents * 1_000_000) / F.col("count")).alias("rate"))
-    chosen = labelled.join(rates, F.col("lang") == F.col("of")).filter(
+        F.col("lang").alias("of"), (F.lit(documents * 1_000_000) / F.col("count")).alias("rate")).checkpoint()
+    chosen = labelled.join(broadcast_if_small(rates), F.col("lang") == F.col("of")).filter(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.col("rate"))
     words = chosen.select("lang", "text").mapInArrow(_sample_words, "lang string, word binary")
     counted = words.groupBy("lang", "word").count()
