@@ -44,8 +44,8 @@ def latest_by(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column |
     """One row per key: the row that is greatest by ``order`` (NULL sorts
     lowest), remaining ties broken by the other columns.
 
-    Implemented as ``max`` over a struct, a hash aggregate with partial
-    aggregation, so even a key holding a third of all rows is reduced inside
+    Implemented as ``max`` over a struct, a sort-based aggregate with
+    partial aggregation, so even a key holding a third of all rows is reduced inside
     each task before the shuffle.
     """
     keys = _list(keys)

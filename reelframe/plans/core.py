@@ -9,8 +9,8 @@
 * top_movies_collapsed_titles, lowest_rated_movies, tagged_movie_records
 
 Plan shape of the top-movie family, chosen for large inputs: ratings are
-semi-joined to the cohort's user ids (right side deduplicated before the
-shuffle; a skewed user is split by adaptive execution), aggregated per movie
+semi-joined to the cohort's user ids (adaptive execution splits the partition
+of a user with very many ratings), aggregated per movie
 with partial aggregation, and only then joined to the catalogue, so the title
 join sees one row per movie instead of one per rating.  The final ordering is
 a ``TakeOrderedAndProject`` that keeps k rows per task.

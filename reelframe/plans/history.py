@@ -4,7 +4,7 @@ sessions and time series.
 "Current rating" is the same rule everywhere: per (exact user_id, trimmed
 movie_id), the row with the greatest rated_at (NULL earliest), then the
 greatest ingested_at, then the greatest rating.  It is computed as a ``max``
-over a struct, i.e. a hash aggregate with a partial stage, so even a user who
+over a struct, a sort-based aggregate with a partial stage, so even a user who
 re-rates constantly is reduced inside each task before the shuffle.
 """
 
