@@ -34,6 +34,7 @@ BRANCHES = 8
 LEAF_SAMPLE = 32
 BLOCK_POINTS = 4096
 QUERY_ROWS = 512
+ROWS_PER_BATCH = 4096
 
 FOUND = "query_id long, point long, score double"
 
@@ -133,15 +134,19 @@ def distinct_points(usable: DataFrame, most_ids: int) -> DataFrame:
 
 
 def _top(query_ids: np.ndarray, queries: np.ndarray, points: np.ndarray, vectors: np.ndarray,
-         count: int) -> pa.RecordBatch:
+         count: int, visited: np.ndarray | None = None) -> pa.RecordBatch:
     """The ``count`` points with the largest products for each query; of
-    equal ones, those that come first."""
+    equal ones, those that come first.  ``visited`` tells which are compared."""
     scores = queries @ vectors.T
+    if visited is not None:
+        scores[~visited] = -np.inf
     count = min(count, len(points))
     near = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    best = np.take_along_axis(scores, near, axis=1).ravel()
+    found = best > -np.inf
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(query_ids, count)), pa.array(points[near].ravel()),
-         pa.array(np.take_along_axis(scores, near, axis=1).ravel())], names=["query_id", "point", "score"])
+        [pa.array(np.repeat(query_ids, count)[found]), pa.array(points[near].ravel()[found]), pa.array(best[found])],
+        names=["query_id", "point", "score"])
 
 
 def best_points(found: DataFrame, count: int) -> DataFrame:
@@ -177,29 +182,54 @@ def calibrate(index: DataFrame, queries: DataFrame, tree: Tree, count: int, reca
     return visits
 
 
+def lay_out(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The first cell and the number of cells of each leaf.
+
+    A cell holds about ``BLOCK_POINTS`` points: neighbouring small leaves
+    share one, and a large leaf is split into several.
+    """
+    places, cell, held = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if held and held + size > BLOCK_POINTS:
+            cell, held = cell + 1, 0
+        blocks = -(-size // BLOCK_POINTS)
+        places[leaf] = cell, blocks
+        cell, held = (cell + blocks, 0) if blocks > 1 else (cell, held + size)
+    return places
+
+
 def _visits(shared):
-    """The cells (blocks of leaves) in which each query is compared."""
+    """For each query the cells it is compared in, with the leaves it visits there."""
     def visit(batches):
-        tree, blocks, visits = shared.value
+        tree, places, visits = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, QUERY_ROWS):
                 part = batch.slice(at, QUERY_ROWS)
-                cells, rows = [], []
+                cells, rows, leaves = [], [], []
                 for row, query in enumerate(matrix(part.column(1))):
+                    visited: dict[int, list[int]] = {}
                     for _, leaf in zip(range(visits), tree.best_bins(query)):
-                        cells += [leaf << 32 | block for block in range(blocks.get(leaf, 0))]
-                        rows += [row] * (len(cells) - len(rows))
-                rows = pa.array(rows, pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells, pa.int64()), pa.array([True] * len(cells)), part.column(0).take(rows),
-                     part.column(1).take(rows)], names=["cell", "is_query", "id", "vector"])
+                        first, blocks = places.get(leaf, (0, 0))
+                        for cell in range(first, first + blocks):
+                            visited.setdefault(cell, []).append(leaf)
+                    cells += visited
+                    leaves += visited.values()
+                    rows += [row] * len(visited)
+                for low in range(0, len(cells), ROWS_PER_BATCH):
+                    taken = pa.array(rows[low:low + ROWS_PER_BATCH], pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(cells[low:low + ROWS_PER_BATCH], pa.int64()), pa.array([True] * len(taken)),
+                         part.column(0).take(taken), part.column(1).take(taken),
+                         pa.array(leaves[low:low + ROWS_PER_BATCH], pa.list_(pa.int64()))],
+                        names=["cell", "is_query", "id", "vector", "leaves"])
     return visit
 
 
 def _search(count: int):
-    """Compare each cell's queries with its points, which come first."""
+    """Compare each cell's queries with its points, which come first, in the
+    leaves that the query visits."""
     def search(batches):
-        cell, points, vectors = None, [], []
+        cell, points, vectors, leaves = None, [], [], []
         for batch in batches:
             cells, is_query = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
             ids = batch.column(2).to_numpy()
@@ -208,15 +238,20 @@ def _search(count: int):
                 if low == high:
                     continue
                 if cells[low] != cell:
-                    cell, points, vectors = cells[low], [], []
-                own = matrix(batch.column(3).slice(low, high - low))
+                    cell, points, vectors, leaves = cells[low], [], [], []
                 if not is_query[low]:
                     points.append(ids[low:high])
-                    vectors.append(own)
-                elif points:
-                    points, vectors = [np.concatenate(points)], [np.concatenate(vectors)]
-                    for at in range(0, len(own), QUERY_ROWS):
-                        yield _top(ids[low:high][at:at + QUERY_ROWS], own[at:at + QUERY_ROWS], points[0], vectors[0], count)
+                    vectors.append(matrix(batch.column(3).slice(low, high - low)))
+                    leaves.append(batch.column(4).slice(low, high - low).flatten().to_numpy())
+                    continue
+                if not points:  # no point fell into this part of a large leaf
+                    continue
+                points, vectors, leaves = ([np.concatenate(x)] for x in (points, vectors, leaves))
+                for at in range(low, high, QUERY_ROWS):
+                    size = min(QUERY_ROWS, high - at)
+                    visited = [np.isin(leaves[0], x) for x in batch.column(4).slice(at, size).to_pylist()]
+                    yield _top(ids[at:at + size], matrix(batch.column(3).slice(at, size)), points[0], vectors[0],
+                               count, np.stack(visited))
     return search
 
 
@@ -244,16 +279,17 @@ def build_index(points: DataFrame, tree: Tree) -> DataFrame:
 
 def search_index(index: DataFrame, queries: DataFrame, tree: Tree, visits: int, count: int) -> DataFrame:
     """The best ``count`` points (query_id, point, score) in the visited leaves."""
-    sizes = index.groupBy("leaf").count().collect()  # bounded by the sample
-    blocks = {r.leaf: -(-r["count"] // BLOCK_POINTS) for r in sizes}
-    shared = index.sparkSession.sparkContext.broadcast((tree, blocks, visits))
+    spark = index.sparkSession
+    places = lay_out({r.leaf: r["count"] for r in index.groupBy("leaf").count().collect()})  # bounded by the sample
+    shared = spark.sparkContext.broadcast((tree, places, visits))
     kind = index.schema["vector"].dataType.simpleString()
     asked = queries.select("query_id", "vector").mapInArrow(
-        _visits(shared), f"cell long, is_query boolean, id long, vector {kind}")
-    in_leaf = F.create_map(*[F.lit(x) for item in blocks.items() for x in item])
-    block = F.pmod(F.xxhash64("point"), in_leaf[F.col("leaf")])
-    placed = index.select((F.shiftleft("leaf", 32) + block).alias("cell"), F.lit(False).alias("is_query"),
-                          F.col("point").alias("id"), "vector")
+        _visits(shared), f"cell long, is_query boolean, id long, vector {kind}, leaves array<long>")
+    cells = spark.createDataFrame([(leaf, *place) for leaf, place in places.items()], "leaf long, first long, blocks long")
+    cell = F.col("first") + F.pmod(F.xxhash64("point"), F.col("blocks"))
+    placed = index.join(F.broadcast(cells), "leaf").select(
+        cell.alias("cell"), F.lit(False).alias("is_query"), F.col("point").alias("id"), "vector",
+        F.array("leaf").alias("leaves"))
     cells = placed.unionByName(asked).repartition("cell").sortWithinPartitions("cell", "is_query", "id")
     return best_points(cells.mapInArrow(_search(count), FOUND), count)
 
