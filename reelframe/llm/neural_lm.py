@@ -98,8 +98,10 @@ class Vocabulary:
         return find_sorted(self.hashes, hashes)
 
     def token_classes(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        own = find_sorted(self.frequent, hashes)
-        return np.where(own >= 0, own, FREQUENT_WORDS + groups)
+        if not len(self.frequent):
+            return FREQUENT_WORDS + groups
+        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == hashes, at, FREQUENT_WORDS + groups)
 
 
 def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -171,10 +173,7 @@ class LogBilinear:
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         """The sum of the context's vectors, weighted by position."""
-        predicted = (self.context * self.position[0])[before[:, 0]]
-        for i in range(1, CONTEXT):
-            predicted += (self.context * self.position[i])[before[:, i]]
-        return predicted
+        return sum((self.context * weights).take(tokens, axis=0) for weights, tokens in zip(self.position, before.T))
 
     def log_chances(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Normalised natural log-probabilities of the targets.
@@ -182,38 +181,52 @@ class LogBilinear:
         A class's score is a sum over the positions of the context.  So the
         products of every context token with every class are made once per
         position, exponentiated, and multiplied for each token; the last
-        matrix product sums over all classes.  Parts of the work fit into a
-        processor's cache.
+        matrix product sums over all classes.  Tokens after the same token are
+        scored together, so that its factors enter only the matrix product.
+        Parts of the work fit into a processor's cache.
         """
         scores = [(self.context * weights) @ self.output.T for weights in self.position]
         factors, last = [np.exp(table) for table in scores], np.exp(self.bias)
-        out = self.bias[targets].astype(np.float64)
+        order = np.argsort(before[:, 0].astype(np.int32) * (START + 1) + before[:, 1])
+        tokens = np.ascontiguousarray(before[order].T, dtype=np.intp)
+        sums = np.empty(len(order))
+        limits = np.searchsorted(tokens[0], np.arange(START + 2))
+        for token in np.unique(tokens[0]):
+            weights = factors[0][token] * last
+            for at in range(limits[token], limits[token + 1], SCORED_AT_ONCE):
+                part = slice(at, min(at + SCORED_AT_ONCE, limits[token + 1]))
+                chances = factors[1].take(tokens[1, part], axis=0)
+                for i in range(2, CONTEXT):
+                    chances *= factors[i].take(tokens[i, part], axis=0)
+                sums[part] = chances @ weights
+        own = self.bias[targets].astype(np.float64)
         for i, table in enumerate(scores):
-            out += table[before[:, i], targets]
-        for at in range(0, len(targets), SCORED_AT_ONCE):
-            part = before[at:at + SCORED_AT_ONCE]
-            chances = factors[0][part[:, 0]]
-            for i in range(1, CONTEXT):
-                chances *= factors[i][part[:, i]]
-            out[at:at + SCORED_AT_ONCE] -= np.log(chances @ last)
+            own += table[before[:, i], targets]
+        out = np.empty(len(order))
+        out[order] = own[order] - np.log(sums)
         return out
 
     def learn(self, before: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_noise: np.ndarray) -> None:
         """One step of noise-contrastive estimation: tell each target from
         the noise words, which the batch shares.  ``log_noise`` is the log of
         the expected number of noise words of each class."""
-        predicted, wanted, others = self.predict(before), self.output[targets], self.output[noise]
-        true = (predicted * wanted).sum(axis=1) + (self.bias - log_noise)[targets]
-        false = predicted @ others.T + (self.bias - log_noise)[noise]
-        true_error = 1 / (1 + np.exp(np.minimum(true, 30)))
-        false_error = -1 / (1 + np.exp(np.minimum(-false, 30)))
-        to_predicted = true_error[:, None] * wanted + false_error @ others
-        output = add_rows(targets, true_error[:, None] * predicted, START)
-        output += add_rows(noise, false_error.T @ predicted, START)
+        before, targets = before.astype(np.intp), targets.astype(np.intp)
+        predicted, wanted, others = self.predict(before), self.output.take(targets, axis=0), self.output[noise]
+        bias = self.bias - log_noise
+        true = np.einsum("ij,ij->i", predicted, wanted) + bias[targets]
+        false = predicted @ others.T
+        false += bias[noise]
+        true_error, false_error = chance_of_error(-true), -chance_of_error(false)
+        to_predicted = false_error @ others
+        wanted *= true_error[:, None]
+        to_predicted += wanted
+        output = add_rows(targets, columns(true_error[:, None] * predicted), START)
+        output += add_rows(noise, columns(false_error.T @ predicted), START)
         bias = np.bincount(targets, true_error, START) + np.bincount(noise, false_error.sum(axis=0), START)
-        by_context = [add_rows(before[:, i], to_predicted, START + 1) for i in range(CONTEXT)]
+        steps = columns(to_predicted)
+        by_context = [add_rows(tokens, steps, START + 1) for tokens in np.ascontiguousarray(before.T)]
         context = sum(rows * weights for rows, weights in zip(by_context, self.position))
-        position = np.stack([(rows * self.context).sum(axis=0) for rows in by_context])
+        position = np.stack([np.einsum("ij,ij->j", rows, self.context) for rows in by_context])
         self.squares = self.squares or [np.full(p.shape, 1e-3, np.float32) for p in self.parameters()]
         for values, step, square in zip(self.parameters(), (context, position, output, bias), self.squares):
             step = (step / len(targets)).astype(np.float32)
@@ -221,11 +234,21 @@ class LogBilinear:
             values += RATE * step / np.sqrt(square)
 
 
+def chance_of_error(scores: np.ndarray) -> np.ndarray:
+    """The logistic function, in the array given."""
+    np.minimum(np.negative(scores, out=scores), 30, out=scores)
+    np.exp(scores, out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
+
+
+def columns(values: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(values.T, dtype=np.float64)
+
+
 def add_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Sum the vectors that belong to the same row of a table."""
-    width = values.shape[1]
-    at = (rows.astype(np.int64)[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(at, values.ravel(), count * width).reshape(count, width)
+    """Sum the vectors, given as columns, that belong to the same row of a table."""
+    return np.stack([np.bincount(rows, column, count) for column in values], axis=1)
 
 
 def token_stream(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
