@@ -88,7 +88,7 @@ def refresh_movie_stats(spark: SparkSession, ratings: DataFrame, table_path: str
     """Fold rows with mark < ingested_at <= ``cutoff`` into the table at
     ``table_path``.  Returns False when the table is already at or past the
     cut-off (nothing to do)."""
-    mark = latest_version(spark, table_path, PARTIAL_SCHEMA)
+    mark = latest_version(spark, table_path)
     target = _micros(cutoff)
     if mark is not None and mark >= target:
         return False

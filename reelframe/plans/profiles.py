@@ -45,7 +45,7 @@ def write_users_with_updates(spark: SparkSession, users: DataFrame, updates: Dat
     """Write the merged users table as the next version of the snapshot
     table at ``table_path`` (readers switch to it when the write commits)
     and return it.  The same inputs always give the same table."""
-    version = latest_version(spark, table_path, USERS)
+    version = latest_version(spark, table_path)
     write_snapshot(apply_user_updates(users, updates), table_path, (version or 0) + 1)
     return read_snapshot(spark, table_path, USERS)
 

@@ -1,12 +1,12 @@
 """Append-only change logs for results updated by micro-batches.
 
-Each micro-batch appends the new values of the keys it touched as one
-``change_version=<n>`` partition (n = batch id + 1).  Writing costs the size
-of the batch, not of the table.  Readers take, per key, the row of the
-greatest version -- a grouped ``max`` with a partial stage -- so the log reads
-as a table that was upserted batch by batch.  A version appears only when its
-write commits, and a batch replayed after a failure finds its version
-present and writes nothing.  Rows with ``deleted`` set are tombstones.
+Each micro-batch appends the new values of the keys it touched as one version
+(batch id + 1).  Writing costs the size of the batch, not of the table.
+Readers take, per key, the row of the greatest version -- a grouped ``max``
+with a partial stage -- so the log reads as a table that was upserted batch by
+batch.  A version counts only once it is complete: a batch replayed after a
+failure is written whole, and one that had been completed writes nothing
+(:mod:`reelframe.sources.commits`).
 """
 
 from __future__ import annotations
@@ -14,52 +14,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelframe.operators.aggregates import latest_by
-
-VERSION = "change_version"
-
-
-def _with_version(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-
-
-def committed_version(spark: SparkSession, path: str, schema: T.StructType) -> int | None:
-    """Greatest committed version, or None before the first."""
-    try:
-        row = spark.read.schema(_with_version(schema)).parquet(path).agg(F.max(VERSION)).first()
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return None if row[0] is None else int(row[0])
+from reelframe.sources.commits import VERSION, commit_version, read_all_versions
 
 
 def append_changes(df: DataFrame, path: str, version: int) -> bool:
-    """Append ``df`` as version ``version`` unless it is already committed."""
-    done = committed_version(df.sparkSession, path, df.schema)
-    if done is not None and done >= version:
-        return False
-    (df.withColumn(VERSION, F.lit(int(version)).cast("long"))
-       .write.mode("append").partitionBy(VERSION).parquet(path))
-    return True
+    """Append ``df`` as version ``version`` unless it is already complete."""
+    return commit_version(df, path, version)
 
 
 def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every appended row, with its ``change_version``."""
-    try:
-        return spark.read.schema(_with_version(schema)).parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], _with_version(schema))
+    """Every appended row."""
+    return read_all_versions(spark, path, schema).drop(VERSION)
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType,
                 keys: Sequence[str]) -> DataFrame:
     """The table the log describes: per key, the row of the greatest version."""
-    rows = read_changes(spark, path, schema)
+    rows = read_all_versions(spark, path, schema)
     others = [c for c in schema.names if c not in keys]
     return latest_by(rows, list(keys), [VERSION], others).select(*schema.names)

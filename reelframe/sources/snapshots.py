@@ -1,68 +1,32 @@
 """Versioned snapshot tables.
 
-Jobs that refresh a result in place (incremental statistics, streaming
-upserts, change-feed merges) write each new state of their table as one more
-``snapshot_version=<n>`` partition of a parquet folder.  A version appears to
-readers only when Spark's commit protocol finishes the write, so a failed run
-leaves the previous version in force.  Version numbers only grow: a writer
-skips a version that is already committed, which makes a repeated run or a
-replayed micro-batch a no-op.  Readers take the greatest version.
-Old versions are kept; expiring them is left to the table's owner.
+Jobs that refresh a result in place (incremental statistics, change-feed
+merges) write each new state of their table whole, as one more version.
+Readers take the greatest version.  A failed run leaves the previous version
+in force, since a version counts only once it is complete
+(:mod:`reelframe.sources.commits`).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION = "snapshot_version"
+from reelframe.sources.commits import commit_version, latest_version, read_version
 
+__all__ = ["latest_version", "read_snapshot", "write_snapshot"]
 
-def write_snapshot(df: DataFrame, path: str, version: int) -> None:
-    """Append ``df`` as version ``version`` of the table at ``path``.
 
-    Each version also holds one marker row whose columns are all NULL, so an
-    empty result is still recorded as a version; readers drop the marker.
-    Snapshot tables therefore need a column that is never NULL in real rows.
-    """
-    marker = df.sparkSession.range(1).select(
-        *[F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema])
-    rows = df.unionByName(marker)
-    (rows.withColumn(VERSION, F.lit(int(version)).cast("long"))
-       .write.mode("append")
-       .partitionBy(VERSION)
-       .parquet(path))
-
-
-
-def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All versions, with the ``snapshot_version`` column."""
-    full = T.StructType(list(schema.fields) + [T.StructField(VERSION, T.LongType())])
-    return spark.read.schema(full).parquet(path)
-
-
-def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> int | None:
-    """Greatest committed version number, or None for an empty table."""
-    try:
-        row = read_versions(spark, path, schema).agg(F.max(VERSION).alias("v")).first()
-    except Exception as exc:  # a table that was never written
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return None if row is None or row["v"] is None else int(row["v"])
+def write_snapshot(df: DataFrame, path: str, version: int) -> bool:
+    """Write ``df`` as version ``version`` of the table at ``path``; returns
+    False, and writes nothing, if the table has that version."""
+    return commit_version(df, path, version)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType,
                   version: int | None = None) -> DataFrame | None:
-    """The rows of one version (the latest by default), without the version
-    column; None when the table has no version yet."""
-    if version is None:
-        version = latest_version(spark, path, schema)
+    """The rows of one version (the latest by default); None when the table
+    has no such version."""
     if version is None:
-        return None
-    rows = read_versions(spark, path, schema).where(F.col(VERSION) == F.lit(version))
-    all_null = F.lit(True)
-    for name in schema.names:
-        all_null = all_null & F.col(name).isNull()
-    return rows.where(~all_null).drop(VERSION)
+        version = latest_version(spark, path)
+    return None if version is None else read_version(spark, path, schema, version)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,64 +78,91 @@ def stream_movie_rating_counts(ratings_stream: DataFrame, table_path: str, check
 
 # -- hourly event-time windows -----------------------------------------------
 
-HOURLY_SCHEMA = T.StructType([
+HOUR_US = 3600 * 1_000_000
+
+HOURLY_PARTS_SCHEMA = T.StructType([
     T.StructField("movie_id", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
+    T.StructField("known_hour", T.TimestampType()),
     T.StructField("rating_rows", T.LongType()),
     T.StructField("rated_count", T.LongType()),
-    T.StructField("avg_rating", T.DoubleType()),
+    T.StructField("total", T.LongType()),
 ])
 
 
-def hourly_movie_counts(ratings: DataFrame, allowed_lateness_hours: int = 24,
-                        watermark: bool = True) -> DataFrame:
-    """Per movie and UTC hour of rated_at, rows arriving within the allowed
-    lateness.  A row is late when ingested_at is more than the allowed
-    lateness after rated_at; because the stream arrives in ingested_at order,
-    a watermark of the same delay on rated_at never drops a row that is not
-    late, and closes a window only when no on-time row can still reach it."""
-    late_us = allowed_lateness_hours * 3600 * 1_000_000
-    late = (F.unix_micros("ingested_at") - F.unix_micros("rated_at")) > F.lit(late_us)
+def hourly_count_parts(ratings: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
+    """Counts per movie and UTC hour of rated_at, in parts that add up.
+
+    A row is late, and left out, when ingested_at is more than the allowed
+    lateness after rated_at.  The watermark follows the earlier of the two
+    times, so a rating dated ahead of its arrival can't close the hours before
+    it.  Such a rating is counted apart, by the hour in which it arrived
+    (known_hour); for all others known_hour is the hour of rated_at.  Since the
+    stream comes in ingested_at order, no row that isn't late is dropped.
+    """
+    late = (F.unix_micros("ingested_at") - F.unix_micros("rated_at")) > F.lit(allowed_lateness_hours * HOUR_US)
     rows = ratings.where(F.col("rated_at").isNotNull())
-    rows = rows.observe("lateness", F.count(F.when(late, 1)).alias("late_rows_dropped"))
-    rows = rows.where(~late)
-    if watermark:
-        rows = rows.withWatermark("rated_at", f"{allowed_lateness_hours} hours")
-    agg = (rows.groupBy(F.window("rated_at", "1 hour").alias("w"),
-                        trim_text("movie_id").alias("movie_id"))
-           .agg(F.count(F.lit(1)).alias("rating_rows"), F.count("rating").alias("rated_count"),
-                F.avg("rating").alias("avg_rating")))
-    return agg.select("movie_id", F.col("w.start").alias("window_start"),
-                      "rating_rows", "rated_count", "avg_rating")
+    rows = rows.observe("lateness", F.count(F.when(late, 1)).alias("late_rows_dropped")).where(~late)
+    rows = rows.withColumn("known_at", F.least("rated_at", "ingested_at"))
+    if ratings.isStreaming:
+        rows = rows.withWatermark("known_at", f"{allowed_lateness_hours} hours")
+    rated = F.unix_micros("rated_at")
+    parts = (rows.groupBy(F.window("known_at", "1 hour").alias("known"), trim_text("movie_id").alias("movie_id"),
+                          F.timestamp_micros(rated - F.pmod(rated, F.lit(HOUR_US))).alias("window_start"))
+             .agg(F.count(F.lit(1)).alias("rating_rows"), F.count("rating").alias("rated_count"),
+                  F.coalesce(F.sum(F.col("rating").cast("long")), F.lit(0)).cast("long").alias("total")))
+    return parts.withColumn("known_hour", F.col("known.start")).select(*HOURLY_PARTS_SCHEMA.names)
+
+
+def add_hourly_parts(parts: DataFrame) -> DataFrame:
+    """One row per movie and hour."""
+    return (parts.groupBy("movie_id", "window_start")
+            .agg(F.sum("rating_rows").alias("rating_rows"), F.sum("rated_count").alias("rated_count"),
+                 F.sum("total").alias("total"))
+            .select("movie_id", "window_start", "rating_rows", "rated_count",
+                    F.when(F.col("rated_count") > 0, F.col("total") / F.col("rated_count")).alias("avg_rating")))
+
+
+def hourly_movie_counts(ratings: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
+    """The counts of a whole table, which the stream arrives at."""
+    return add_hourly_parts(hourly_count_parts(ratings, allowed_lateness_hours))
 
 
 def stream_hourly_movie_counts(ratings_stream: DataFrame, table_path: str, checkpoint: str,
                                allowed_lateness_hours: int = 24, output_mode: str = "append",
                                trigger: dict | None = None) -> StreamingQuery:
-    """Hourly counts per movie.  In ``append`` mode each window is written
-    once, when the watermark passes its end, by the parquet file sink (whose
-    commit log makes every micro-batch land exactly once; read the folder
-    with :func:`read_appended`).  ``update`` mode upserts windows into a
-    change log as they change (to see open windows, or to replay a
-    finite history to its final state).  The number of late rows dropped is
-    reported as the ``lateness`` observed metric of each progress event."""
-    agg = hourly_movie_counts(ratings_stream, allowed_lateness_hours)
+    """Hourly counts per movie.  In ``append`` mode counts are written once,
+    when they can no longer change, by the parquet file sink (whose commit log
+    makes every micro-batch land exactly once; read the folder with
+    :func:`read_closed_hours`).  ``update`` mode upserts counts into a change
+    log as they change, open hours included (read it with
+    :func:`read_all_hours`).  The number of late rows dropped is reported as
+    the ``lateness`` observed metric of each progress event."""
+    parts = hourly_count_parts(ratings_stream, allowed_lateness_hours)
     if output_mode == "append":
-        writer = (agg.writeStream.outputMode("append").format("parquet")
+        writer = (parts.writeStream.outputMode("append").format("parquet")
                   .option("path", table_path).option("checkpointLocation", checkpoint))
         return writer.trigger(**(trigger or {"availableNow": True})).start()
-    return _start(agg, upsert_sink(table_path, ["movie_id", "window_start"]), checkpoint,
-                  output_mode, trigger)
+    return _start(parts, upsert_sink(table_path, HOURLY_PARTS_SCHEMA.names[:3]), checkpoint, output_mode, trigger)
 
 
-def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The committed rows of a streaming file-sink folder."""
+def read_closed_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The hours that can no longer change, from an ``append`` mode table.
+    Parts are written in the order of known_hour, so every hour up to the
+    latest known_hour is complete; ratings dated ahead wait for their hour."""
     try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:  # nothing committed yet
-        if "PATH_NOT_FOUND" not in str(exc):
+        parts = spark.read.schema(HOURLY_PARTS_SCHEMA).parquet(path)
+    except AnalysisException as error:  # nothing written yet
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        parts = spark.createDataFrame([], HOURLY_PARTS_SCHEMA)
+    closed = parts.agg(F.max("known_hour").alias("last_closed"))  # one row
+    return add_hourly_parts(parts.join(F.broadcast(closed), F.col("window_start") <= F.col("last_closed")))
+
+
+def read_all_hours(spark: SparkSession, table_path: str) -> DataFrame:
+    """All hours so far, open ones included, from an ``update`` mode table."""
+    return add_hourly_parts(read_table_state(spark, table_path, HOURLY_PARTS_SCHEMA, HOURLY_PARTS_SCHEMA.names[:3]))
 
 
 # -- late arrival monitor ----------------------------------------------------
@@ -223,24 +251,6 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
-LOAD_BATCH = "load_batch"
-
-
-def _append_once(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's rows under ``load_batch=<id>`` unless that
-    batch is already there (a replay after a failure)."""
-    spark = df.sparkSession
-    try:
-        done = not spark.read.parquet(path).where(F.col(LOAD_BATCH) == F.lit(batch_id)).isEmpty()
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        done = False
-    if not done:
-        df.withColumn(LOAD_BATCH, F.lit(batch_id).cast("long")).write.mode("append") \
-          .partitionBy(LOAD_BATCH).parquet(path)
-
-
 def stream_ingest_ratings(lines_stream: DataFrame, ratings_path: str, quarantine_path: str,
                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Load ratings lines as they land.  A (file_path, line_no) is loaded once
@@ -253,22 +263,16 @@ def stream_ingest_ratings(lines_stream: DataFrame, ratings_path: str, quarantine
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _append_once(feeds.rating_rows(batch), ratings_path, batch_id)
-        _append_once(feeds.quarantine_rows(batch), quarantine_path, batch_id)
+        append_changes(feeds.rating_rows(batch), ratings_path, batch_id + 1)
+        append_changes(feeds.quarantine_rows(batch), quarantine_path, batch_id + 1)
         batch.unpersist()
 
     return _start(classified, write, checkpoint, "append", trigger)
 
 
 def read_loaded(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows appended by :func:`stream_ingest_ratings` (without the batch column)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(LOAD_BATCH, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path).drop(LOAD_BATCH)
-    except Exception as exc:  # nothing loaded yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+    """Rows appended by :func:`stream_ingest_ratings`."""
+    return read_changes(spark, path, schema)
 
 
 # -- profile change feed -------------------------------------------------------
@@ -302,7 +306,7 @@ def stream_apply_user_updates(updates_stream: DataFrame, log_path: str, checkpoi
 
 def read_users(spark: SparkSession, base_users: DataFrame, log_path: str) -> DataFrame:
     """The users table: ``base_users`` with the log's winning changes applied."""
-    log = read_changes(spark, log_path, CHANGE_LOG_SCHEMA).drop("change_version")
+    log = read_changes(spark, log_path, CHANGE_LOG_SCHEMA)
     winners = latest_by(log, "user_id", ["changed_at", "change_seq"],
                         [c for c in CHANGE_LOG_SCHEMA.names if c != "user_id"])
     return apply_changes(base_users, winners).select(*USER_COLUMNS)

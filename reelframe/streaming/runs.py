@@ -43,8 +43,7 @@ def run_stream_hourly_movie_counts(spark: SparkSession, tables_dir: str) -> Data
     base = scratch_path(spark, "stream-hourly-movie-counts")
     _finish(jobs.stream_hourly_movie_counts(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint", output_mode="update"))
-    return jobs.read_table_state(spark, f"{base}/table", jobs.HOURLY_SCHEMA,
-                                 ["movie_id", "window_start"])
+    return jobs.read_all_hours(spark, f"{base}/table")
 
 
 def run_stream_late_rating_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

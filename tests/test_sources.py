@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import types as T
 
-from reelframe.sources import changelog, snapshots
+from reelframe.sources import changelog, commits, snapshots
 from reelframe.sources.delimited import read_delimited
 from reelframe.sources.sinks import parse_staged_ratings, staged_rating_lines
 
@@ -14,10 +14,10 @@ SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.
 
 def test_snapshot_versions_and_empty_versions(spark, scratch):
     path = f"{scratch}/snap"
-    assert snapshots.latest_version(spark, path, SCHEMA) is None
+    assert snapshots.latest_version(spark, path) is None
     snapshots.write_snapshot(spark.createDataFrame([("a", 1), ("b", 2)], SCHEMA), path, 5)
     snapshots.write_snapshot(spark.createDataFrame([], SCHEMA), path, 9)
-    assert snapshots.latest_version(spark, path, SCHEMA) == 9
+    assert snapshots.latest_version(spark, path) == 9
     assert snapshots.read_snapshot(spark, path, SCHEMA).count() == 0
     assert sorted(map(tuple, snapshots.read_snapshot(spark, path, SCHEMA, 5).collect())) == [
         ("a", 1), ("b", 2)]
@@ -33,6 +33,18 @@ def test_change_log_keeps_newest_per_key_and_skips_replays(spark, scratch):
     assert sorted(map(tuple, got.collect())) == [("a", 1), ("b", 3)]
 
 
+def test_half_written_versions_are_not_read_and_are_written_again(spark, scratch):
+    batch = spark.range(100).selectExpr("cast(id as string) AS k", "id AS v")
+    for write, read in ((snapshots.write_snapshot, snapshots.read_snapshot),
+                        (changelog.append_changes, changelog.read_changes)):
+        path = f"{scratch}/{write.__name__}"
+        commits.write_rows(batch.where("v < 50"), path)  # a writer that died before it was done
+        assert snapshots.latest_version(spark, path) is None
+        assert write(batch, path, 1)
+        assert not write(batch, path, 1)
+        assert sorted(r.v for r in read(spark, path, SCHEMA).collect()) == list(range(100))
+
+
 def test_delimited_reader_on_a_folder_with_extra_and_empty_lines(spark, scratch):
     folder = Path(scratch) / "ratings"
     folder.mkdir()

@@ -61,14 +61,56 @@ def test_hourly_counts_append_mode_emits_closed_windows_once(spark, scratch):
         return jobs.stream_hourly_movie_counts(stream, table, ckpt, output_mode="append")
 
     run_in_two_starts(spark, files, source, start)
-    got = jobs.read_appended(spark, table, jobs.HOURLY_SCHEMA)
-    full = jobs.hourly_movie_counts(ratings, watermark=False)
+    got = jobs.read_closed_hours(spark, table)
+    full = jobs.hourly_movie_counts(ratings)
     assert got.groupBy("movie_id", "window_start").count().where("count > 1").count() == 0
     # every emitted window is final and equals the batch value
     assert got.exceptAll(full).count() == 0
     assert got.count() > 0
 
 
+def test_rating_dated_ahead_closes_no_hour(spark, scratch):
+    # Made-up ratings: the second arrives first and is dated ten days ahead.
+    schema = "user_id string, movie_id string, rating int, rated_at string, ingested_at string"
+    files = []
+    for i, row in enumerate([("a", "1", 4, "2024-01-01 10:10:00", "2024-01-01 10:20:00"),
+                             ("b", "1", 2, "2024-01-11 10:10:00", "2024-01-01 11:00:00"),
+                             ("c", "1", 5, "2024-01-01 10:30:00", "2024-01-01 12:00:00"),
+                             ("d", "2", None, "2024-01-01 12:30:00", "2024-01-02 12:30:00"),
+                             ("e", "1", 1, "2024-01-03 09:00:00", "2024-01-03 20:00:00"),
+                             ("f", "1", 1, "2024-01-03 19:00:00", "2024-01-03 21:00:00")]):
+        df = spark.createDataFrame([row], schema).withColumns(
+            {c: F.to_timestamp(c) for c in ("rated_at", "ingested_at")})
+        df.coalesce(1).write.parquet(f"{scratch}/landed{i}")
+        (part,) = Path(f"{scratch}/landed{i}").glob("part-*.parquet")
+        files.append(shutil.copy(part, f"{scratch}/{i}.parquet"))
+    ratings = spark.read.parquet(*map(str, files))
+    for mode in ("update", "append"):
+        def start():
+            stream = jobs.parquet_stream(spark, f"{scratch}/{mode}", jobs.RATINGS_STREAM_SCHEMA)
+            return jobs.stream_hourly_movie_counts(stream, f"{scratch}/{mode}-table", f"{scratch}/{mode}-checkpoint",
+                                                   output_mode=mode)
+        run_in_two_starts(spark, files, f"{scratch}/{mode}", start)
+    full = jobs.hourly_movie_counts(ratings)
+    assert full.count() == 5
+    assert same_rows(jobs.read_all_hours(spark, f"{scratch}/update-table"), full)
+    closed = jobs.read_closed_hours(spark, f"{scratch}/append-table")
+    assert same_rows(closed, full.where("window_start < '2024-01-02'"))
+
+
+def test_late_monitor_resumes_and_equals_batch(spark, scratch):
+    ratings = read_table(spark, data_dir("sf0.001"), "ratings")
+    files = land_in_pieces(ratings, "ingested_at", f"{scratch}/landed")
+
+    def start():
+        stream = jobs.parquet_stream(spark, f"{scratch}/src", jobs.RATINGS_STREAM_SCHEMA)
+        return jobs.stream_late_rating_monitor(stream, f"{scratch}/table", f"{scratch}/checkpoint")
+
+    run_in_two_starts(spark, files, f"{scratch}/src", start)
+    got = jobs.read_table_state(spark, f"{scratch}/table", jobs.LATE_MONITOR_SCHEMA, ["rating_date"])
+    assert same_rows(got, jobs.late_rating_monitor(ratings))
+
+
 def test_ingest_lines_resume_without_loss_or_duplicates(spark, scratch):
     lines = read_table(spark, data_dir("sf0.01"), "feed_lines")
     files = land_in_pieces(lines, "arrived_at", f"{scratch}/landed")
