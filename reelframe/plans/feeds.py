@@ -143,15 +143,18 @@ def quarantine_bad_lines(feed_lines: DataFrame) -> DataFrame:
     return quarantine_rows(classified_lines(feed_lines))
 
 
+def _merge(ratings: DataFrame, landed: DataFrame) -> DataFrame:
+    """Current ratings, with their arrival, over a ratings table and landed rows."""
+    columns = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
+    landed = landed.withColumnRenamed("arrived_at", "ingested_at").select(*columns)
+    return current_ratings(rated(ratings).select(*columns).unionByName(landed), keep=columns[2:])
+
+
 def merge_new_ratings(ratings: DataFrame, feed_lines: DataFrame) -> DataFrame:
     """Current rating per (user_id, trimmed movie_id) over the rating table and
     newly landed lines together; the arrival time (ingested_at, or the line's
     first arrived_at) breaks rated_at ties."""
-    existing = rated(ratings).select("user_id", "movie_id", "rating", "rated_at",
-                                     F.col("ingested_at").alias("arrival"))
-    landed = load_ratings_with_arrival(feed_lines).select(
-        "user_id", "movie_id", "rating", "rated_at", F.col("arrived_at").alias("arrival"))
-    return current_ratings(existing.unionByName(landed), arrival="arrival")
+    return _merge(ratings, load_ratings_with_arrival(feed_lines)).drop("ingested_at")
 
 
 # -- jobs that write their tables ----------------------------------------------
@@ -183,23 +186,23 @@ LANDED_RATINGS_SCHEMA = T.StructType([
 
 
 def merge_landed_ratings(spark: SparkSession, ratings: DataFrame, feed_lines: DataFrame,
-                         log_path: str) -> DataFrame:
+                         log_path: str, quarantine_path: str) -> DataFrame:
     """Upsert landed rating lines and return the current-ratings table.
 
     The lines' rating rows (with their first arrival) are appended to a log
     at ``log_path`` keyed by (file_path, line_no), so a merge writes only
     lines it has not seen and merging the same files again adds nothing.
+    Lines of ratings files that cannot be loaded go to the quarantine table.
     The current table is read as the newest row per (user, trimmed movie)
     over ``ratings`` and the whole log; the write costs the size of the new
-    lines, not of the table.
+    lines, not of the table.  It keeps the arrival (ingested_at), so it can
+    take the place of ``ratings`` in the next merge.
     """
     append_new_rows(load_ratings_with_arrival(feed_lines).select(*LANDED_RATINGS_SCHEMA.names),
                     log_path, LINE_KEY)
-    logged = spark.read.schema(LANDED_RATINGS_SCHEMA).parquet(log_path).select(
-        "user_id", "movie_id", "rating", "rated_at", F.col("arrived_at").alias("arrival"))
-    existing = rated(ratings).select("user_id", "movie_id", "rating", "rated_at",
-                                     F.col("ingested_at").alias("arrival"))
-    return current_ratings(existing.unionByName(logged), arrival="arrival")
+    append_new_rows(quarantine_bad_lines(feed_lines.where(file_kind() == F.lit("ratings"))),
+                    quarantine_path, LINE_KEY)
+    return _merge(ratings, spark.read.schema(LANDED_RATINGS_SCHEMA).parquet(log_path))
 
 
 # -- runners over a folder of parquet tables ---------------------------------

@@ -10,6 +10,7 @@ re-rates constantly is reduced inside each task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,14 +30,12 @@ SESSION_GAP_SECONDS = 30 * 60
 DEFAULT_AS_OF = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
 
-def current_ratings(ratings: DataFrame, arrival: str = "ingested_at") -> DataFrame:
-    """Current rating per (user_id, trimmed movie_id) among rows with a value.
-
-    ``arrival`` names the column that breaks rated_at ties (the arrival time).
-    """
+def current_ratings(ratings: DataFrame, keep: Sequence[str] = ("rating", "rated_at")) -> DataFrame:
+    """Current rating per (user_id, trimmed movie_id) among rows with a value,
+    with the columns ``keep``; the arrival time breaks rated_at ties."""
     rows = rated(ratings).withColumn("movie_id", trim_text("movie_id"))
-    order = [F.col("rated_at").isNotNull(), F.col("rated_at"), F.col(arrival), F.col("rating")]
-    return latest_by(rows, ["user_id", "movie_id"], order, ["rating", "rated_at"])
+    order = [F.col("rated_at").isNotNull(), F.col("rated_at"), F.col("ingested_at"), F.col("rating")]
+    return latest_by(rows, ["user_id", "movie_id"], order, list(keep))
 
 
 def ratings_latest_per_user_movie(ratings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from reelframe.functions.text import contains_ignore_case, trim_text, utc_date
 from reelframe.operators.joins import anti_join
 from reelframe.plans.common import trim_sql as _tr
 from reelframe.schemas import PROFILE_COLUMNS
+from reelframe.session import checkpoint_root
 from reelframe.sources.tables import read_table
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at", "ingested_at")
@@ -93,11 +94,13 @@ def rating_quality_summary(ratings: DataFrame, users: DataFrame, movies: DataFra
     defect flag), which yields the exact-repeat count; the id lookups are
     left joins of the distinct rows against the distinct key sets of users and
     movies; one final aggregation adds everything up, weighting each distinct
-    row by its number of copies.
+    row by its number of copies.  The key sets are checkpointed, so that Spark
+    can split the partition of a user or movie with very many ratings.
     """
-    user_keys = users.select("user_id").distinct().withColumn("_user_known", F.lit(True))
+    checkpoint_root(ratings.sparkSession)
+    user_keys = users.select("user_id").distinct().withColumn("_user_known", F.lit(True)).checkpoint()
     movie_keys = (movies.select(trim_text("movie_id").alias("_mid")).distinct()
-                  .withColumn("_movie_known", F.lit(True)))
+                  .withColumn("_movie_known", F.lit(True)).checkpoint())
     distinct_rows = (ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
                      .withColumn("_mid", trim_text("movie_id")))
     flagged = (distinct_rows.join(user_keys, "user_id", "left")

@@ -28,6 +28,7 @@ from reelframe.plans.common import (
 )
 from reelframe.plans.common import GENRES_SQL
 from reelframe.plans.common import trim_sql as _tr
+from reelframe.session import checkpoint_root
 from reelframe.sources.tables import read_table
 
 
@@ -94,12 +95,15 @@ def gender_rating_gap(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per movie, mean rating by female users minus mean by male users.
 
     Each user id is reduced to two flags first, so the big join is one row of
-    users per id; both means come out of a single aggregation.
+    users per id; both means come out of a single aggregation.  The flags are
+    checkpointed: with their aggregation inside the join's stage, Spark could
+    not split the partition of a user with very many ratings.
     """
+    checkpoint_root(users.sparkSession)
     flags = (users.groupBy("user_id")
              .agg(F.max(equals_ignore_case("gender", "F")).alias("is_f"),
                   F.max(equals_ignore_case("gender", "M")).alias("is_m"))
-             .where(F.col("is_f") | F.col("is_m")))
+             .where(F.col("is_f") | F.col("is_m")).checkpoint())
     rows = rated(ratings).join(flags, "user_id")
     female = F.when(F.col("is_f"), F.col("rating"))
     male = F.when(F.col("is_m"), F.col("rating"))

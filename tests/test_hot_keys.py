@@ -87,12 +87,14 @@ def test_a_hot_user_is_split(spark):
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
-        found = core.cohort_ratings(users, ratings, "f").groupBy("movie_id").agg(F.sum("rating"))
-        assert len(found.collect()) == n
-        out = io.StringIO()
-        with contextlib.redirect_stdout(out):
-            found.explain()
-        assert "skew=true" in out.getvalue()
+        means = core.cohort_ratings(users, ratings, "f").groupBy("movie_id").agg(F.sum("rating"))
+        gaps = stats.gender_rating_gap(users, ratings)  # no movie has male raters
+        for found, rows in ((means, n), (gaps, 0)):
+            assert len(found.collect()) == rows
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                found.explain()
+            assert "skew=true" in out.getvalue()
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -63,10 +63,12 @@ def test_merging_the_same_lines_again_changes_nothing(spark, scratch):
     from reelframe.plans import feeds
     folder = data_dir("sf0.001")
     ratings, lines = read_table(spark, folder, "ratings"), read_table(spark, folder, "feed_lines")
-    first = feeds.merge_landed_ratings(spark, ratings, lines, f"{scratch}/log")
-    assert rows(first) == rows(feeds.merge_new_ratings(ratings, lines))
+    first = feeds.merge_landed_ratings(spark, ratings, lines, f"{scratch}/log", f"{scratch}/bad")
+    assert rows(first.drop("ingested_at")) == rows(feeds.merge_new_ratings(ratings, lines))
+    bad = feeds.quarantine_bad_lines(lines.where(feeds.file_kind() == "ratings"))
+    assert rows(spark.read.parquet(f"{scratch}/bad")) == rows(bad) != []
     logged = spark.read.parquet(f"{scratch}/log").count()
-    again = feeds.merge_landed_ratings(spark, ratings, lines, f"{scratch}/log")
+    again = feeds.merge_landed_ratings(spark, first, lines, f"{scratch}/log", f"{scratch}/bad")
     assert rows(again) == rows(first)
     assert spark.read.parquet(f"{scratch}/log").count() == logged
 
