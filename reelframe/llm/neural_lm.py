@@ -1,22 +1,27 @@
 """Scoring texts with a log-bilinear neural language model.
 
 The model predicts a token from the four before it: their vectors, weighted by
-position, add up to a prediction that is compared with the vectors of all
-classes.  A class is a frequent word, the end of a text, or a group of rarer
-words with like endings; within a group, words follow their counts.  Training
-is by noise-contrastive estimation in numpy: every partition trains on its own
-texts and the parameters are averaged, in two rounds that together read every
-training text once.  Scoring takes the softmax over all classes in batched
-matrix products, so token probabilities are normalised.
-
-Word counts cover all training texts.  The most frequent words' counts, a
-bounded number, are sent to all tasks; rarer words meet theirs in a join.
+position, add up to a prediction.  Every word that occurs OWN_COUNT times in
+training has vectors of its own, so their number grows with the corpus; rarer
+words share those of a group with like endings and follow their counts in it.
+
+A token's probability is that of its class times that of the token within the
+class.  The most frequent words, the end of a text and the groups of rare words
+are classes of their own; other classes hold words of like frequency, and the
+larger the rarer they are, which keeps both softmaxes short.  Training is by
+noise-contrastive estimation in numpy, for classes and for words: every
+partition trains on its own texts and the vectors are averaged, in two rounds
+that together read every training text once.  Scoring sums over all classes and
+over all words of the token's class, so probabilities are normalised.
+
+Word counts cover all training texts.  Those of words with vectors and of the
+next most frequent ones are sent to all tasks; rarer words meet theirs in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +33,20 @@ from reelframe.llm.texts import FOLD_CASE, mix, row_slices, span_hashes, utf8, w
 from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
-FREQUENT_WORDS = 447
+FREQUENT_WORDS = 1 << 8  # classes of one word
+OWN_COUNT = 5  # occurrences from which a word has vectors of its own
+CLASS_SIZE = 4  # times the root of the frequency rank
 GROUPS = 64
-END = FREQUENT_WORDS + GROUPS  # the class of a text's end
-START = END + 1  # stands before a text; never predicted
 CONTEXT = 4
 WIDTH = 32
 NOISE = 64
+WORD_NOISE = 4
 BATCH = 2048
-SCORED_AT_ONCE = 128
+SCORED_AT_ONCE = 256
 RATE = 0.1
+FIRST_SQUARE = 0.01
 ROUNDS = 2
+MERGED_ROWS = 4096
 SHARED_COUNTS = 1_000_000
 SLICE_BYTES = 4 << 20
 END_HASH = 0  # stands for the end of a text in the table of counts
@@ -77,31 +85,53 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Bounded tables of word counts, and sums over all words.
+    """Tables of word counts, and sums over all words.
 
-    ``hashes`` (sorted) and ``counts`` hold the most frequent words; words
-    beyond have fewer than ``least``.  The very most frequent ones, in
-    ``frequent`` (sorted), are classes of their own.
+    ``hashes`` (sorted), ``counts`` and ``tokens`` hold the most frequent words;
+    words beyond have fewer than ``least``.  Tokens are numbered by class: words
+    with vectors of their own, ending groups, the end of a text.  In ``tokens``,
+    a word without vectors has -1.
     """
     hashes: np.ndarray
     counts: np.ndarray
-    frequent: np.ndarray
+    tokens: np.ndarray
     least: int
     total: int
     distinct: int
     ends: int  # training texts
-    chances: np.ndarray  # of each class among all tokens
-    group_sizes: np.ndarray  # smoothed number of tokens in each ending group
+    chances: np.ndarray  # of each token among all
+    starts: np.ndarray  # the first token of each class, and the number of tokens
+    group_sizes: np.ndarray  # smoothed number of occurrences in each ending group
+
+    @property
+    def own(self) -> int:
+        """Words with vectors of their own; the ending groups follow them."""
+        return len(self.chances) - GROUPS - 1
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the words in the tables, -1 if not there."""
         return find_sorted(self.hashes, hashes)
 
-    def token_classes(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
-            return FREQUENT_WORDS + groups
-        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == hashes, at, FREQUENT_WORDS + groups)
+    def tokens_at(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        if not len(self.tokens):
+            return self.own + groups
+        tokens = self.tokens[places]
+        return np.where((places >= 0) & (tokens >= 0), tokens, self.own + groups)
+
+
+def arrange_classes(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order words, given by falling frequency with their ending groups, by
+    class; also the first place of each class.
+
+    From one power of two of the rank to the next, words of like endings stand
+    together and are cut into classes of one size.
+    """
+    rank = np.arange(len(groups))
+    level = np.log2(np.maximum(rank, 1)).astype(np.int64)
+    frequent = rank < FREQUENT_WORDS
+    order = np.lexsort((rank, np.where(frequent, 0, groups), np.where(frequent, 0, level)))
+    size = np.where(frequent, 1, (CLASS_SIZE * np.sqrt(2.0 ** level)).astype(np.int64))
+    return order, np.flatnonzero(frequent | ((rank - (1 << level)) % size == 0))
 
 
 def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -125,13 +155,11 @@ def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
         if held > shared:
             break
         least = row.n
-    words = counts.filter(F.col("hash") != END_HASH)
-    frequent = words.filter(F.col("n") >= least).orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).collect()
-    top = np.sort(np.array([r.hash for r in frequent], dtype=np.int64).view(np.uint64))
-    table = words.filter(F.col("n") >= least).select("hash", "n").toArrow()
+    least = min(least, OWN_COUNT)
+    table = counts.filter((F.col("hash") != END_HASH) & (F.col("n") >= least)).toArrow()
     hashes = table["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    hashes, known = hashes[order], table["n"].to_numpy()[order]
+    hashes, known, groups = hashes[order], table["n"].to_numpy()[order], table["word_group"].to_numpy()[order]
 
     group_n, group_words = np.zeros(GROUPS), np.zeros(GROUPS)
     total = distinct = ends = 0
@@ -141,97 +169,137 @@ def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
             ends = row.n
         else:
             group_n[row.word_group], group_words[row.word_group] = row.n, row.words
-    class_n = np.zeros(START)
-    for row, at in zip(frequent, np.searchsorted(top, np.array([r.hash for r in frequent], np.int64).view(np.uint64))):
-        class_n[at] = row.n  # a word with a class of its own leaves its ending group
-        group_n[row.word_group] -= row.n
-        group_words[row.word_group] -= 1
-    class_n[FREQUENT_WORDS:END], class_n[END] = group_n, ends
-    chances = (class_n + 0.1) / (class_n + 0.1).sum()
-    return Vocabulary(hashes, known, top, least, total, distinct, ends, chances, group_n + 0.1 * (group_words + 1))
+    own = np.flatnonzero(known >= OWN_COUNT)
+    own = own[np.lexsort((hashes[own], -known[own]))]
+    order, starts = arrange_classes(groups[own])
+    own = own[order]
+    tokens = np.full(len(hashes), -1, np.int32)
+    tokens[own] = np.arange(len(own))
+    group_n -= np.bincount(groups[own], known[own], GROUPS)  # words with vectors leave their ending group
+    group_words -= np.bincount(groups[own], minlength=GROUPS)
+    chances = np.concatenate([known[own], group_n, [ends]]) + 0.1
+    return Vocabulary(hashes, known, tokens, least, total, distinct, ends, chances / chances.sum(),
+                      np.concatenate([starts, np.arange(len(own), len(chances) + 1)]),
+                      group_n + 0.1 * (group_words + 1))
 
 
 @dataclass
 class LogBilinear:
-    """Vectors of context tokens, position weights, class vectors and biases."""
-    context: np.ndarray
-    position: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
-    squares: list[np.ndarray] = field(default_factory=list)
+    """All vectors are rows of one table: those of tokens as context (the last
+    stands before a text), position weights, and those that predict classes,
+    and tokens within their class.  The last column holds biases."""
+    table: np.ndarray
+    starts: np.ndarray  # the first token of each class, and the number of tokens
+    squares: np.ndarray | None = None
+    times: np.ndarray | None = None  # that each row stood for a token read
+
+    def __post_init__(self):
+        self.sizes = np.diff(self.starts)
+        self.class_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.position_at = len(self.class_of) + 1
+        self.classes_at = self.position_at + CONTEXT
+        self.words_at = self.classes_at + len(self.sizes)
 
     @classmethod
-    def start(cls, chances: np.ndarray) -> LogBilinear:
-        """A model that predicts each class by its frequency."""
+    def start(cls, chances: np.ndarray, starts: np.ndarray) -> LogBilinear:
+        """A model that predicts each token by its frequency."""
         random = np.random.default_rng(7)
-        return cls(random.normal(0, 0.3, (START + 1, WIDTH)).astype(np.float32),
-                   np.full((CONTEXT, WIDTH), 0.5, np.float32),
-                   random.normal(0, 0.01, (START, WIDTH)).astype(np.float32), np.log(chances).astype(np.float32))
-
-    def parameters(self) -> list[np.ndarray]:
-        return [self.context, self.position, self.output, self.bias]
-
-    def predict(self, before: np.ndarray) -> np.ndarray:
-        """The sum of the context's vectors, weighted by position."""
-        return sum((self.context * weights).take(tokens, axis=0) for weights, tokens in zip(self.position, before.T))
+        tokens, classes = len(chances), len(starts) - 1
+        table = np.zeros((2 * tokens + 1 + CONTEXT + classes, WIDTH + 1), np.float32)
+        model = cls(table, starts)
+        alone = np.append(np.flatnonzero(model.sizes[model.class_of] == 1), tokens)
+        table[alone, :WIDTH] = random.normal(0, 0.3, (len(alone), WIDTH))
+        table[model.position_at:model.classes_at] = 0.5
+        table[model.classes_at:model.words_at, :WIDTH] = random.normal(0, 0.01, (classes, WIDTH))
+        sums = np.add.reduceat(chances, starts[:-1])
+        table[model.classes_at:model.words_at, WIDTH] = np.log(sums)
+        table[model.words_at:, WIDTH] = np.log(chances / sums[model.class_of])
+        return model
+
+    def predict(self, around: np.ndarray) -> np.ndarray:
+        """The sum of the context's vectors, weighted by position, and a one
+        that the biases are multiplied with."""
+        predicted = around[0] * self.table[self.position_at]
+        for i in range(1, CONTEXT):
+            predicted += around[i] * self.table[self.position_at + i]
+        predicted[:, WIDTH] = 1
+        return predicted
 
     def log_chances(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Normalised natural log-probabilities of the targets.
-
-        A class's score is a sum over the positions of the context.  So the
-        products of every context token with every class are made once per
-        position, exponentiated, and multiplied for each token; the last
-        matrix product sums over all classes.  Tokens after the same token are
-        scored together, so that its factors enter only the matrix product.
-        Parts of the work fit into a processor's cache.
-        """
-        scores = [(self.context * weights) @ self.output.T for weights in self.position]
-        factors, last = [np.exp(table) for table in scores], np.exp(self.bias)
-        order = np.argsort(before[:, 0].astype(np.int32) * (START + 1) + before[:, 1])
-        tokens = np.ascontiguousarray(before[order].T, dtype=np.intp)
-        sums = np.empty(len(order))
-        limits = np.searchsorted(tokens[0], np.arange(START + 2))
-        for token in np.unique(tokens[0]):
-            weights = factors[0][token] * last
-            for at in range(limits[token], limits[token + 1], SCORED_AT_ONCE):
-                part = slice(at, min(at + SCORED_AT_ONCE, limits[token + 1]))
-                chances = factors[1].take(tokens[1, part], axis=0)
-                for i in range(2, CONTEXT):
-                    chances *= factors[i].take(tokens[i, part], axis=0)
-                sums[part] = chances @ weights
-        own = self.bias[targets].astype(np.float64)
-        for i, table in enumerate(scores):
-            own += table[before[:, i], targets]
-        out = np.empty(len(order))
-        out[order] = own[order] - np.log(sums)
+        """Normalised natural log-probabilities of the targets.  Tokens of one
+        class are scored together, in parts that fit into a processor's cache."""
+        out = np.empty(len(targets))
+        kinds = self.class_of[targets]
+        order = np.argsort(kinds, kind="stable")
+        limits = np.searchsorted(kinds[order], np.arange(len(self.sizes) + 1))
+        classes = np.ascontiguousarray(self.table[self.classes_at:self.words_at].T)
+        for kind in np.flatnonzero(np.diff(limits)):
+            first, size = self.starts[kind], self.sizes[kind]
+            words = self.table[self.words_at + first:self.words_at + first + size].T
+            for at in range(limits[kind], limits[kind + 1], SCORED_AT_ONCE):
+                part = order[at:min(at + SCORED_AT_ONCE, limits[kind + 1])]
+                predicted = self.predict(self.table.take(before[part].T, axis=0))
+                out[part] = log_softmax(predicted @ classes, kind)
+                if size > 1:
+                    out[part] += log_softmax(predicted @ words, targets[part] - first)
         return out
 
-    def learn(self, before: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_noise: np.ndarray) -> None:
-        """One step of noise-contrastive estimation: tell each target from
-        the noise words, which the batch shares.  ``log_noise`` is the log of
-        the expected number of noise words of each class."""
-        before, targets = before.astype(np.intp), targets.astype(np.intp)
-        predicted, wanted, others = self.predict(before), self.output.take(targets, axis=0), self.output[noise]
-        bias = self.bias - log_noise
-        true = np.einsum("ij,ij->i", predicted, wanted) + bias[targets]
-        false = predicted @ others.T
-        false += bias[noise]
-        true_error, false_error = chance_of_error(-true), -chance_of_error(false)
-        to_predicted = false_error @ others
-        wanted *= true_error[:, None]
-        to_predicted += wanted
-        output = add_rows(targets, columns(true_error[:, None] * predicted), START)
-        output += add_rows(noise, columns(false_error.T @ predicted), START)
-        bias = np.bincount(targets, true_error, START) + np.bincount(noise, false_error.sum(axis=0), START)
-        steps = columns(to_predicted)
-        by_context = [add_rows(tokens, steps, START + 1) for tokens in np.ascontiguousarray(before.T)]
-        context = sum(rows * weights for rows, weights in zip(by_context, self.position))
-        position = np.stack([np.einsum("ij,ij->j", rows, self.context) for rows in by_context])
-        self.squares = self.squares or [np.full(p.shape, 1e-3, np.float32) for p in self.parameters()]
-        for values, step, square in zip(self.parameters(), (context, position, output, bias), self.squares):
-            step = (step / len(targets)).astype(np.float32)
-            square += step * step
-            values += RATE * step / np.sqrt(square)
+    def learn(self, before: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_noise: np.ndarray,
+              random: np.random.Generator) -> None:
+        """One step of noise-contrastive estimation: tell each target's class
+        from noise classes, which the batch shares, and each target from other
+        words of its class.  ``log_noise`` is the log of the expected number of
+        noise classes of each kind."""
+        around = self.table.take(before.T, axis=0)
+        predicted, kinds = self.predict(around), self.class_of[targets]
+        wanted, others = self.table[self.classes_at + kinds], self.table[self.classes_at + noise]
+        true = chance_of_error(log_noise[kinds] - np.einsum("ij,ij->i", predicted, wanted))
+        false = -chance_of_error(predicted @ others.T - log_noise[noise])
+        steps = false @ others + true[:, None] * wanted
+
+        inner = np.flatnonzero(self.sizes[kinds] > 1)
+        sizes, within = self.sizes[kinds[inner]][:, None], predicted[inner]
+        drawn = self.starts[kinds[inner]][:, None] + (random.random((len(inner), WORD_NOISE)) * sizes).astype(np.int64)
+        words = self.words_at + np.concatenate([targets[inner][:, None], drawn], axis=1)
+        vectors = self.table.take(words, axis=0)
+        scores = (vectors @ within[:, :, None])[:, :, 0] - np.log(WORD_NOISE / sizes).astype(np.float32)
+        scores[:, 0] *= -1
+        errors = chance_of_error(scores)
+        errors[:, 1:] *= -1
+        steps[inner] += (errors[:, None, :] @ vectors)[:, 0]
+        steps[:, WIDTH] = 0
+
+        weights = self.table[self.position_at:self.classes_at, None]
+        self.move(np.concatenate([before.T.ravel(), np.arange(self.position_at, self.classes_at),
+                                  self.classes_at + kinds, words.T.ravel(), self.classes_at + noise]),
+                  np.concatenate([(steps * weights).reshape(-1, WIDTH + 1), np.einsum("ij,kij->kj", steps, around),
+                                  true[:, None] * predicted,
+                                  (errors.T[:, :, None] * within).reshape(-1, WIDTH + 1), false.T @ predicted]),
+                  before.size + CONTEXT + len(kinds) + len(words))
+
+    def move(self, rows: np.ndarray, steps: np.ndarray, read: int) -> None:
+        """Add up the steps of each row and take them, the shorter the more
+        the row has moved before.  The first ``read`` rows are no noise."""
+        if self.squares is None:
+            self.squares = np.full(self.table.shape, FIRST_SQUARE, np.float32)
+            self.times = np.zeros(len(self.table), np.float32)
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        step, rows = np.add.reduceat(steps.take(order, axis=0), first, axis=0), rows[first]
+        self.times[rows] += np.add.reduceat((order < read).astype(np.float32), first)
+        squares = self.squares.take(rows, axis=0)
+        squares += step * step
+        self.squares[rows] = squares
+        step *= RATE / np.sqrt(squares, out=squares)
+        step += self.table.take(rows, axis=0)
+        self.table[rows] = step
+
+
+def log_softmax(scores: np.ndarray, at: np.ndarray | int) -> np.ndarray:
+    """Normalised log of one score of each row, in the array given."""
+    own = scores[np.arange(len(scores)), at].astype(np.float64)
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def chance_of_error(scores: np.ndarray) -> np.ndarray:
@@ -242,69 +310,94 @@ def chance_of_error(scores: np.ndarray) -> np.ndarray:
     return np.reciprocal(scores, out=scores)
 
 
-def columns(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values.T, dtype=np.float64)
-
-
-def add_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    """Sum the vectors, given as columns, that belong to the same row of a table."""
-    return np.stack([np.bincount(rows, column, count) for column in values], axis=1)
-
-
-def token_stream(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_stream(tokens: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Contexts, targets and rows of all tokens of a batch, each text's words
-    and its end."""
+    and its end.  The token after ``end`` stands before a text."""
     rows = np.arange(len(counts))
     row = np.repeat(rows, counts)
-    places = np.arange(len(classes)) + row * (CONTEXT + 1) + CONTEXT
+    places = np.arange(len(tokens)) + row * (CONTEXT + 1) + CONTEXT
     ends = np.cumsum(counts) + rows * (CONTEXT + 1) + CONTEXT
-    stream = np.full(len(classes) + len(counts) * (CONTEXT + 1), START, dtype=np.int16)
-    stream[places], stream[ends] = classes, END
+    stream = np.full(len(tokens) + len(counts) * (CONTEXT + 1), end + 1, dtype=np.int64)
+    stream[places], stream[ends] = tokens, end
     targets = np.concatenate([places, ends])
     before = np.stack([stream[targets - i] for i in range(1, CONTEXT + 1)], axis=1)
     return before, stream[targets], np.concatenate([row, rows])
 
 
+def learn_batches(model: LogBilinear, words: Vocabulary, batches) -> None:
+    """Train on all texts of the batches."""
+    random = np.random.default_rng(11)
+    chances = np.add.reduceat(words.chances, words.starts[:-1])
+    log_noise = np.log(chances * NOISE).astype(np.float32)
+    for batch in batches:
+        for first, last in row_slices(utf8(batch.column(0))[1], SLICE_BYTES):
+            hashes, groups, counts = words_of(batch.column(0).slice(first, last - first))
+            before, targets, _ = token_stream(words.tokens_at(words.find(hashes), groups), counts, words.own + GROUPS)
+            order = random.permutation(len(targets))
+            noise = random.choice(len(chances), (len(order) // BATCH + 1, NOISE), p=chances)
+            for i, negatives in enumerate(noise):
+                chosen = order[i * BATCH:(i + 1) * BATCH]
+                if len(chosen):
+                    model.learn(before[chosen], targets[chosen], negatives, log_noise, random)
+
+
+MERGED = "block long, places binary, times binary, vectors binary"
+
+
+def packed_rows(block: int, places: np.ndarray, times: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """Changes of rows in one block of the model's table, as one record.
+    Changes are small, so half precision loses nothing that training tells."""
+    packed = [places.astype(np.int32), times.astype(np.float32), vectors.astype(np.float16)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block]), *[pa.array([values.tobytes()], pa.binary()) for values in packed]],
+        names=[f.split()[0] for f in MERGED.split(", ")])
+
+
+def read_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for block, places, times, vectors in zip(*(column.to_pylist() for column in batch.columns)):
+        yield (block, np.frombuffer(places, np.int32), np.frombuffer(times, np.float32),
+               np.frombuffer(vectors, np.float16).astype(np.float32).reshape(-1, WIDTH + 1))
+
+
+def average(batches) -> Iterator[pa.RecordBatch]:
+    """The mean change of each row, weighted by how often each task read its token."""
+    sums = {}
+    for batch in batches:
+        for block, places, times, vectors in read_rows(batch):
+            weights, total = sums.setdefault(block, (np.zeros(MERGED_ROWS), np.zeros((MERGED_ROWS, WIDTH + 1))))
+            weights[places] += times
+            total[places] += times[:, None] * vectors
+    for block, (weights, total) in sums.items():
+        places = np.flatnonzero(weights)
+        yield packed_rows(block, places, weights[places], total[places] / weights[places, None])
+
+
 def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     """Train on (part, text); part is the round that reads the text."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-    model = LogBilinear.start(vocabulary.chances)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(vocabulary)
+    table = LogBilinear.start(vocabulary.chances, vocabulary.starts).table
     for part in range(ROUNDS):
-        start = spark.sparkContext.broadcast(model)
+        start = context.broadcast(table)
 
         def learn(batches) -> Iterator[pa.RecordBatch]:
-            words, random = shared.value, np.random.default_rng(11)
-            model = LogBilinear(*(p.copy() for p in start.value.parameters()))
-            log_noise = np.log(words.chances * NOISE).astype(np.float32)
-            seen = 0
-            for batch in batches:
-                for first, last in row_slices(utf8(batch.column(0))[1], SLICE_BYTES):
-                    hashes, groups, counts = words_of(batch.column(0).slice(first, last - first))
-                    before, targets, _ = token_stream(words.token_classes(hashes, groups), counts)
-                    order = random.permutation(len(targets))
-                    noise = random.choice(START, (len(order) // BATCH + 1, NOISE), p=words.chances)
-                    for i, negatives in enumerate(noise):
-                        chosen = order[i * BATCH:(i + 1) * BATCH]
-                        if len(chosen):
-                            model.learn(before[chosen], targets[chosen], negatives, log_noise)
-                    seen += len(targets)
-            if seen:
-                values = np.concatenate([p.ravel() for p in model.parameters()]).astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(values))), pa.array(values * seen), pa.array(np.full(len(values), seen))],
-                    names=["slot", "value", "weight"])
-
-        learned = texts.filter(F.col("part") == part).select("text").mapInArrow(
-            learn, "slot long, value double, weight long")
-        mean = learned.groupBy("slot").agg((F.sum("value") / F.sum("weight")).alias("value")).orderBy("slot").toArrow()
-        if mean.num_rows:
-            values, parameters = mean["value"].to_numpy().astype(np.float32), []
-            for p in model.parameters():
-                parameters.append(values[:p.size].reshape(p.shape))
-                values = values[p.size:]
-            model = LogBilinear(*parameters)
-    return model
+            before = start.value
+            model = LogBilinear(before.copy(), shared.value.starts)
+            learn_batches(model, shared.value, batches)
+            if model.times is not None:
+                for at in range(0, len(model.table), MERGED_ROWS):
+                    places = np.flatnonzero(model.times[at:at + MERGED_ROWS])
+                    if len(places):
+                        yield packed_rows(at // MERGED_ROWS, places, model.times[at + places],
+                                          model.table[at + places] - before[at + places])
+
+        learned = texts.filter(F.col("part") == part).select("text").mapInArrow(learn, MERGED)
+        for batch in learned.repartition("block").mapInArrow(average, MERGED).toArrow().to_batches():
+            for block, places, _, vectors in read_rows(batch):
+                table[block * MERGED_ROWS + places] += vectors
+        start.destroy()
+    shared.destroy()
+    return LogBilinear(table, vocabulary.starts)
 
 
 SCORED = ("row long, doc_id long, hash long, times long, n_tokens long, n_known long, base double, score double")
@@ -321,15 +414,14 @@ def _score(vocabulary, model):
                 part = batch.slice(first, last - first)
                 hashes, groups, counts = words_of(part.column(1))
                 places = words.find(hashes)
-                classes = words.token_classes(hashes, groups)
-                before, targets, token_rows = token_stream(classes, counts)
+                tokens = words.tokens_at(places, groups)
+                before, targets, token_rows = token_stream(tokens, counts, words.own + GROUPS)
                 logs = lm.log_chances(before, targets)
                 row, n = np.repeat(np.arange(len(counts)), counts), len(counts)
                 found = places >= 0
                 times = np.where(found, words.counts[places], 0) if len(words.counts) else np.zeros(len(places))
                 plain = np.where(found, np.log10(times + 0.1), 0)
-                within = np.where(classes >= FREQUENT_WORDS, plain - np.log10(
-                    words.group_sizes[np.clip(classes - FREQUENT_WORDS, 0, GROUPS - 1)]), 0)
+                within = np.where(tokens >= words.own, plain - np.log10(words.group_sizes[groups]), 0)
                 base = np.bincount(row, plain, n) + np.log10(words.ends + 0.1) - (counts + 1) * log_total
                 own = np.bincount(token_rows, logs, n) / np.log(10) + np.bincount(row, within, n)
                 known = np.bincount(row, found, n).astype(np.int64) + int(words.ends > 0)

@@ -51,13 +51,29 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_probabilities_are_normalised():
-    chances = np.full(neural_lm.START, 1 / neural_lm.START)
-    model = neural_lm.LogBilinear.start(chances)
-    before = np.random.default_rng(1).integers(0, neural_lm.START + 1, (1, neural_lm.CONTEXT))
-    logs = model.log_chances(np.repeat(before, neural_lm.START, axis=0), np.arange(neural_lm.START))
+    order, starts = neural_lm.arrange_classes(np.random.default_rng(2).integers(0, neural_lm.GROUPS, 5000))
+    assert sorted(order) == list(range(5000)) and 256 < len(starts) < 500
+    model = neural_lm.LogBilinear.start(np.full(5001, 1 / 5001), np.append(starts, [5000, 5001]))
+    random = np.random.default_rng(1)
+    model.table += random.normal(0, 0.3, model.table.shape).astype(np.float32)
+    before = random.integers(0, 5002, (1, neural_lm.CONTEXT))
+    logs = model.log_chances(np.repeat(before, 5001, axis=0), np.arange(5001))
     assert np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_rare_words_are_learned_from_context(spark):
+    # Made-up words with one ending, each always followed by the same other one.
+    pairs = [(f"a{i}xx", f"b{i}xx") for i in range(1000)]
+    random = np.random.default_rng(3)
+    texts = [" ".join(" ".join(pairs[i]) for i in random.permutation(1000)) for _ in range(60)]
+    right = [" ".join(pair) for pair in pairs]
+    wrong = [f"{pairs[i][0]} {pairs[i - 1][1]}" for i in range(1000)]
+    docs = docs_table(spark, texts + right + wrong).coalesce(1)
+    scores = {r.doc_id: r.score for r in neural_lm.score_texts(docs, F.col("doc_id") < 60).collect()}
+    better = sum(scores[60 + i] > scores[1060 + i] + 0.1 for i in range(1000))
+    assert better > 900
+
+
 def test_held_out_texts_are_better_predicted(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "text").collect()
     found = neural_lm.run_document_scores(spark, data_dir("sf0.01")).collect()
