@@ -36,8 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Small sources are read up to twice, so that large ones weigh less."""
-    return source_mixing.mix_sources(docs).select(*docs.columns)
+    """Small sources are read up to twice, so that large ones weigh less.  The
+    rows are in the order of the mix: every stretch has the sources' weights."""
+    mixed = source_mixing.mix_sources(docs)
+    return mixed.orderBy("mix_position", F.xxhash64("doc_id")).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -73,8 +73,9 @@ def plan_passes(blocks: DataFrame, most_passes: float, entropy: float | None,
 
 def plan_blocks(sizes: DataFrame, blocks: DataFrame, passes: DataFrame, seed: int) -> DataFrame:
     """Which blocks each pass over a source takes: source, block, pass,
-    position (0 to 1, the block's place in the whole mix) and last_key, up to
-    which a block that the budget cuts is taken (null: all of it)."""
+    position (0 to 1, where the block starts in the whole mix), width (the part
+    of the mix it covers) and last_key, up to which a block that the budget cuts
+    is taken (null: all of it)."""
     per_pass = (blocks.join(passes.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
                 .withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil("passes").cast("int")))))
     budget = F.least(F.col("passes") - F.col("pass") + 1, F.lit(1.0)) * F.col("size")
@@ -84,7 +85,8 @@ def plan_blocks(sizes: DataFrame, blocks: DataFrame, passes: DataFrame, seed: in
               .withColumn("before", F.coalesce(F.sum("words").over(order), F.lit(0)))
               .withColumn("left", budget - F.col("before")).filter("left > 0")
               .withColumn("position", (F.col("pass") - 1 + F.col("before") / F.col("size")) / F.col("passes"))
-              .select("source", "block", "pass", "position", "left", "words").checkpoint())
+              .withColumn("width", F.least("words", "left") / F.col("size") / F.col("passes"))
+              .select("source", "block", "pass", "position", "width", "left", "words").checkpoint())
     # At most one block per source is cut: its documents are taken by key until the budget is spent.
     cut = placed.filter("words > left").select(
         F.col("source").alias("of"), F.col("block").alias("in_block"), F.col("pass").alias("in_pass"), "left")
@@ -97,7 +99,7 @@ def plan_blocks(sizes: DataFrame, blocks: DataFrame, passes: DataFrame, seed: in
     joined = placed.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in_block"))
                          & (F.col("pass") == F.col("in_pass")), "left")
     return (joined.filter("words <= left or last_key is not null")
-            .select("source", "block", "pass", "position", "last_key"))
+            .select("source", "block", "pass", "position", "width", "last_key"))
 
 
 def mix_sources(docs: DataFrame, most_passes: float = MOST_PASSES, entropy: float | None = None,
@@ -123,13 +125,16 @@ def mix_sources(docs: DataFrame, most_passes: float = MOST_PASSES, entropy: floa
     passes = plan_passes(blocks, most_passes, entropy, budget_words)
     plan = plan_blocks(sizes, blocks, passes, seed).checkpoint().select(
         F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("pass").alias("_pass"),
-        F.col("position").alias("_position"), F.col("last_key").alias("_last"))
+        F.col("position").alias("_position"), F.col("width").alias("_width"), F.col("last_key").alias("_last"))
     taken = docs.withColumn("_key", key).join(
         broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("_source"))
         & (F.pmod("_key", n_blocks) == F.col("_block"))
         & (F.col("_last").isNull() | (F.col("_key") <= F.col("_last"))))
-    return (taken.withColumn("mix_pass", F.col("_pass")).withColumn("mix_position", F.col("_position"))
-            .drop("_key", "_source", "_block", "_pass", "_position", "_last"))
+    # The documents of a block spread over its part of the mix, in another order on each pass.
+    spread = F.pmod(F.xxhash64("_pass", "_key"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return (taken.withColumn("mix_pass", F.col("_pass"))
+            .withColumn("mix_position", F.col("_position") + spread * F.col("_width"))
+            .drop("_key", "_source", "_block", "_pass", "_position", "_width", "_last"))
 
 
 def run_mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
