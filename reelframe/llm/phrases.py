@@ -171,7 +171,7 @@ def _mark(reached: np.ndarray, counts: DataFrame, scan: int, longest: int) -> bo
                           (F.col("key").bitwiseAND(7) < longest).alias("extends")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     extended = False
-    for bucket, extends, bitmap in bits.toLocalIterator():
+    for bucket, extends, bitmap in bits.collect():
         hit = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").astype(bool)
         own = reached[(bucket - 1) * len(hit):bucket * len(hit)]
         new = hit[:len(own)] & (own == NEVER)
