@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.plans import (
+    agreement,
     approx,
     building_blocks as blocks,
     core,
@@ -18,6 +19,7 @@ from reelframe.plans import (
     history,
     incremental,
     models,
+    profile_history,
     profiles,
     quality,
     similarity,
@@ -94,6 +96,13 @@ JOBS: dict[str, Job] = {
     "quarantine_bad_lines": Job(feeds.run_quarantine_bad_lines, feeds.QUARANTINE_BAD_LINES_SQL),
     "merge_new_ratings": Job(feeds.run_merge_new_ratings, feeds.MERGE_NEW_RATINGS_SQL),
     "apply_user_updates": Job(profiles.run_apply_user_updates, profiles.APPLY_USER_UPDATES_SQL),
+    "user_profile_history": Job(profile_history.run_user_profile_history,
+                                profile_history.USER_PROFILE_HISTORY_SQL),
+    "ratings_with_profile_at_time": Job(profile_history.run_ratings_with_profile_at_time,
+                                        profile_history.RATINGS_WITH_PROFILE_AT_TIME_SQL),
+    "rater_adjusted_movie_scores": Job(agreement.run_rater_adjusted_movie_scores),
+    "rater_consensus_agreement": Job(agreement.run_rater_consensus_agreement,
+                                     agreement.RATER_CONSENSUS_AGREEMENT_SQL),
     "incremental_movie_stats": Job(incremental.run_incremental_movie_stats,
                                    incremental.INCREMENTAL_MOVIE_STATS_SQL),
     "co_rated_movie_pairs": Job(similarity.run_co_rated_movie_pairs,

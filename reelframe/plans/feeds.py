@@ -83,10 +83,11 @@ def _field(i: int):
 
 
 def _reason():
-    bad_rating = (F.col("kind") == F.lit("ratings")) & ~is_int32_text(_field(2))
+    """A rating needs no user id, the other kinds need their id."""
+    is_rating = F.col("kind") == F.lit("ratings")
     return (F.when(F.size("_f") < 3, F.lit("too_few_fields"))
-            .when(_field(0) == F.lit(""), F.lit("empty_id"))
-            .when(bad_rating, F.lit("bad_rating")))
+            .when(~is_rating & (_field(0) == F.lit("")), F.lit("empty_id"))
+            .when(is_rating & ~is_int32_text(_field(2)), F.lit("bad_rating")))
 
 
 def classified_lines(feed_lines: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def epoch_seconds_to_timestamp(text):
     integer, or if no timestamp is that far away."""
     t = trim_text(text)
     seconds = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
-    return F.when(F.abs(seconds) <= F.lit(LAST_TIMESTAMP_SECONDS), F.timestamp_seconds(seconds))
+    in_range = seconds.between(-LAST_TIMESTAMP_SECONDS, LAST_TIMESTAMP_SECONDS)
+    return F.when(in_range, F.timestamp_seconds(seconds))
 
 
 def load_ratings_from_lines(feed_lines: DataFrame) -> DataFrame:
@@ -249,7 +251,7 @@ u AS (
 )"""
 
 _RATED_AT = """CASE WHEN regexp_matches(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)), '^[+-]?[0-9]+$')
-    AND abs(TRY_CAST(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT)) <= 9223372036854
+    AND TRY_CAST(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) BETWEEN -9223372036854 AND 9223372036854
   THEN to_timestamp(CAST(trim(f[4], ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT)) END"""
 
 LOAD_RATINGS_FROM_LINES_SQL = f"""
@@ -271,7 +273,7 @@ FROM v WHERE kind = 'movies' AND n >= 3 AND f[1] <> ''"""
 
 QUARANTINE_BAD_LINES_SQL = f"""
 WITH {_UNIQUE_LINES}, q AS (
-  SELECT *, CASE WHEN n < 3 THEN 'too_few_fields' WHEN f[1] = '' THEN 'empty_id'
+  SELECT *, CASE WHEN n < 3 THEN 'too_few_fields' WHEN kind <> 'ratings' AND f[1] = '' THEN 'empty_id'
                  WHEN kind = 'ratings' AND NOT int_ok THEN 'bad_rating' END AS reason
   FROM v
 )

@@ -124,9 +124,9 @@ def run_incremental_movie_stats(spark: SparkSession, tables_dir: str) -> DataFra
     quartile of ingestion time (computed by Spark), then at the latest row."""
     ratings = read_table(spark, tables_dir, "ratings")
     micros = ratings.select(F.unix_micros("ingested_at").alias("t"))
-    q1, q3 = micros.approxQuantile("t", [0.25, 0.75], 0.001)
+    quartiles = micros.approxQuantile("t", [0.25, 0.75], 0.001)  # none for an empty table
     last = micros.agg(F.max("t")).first()[0]
-    cutoffs = [_from_micros(v) for v in (q1, q3, last)]
+    cutoffs = [_from_micros(v) for v in (*quartiles, last) if v is not None]
     return incremental_movie_stats(spark, ratings, scratch_path(spark, "movie-stats"), cutoffs)
 
 

@@ -192,9 +192,10 @@ def controversial_movies(ratings: DataFrame, movies: DataFrame, min_count: int =
                          k: int = 20) -> DataFrame:
     """Movies with the widest spread of ratings (population standard deviation).
 
-    The variance times the squared count is n * sum of squares - sum * sum, all
-    integers, so movies with equal ratings get equal values and rank by id,
-    whatever the order in which partial sums met.
+    The variance is n * sum of squares - sum * sum, divided by the squared count.
+    All of these are integers, and equal fractions give equal quotients. So movies
+    with the same shares of stars get equal values and rank by id, whatever
+    the order in which partial sums met.
     """
     rating = F.col("rating").cast("decimal(19,0)")
     stats = (rated(ratings)
@@ -202,7 +203,7 @@ def controversial_movies(ratings: DataFrame, movies: DataFrame, min_count: int =
              .agg(F.count("rating").alias("rating_count"), F.avg("rating").alias("avg_rating"),
                   F.sum(F.col("rating").cast("long")).alias("_sum"), F.sum(rating * rating).alias("_squares"))
              .withColumn("stddev", F.sqrt((F.col("rating_count") * F.col("_squares") - F.col("_sum") * F.col("_sum"))
-                                          .cast("double")) / F.col("rating_count"))
+                                          .cast("double") / (F.col("rating_count") * F.col("rating_count"))))
              .where(F.col("rating_count") >= F.lit(min_count)))
     top = stats.orderBy(F.desc("stddev"), "movie_id").limit(k)
     return (top.join(least_title(movies), "movie_id", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from reelframe.plans import core
 from reelframe.sources.delimited import scan_movies, scan_ratings, scan_users
-from reelframe.sources.sinks import path_exists, sink_key_value, sink_keys, stage_ratings
+from reelframe.sources.sinks import published_together, sink_key_value, sink_keys, stage_ratings
 
 
 def young_male_users_job(spark: SparkSession, users_path: str, output_path: str,
@@ -50,12 +50,12 @@ def top_movies_job(spark: SparkSession, users_path: str, ratings_path: str, movi
     ratings are also exported as ``movie_id<TAB>::rating`` lines."""
     users, ratings = scan_users(spark, users_path), scan_ratings(spark, ratings_path)
     result = core.top_movies(users, ratings, scan_movies(spark, movies_path), gender, k)
-    if stage_path and path_exists(spark, stage_path):
-        raise FileExistsError(f"{stage_path} already exists")
-    # The export follows the result, so a job that fails leaves no export.
-    sink_key_value(result, output_path, ["title"], ["avg_rating"])
-    if stage_path:
-        stage_ratings(spark, core.cohort_ratings(users, ratings, gender), stage_path)
+    if stage_path is None:
+        sink_key_value(result, output_path, ["title"], ["avg_rating"])
+        return
+    with published_together(spark, [output_path, stage_path]) as (output, stage):
+        sink_key_value(result, output, ["title"], ["avg_rating"])
+        stage_ratings(spark, core.cohort_ratings(users, ratings, gender), stage)
 
 
 def top_movies_truncated_job(spark: SparkSession, users_path: str, ratings_path: str,

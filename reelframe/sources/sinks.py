@@ -9,7 +9,9 @@ because sorting range-partitions it and the parts are numbered in range order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +67,33 @@ def stage_ratings(spark: SparkSession, ratings: DataFrame, path: str) -> DataFra
     return parse_staged_ratings(spark.read.text(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, which may be any that Spark can reach."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+    return target, target.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def published_together(spark: SparkSession, paths: Sequence[str]) -> Iterator[list[str]]:
+    """Folders to write instead of ``paths``, which get their names only when
+    all of them are complete.  If anything fails, none of ``paths`` is left and
+    the folders written here are removed.  A path that exists is an error."""
+    targets = [_hadoop_path(spark, path) for path in paths]
+    for path, (target, files) in zip(paths, targets):
+        if files.exists(target):
+            raise FileExistsError(f"{path} already exists")
+    written = [f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}" for path in paths]
+    made = [_hadoop_path(spark, path)[0] for path in written]
+    named = []
+    try:
+        yield written
+        for path, folder, (target, files) in zip(paths, made, targets):
+            if files.exists(target) or not files.rename(folder, target):
+                raise FileExistsError(f"{path} appeared meanwhile")
+            named.append((folder, target, files))
+    except BaseException:
+        for folder, target, files in named:
+            files.rename(target, folder)
+        for folder, (_, files) in zip(made, targets):
+            files.delete(folder, True)
+        raise

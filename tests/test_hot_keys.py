@@ -3,6 +3,7 @@ small tables never meet is passed."""
 
 import contextlib
 import io
+import os
 from datetime import datetime
 
 import pytest
@@ -109,3 +110,32 @@ def test_a_failed_job_leaves_no_export(spark, scratch):
         text_jobs.top_movies_job(spark, *paths, stage_path=f"{scratch}/stage")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         spark.read.text(f"{scratch}/stage")
+
+
+def test_a_failed_export_leaves_no_result(spark, scratch, monkeypatch):
+    for name, line in (("users", "1::F::20"), ("ratings", "1::2::5"), ("movies", "2::T::g")):
+        spark.createDataFrame([(line,)], "value string").write.text(f"{scratch}/{name}")
+    paths = [f"{scratch}/{name}" for name in ("users", "ratings", "movies", "out")]
+    with monkeypatch.context() as broken:
+        broken.setattr(text_jobs, "stage_ratings", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            text_jobs.top_movies_job(spark, *paths, stage_path=f"{scratch}/stage")
+    assert sorted(os.listdir(scratch)) == ["movies", "ratings", "users"]
+    text_jobs.top_movies_job(spark, *paths, stage_path=f"{scratch}/stage")
+    assert [r.value for r in spark.read.text(f"{scratch}/stage").collect()] == ["2\t::5"]
+
+
+def test_spread_of_equal_shares_is_equal(spark):
+    rows = [(f"{m}-{u}", m, 4 + (u % 10 > 2)) for m, n in (("b", 50), ("a", 150)) for u in range(n)]
+    movies = spark.createDataFrame([("a", "t", "g")], "movie_id string, title string, genres string")
+    found = stats.controversial_movies(ratings_table(spark, rows), movies).collect()
+    assert [r.movie_id for r in found] == ["a", "b"] and found[0].stddev == found[1].stddev
+
+
+def test_odd_lines_are_loaded_or_set_aside_once(spark):
+    lines = [("landing/2022-01-01/ratings-1-1.dat", 1, "::5::4::-9223372036854775808", NOON),
+             ("landing/2022-01-01/users-1-1.dat", 1, "::F::4", NOON)]
+    table = spark.createDataFrame(lines, "file_path string, line_no long, line string, arrived_at timestamp")
+    (loaded,) = feeds.load_ratings_from_lines(table).collect()
+    assert (loaded.user_id, loaded.rating, loaded.rated_at) == ("", 4, None)
+    assert [r.reason for r in feeds.quarantine_bad_lines(table).collect()] == ["empty_id"]

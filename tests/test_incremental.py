@@ -80,3 +80,8 @@ def test_users_rewrite_is_repeatable(spark, scratch):
     first = profiles.write_users_with_updates(spark, users, updates, f"{scratch}/users")
     again = profiles.write_users_with_updates(spark, users, updates, f"{scratch}/users")
     assert rows(first) == rows(again) == rows(profiles.apply_user_updates(users, updates))
+
+
+def test_no_ratings(spark, scratch):
+    read_table(spark, data_dir("sf0.001"), "ratings").limit(0).write.parquet(f"{scratch}/ratings.parquet")
+    assert incremental.run_incremental_movie_stats(spark, scratch).count() == 0
