@@ -19,9 +19,11 @@ from reelframe.plans import (
     history,
     incremental,
     models,
+    privacy,
     profile_history,
     profiles,
     quality,
+    report_table,
     similarity,
     stats,
 )
@@ -103,6 +105,12 @@ JOBS: dict[str, Job] = {
     "rater_adjusted_movie_scores": Job(agreement.run_rater_adjusted_movie_scores),
     "rater_consensus_agreement": Job(agreement.run_rater_consensus_agreement,
                                      agreement.RATER_CONSENSUS_AGREEMENT_SQL),
+    "rater_retention_by_cohort": Job(history.run_rater_retention_by_cohort,
+                                     history.RATER_RETENTION_BY_COHORT_SQL),
+    "landing_file_report": Job(feeds.run_landing_file_report, feeds.LANDING_FILE_REPORT_SQL),
+    "publish_anonymous_ratings": Job(privacy.run_publish_anonymous_ratings),
+    "erase_deleted_users": Job(privacy.run_erase_deleted_users, privacy.ERASE_DELETED_USERS_SQL),
+    "rating_report_table": Job(report_table.run_rating_report_table, report_table.RATING_REPORT_TABLE_SQL),
     "incremental_movie_stats": Job(incremental.run_incremental_movie_stats,
                                    incremental.INCREMENTAL_MOVIE_STATS_SQL),
     "co_rated_movie_pairs": Job(similarity.run_co_rated_movie_pairs,

@@ -15,7 +15,7 @@ from reelframe.sources.tables import read_table
 
 SHRINK = 10.0
 # Largest error of a score, in stars.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 MOST_ROUNDS = 500
 
 

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 from reelframe.functions.text import is_int32_text, strip_carriage_return, trim_text
 from reelframe.plans.common import rated
 from reelframe.plans.history import current_ratings
-from reelframe.sources.delimited import SEPARATOR, drop_empty_records
+from reelframe.sources.delimited import SEPARATOR, drop_empty_records, is_empty_record
 from reelframe.sources.tables import append_new_rows, read_table
 
 KINDS = ("ratings", "users", "movies")
+LINE_KEY = ["file_path", "line_no"]
 
 
 def file_kind(file_path: str = "file_path"):
@@ -128,9 +129,14 @@ def load_ratings_with_arrival(feed_lines: DataFrame) -> DataFrame:
 
 def load_users_from_lines(feed_lines: DataFrame) -> DataFrame:
     """Profile rows from the valid lines of users files; nothing deduplicated."""
+    return load_users_with_arrival(feed_lines).drop("arrived_at")
+
+
+def load_users_with_arrival(feed_lines: DataFrame) -> DataFrame:
+    """As :func:`load_users_from_lines`, plus the line's first ``arrived_at``."""
+    names = "user_id", "gender", "age", "occupation", "zip_code"
     return _valid(feed_lines, "users").select(
-        "file_path", "line_no", *[_field(i).alias(name) for i, name in
-                                  enumerate(("user_id", "gender", "age", "occupation", "zip_code"))])
+        "file_path", "line_no", *[_field(i).alias(name) for i, name in enumerate(names)], "arrived_at")
 
 
 def load_movies_from_lines(feed_lines: DataFrame) -> DataFrame:
@@ -145,6 +151,30 @@ def quarantine_bad_lines(feed_lines: DataFrame) -> DataFrame:
     return quarantine_rows(classified_lines(feed_lines))
 
 
+def landing_file_report(feed_lines: DataFrame) -> DataFrame:
+    """Per landed file: whether lines are missing, what became of those that
+    arrived, and how often and when the file came.
+
+    Lines are numbered from 1, so the greatest number tells how many there
+    should be.  ``deliveries`` is the largest number of times one line came.
+    Lines are loaded or set aside by the rules of the load jobs.
+    """
+    known = feed_lines.where(file_kind().isin(*KINDS))
+    arrivals = known.groupBy(*LINE_KEY).agg(
+        F.min(F.struct("arrived_at", "line")).alias("first"), F.count_distinct("arrived_at").alias("deliveries"),
+        F.max("arrived_at").alias("last_arrived_at"))
+    lines = with_kind_and_text(arrivals.select(*LINE_KEY, "first.line", "first.arrived_at", "deliveries", "last_arrived_at"))
+    skipped = is_empty_record("text", SEPARATOR)
+    lines = lines.withColumn("_f", F.split("text", SEPARATOR)).withColumn("reason", _reason())
+    return (lines.groupBy("file_path", "kind")
+            .agg(F.count("*").alias("line_count"), (F.max("line_no") - F.count("*")).alias("missing_lines"),
+                 F.count_if(~skipped & F.col("reason").isNull()).alias("loaded_lines"),
+                 F.count_if(skipped).alias("skipped_lines"),
+                 F.count_if(~skipped & F.col("reason").isNotNull()).alias("bad_lines"),
+                 F.max("deliveries").alias("deliveries"), F.min("arrived_at").alias("first_arrived_at"),
+                 F.max("last_arrived_at").alias("last_arrived_at")))
+
+
 def _merge(ratings: DataFrame, landed: DataFrame) -> DataFrame:
     """Current ratings, with their arrival, over a ratings table and landed rows."""
     columns = ["user_id", "movie_id", "rating", "rated_at", "ingested_at"]
@@ -161,8 +191,6 @@ def merge_new_ratings(ratings: DataFrame, feed_lines: DataFrame) -> DataFrame:
 
 # -- jobs that write their tables ----------------------------------------------
 
-LINE_KEY = ["file_path", "line_no"]
-
 
 def load_landed_lines(feed_lines: DataFrame, ratings_path: str, users_path: str,
                       movies_path: str, quarantine_path: str) -> None:
@@ -225,6 +253,10 @@ def run_quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_bad_lines(read_table(spark, tables_dir, "feed_lines"))
 
 
+def run_landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing_file_report(read_table(spark, tables_dir, "feed_lines"))
+
+
 def run_merge_new_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_new_ratings(read_table(spark, tables_dir, "ratings"),
                              read_table(spark, tables_dir, "feed_lines"))
@@ -279,6 +311,17 @@ WITH {_UNIQUE_LINES}, q AS (
 )
 SELECT file_path, line_no, kind, line, reason, arrived_at FROM q WHERE reason IS NOT NULL"""
 
+LANDING_FILE_REPORT_SQL = f"""
+WITH {_UNIQUE_LINES}, q AS ({QUARANTINE_BAD_LINES_SQL}), d AS (
+  SELECT file_path, line_no, count(DISTINCT arrived_at) AS deliveries, max(arrived_at) AS last FROM feed_lines GROUP BY 1, 2
+)
+SELECT file_path, c.kind, count(*) AS line_count, max(line_no) - count(*) AS missing_lines,
+       count(v.line_no) - count(q.line_no) AS loaded_lines, count(*) - count(v.line_no) AS skipped_lines,
+       count(q.line_no) AS bad_lines, max(deliveries) AS deliveries, min(c.arrived_at) AS first_arrived_at,
+       max(last) AS last_arrived_at
+FROM c JOIN d USING (file_path, line_no) LEFT JOIN v USING (file_path, line_no) LEFT JOIN q USING (file_path, line_no)
+WHERE c.kind IN ('ratings', 'users', 'movies') GROUP BY 1, 2"""
+
 MERGE_NEW_RATINGS_SQL = f"""
 WITH {_UNIQUE_LINES}, cand AS (
   SELECT user_id, movie_id, rating, rated_at, ingested_at AS arrival FROM ratings

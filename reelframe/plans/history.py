@@ -141,6 +141,25 @@ def rolling_7day_movie_counts(ratings: DataFrame, days: int = 7) -> DataFrame:
     return daily.withColumn("week_count", F.sum("day_count").over(w))
 
 
+def rater_retention_by_cohort(ratings: DataFrame) -> DataFrame:
+    """How many users still rate in the months after their first rating.
+
+    A user belongs to the UTC month of the first rating and is active in
+    every month with one.  ``retention`` is the share of the cohort's users who
+    are active ``months_since`` later.  Each user is reduced to one row per
+    active month before the first month is found.
+    """
+    month = F.trunc(utc_date("rated_at"), "month")
+    active = ratings.where("rated_at is not null").select("user_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    counts = (active.withColumn("cohort_month", first).groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count("*").alias("active_users")))
+    # All users of a cohort are active in its first month.
+    size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("active_users") / size)
+
+
 # -- runners over a folder of parquet tables ---------------------------------
 
 def run_ratings_latest_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,6 +186,10 @@ def run_monthly_movie_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_movie_trend(read_table(spark, tables_dir, "ratings"))
 
 
+def run_rater_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rater_retention_by_cohort(read_table(spark, tables_dir, "ratings"))
+
+
 def run_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_rating_counts(read_table(spark, tables_dir, "ratings"))
 
@@ -250,3 +273,13 @@ SELECT movie_id, rating_date, day_count,
        CAST(sum(day_count) OVER (PARTITION BY movie_id ORDER BY rating_date
             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS week_count
 FROM d"""
+
+RATER_RETENTION_BY_COHORT_SQL = """
+WITH m AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', rated_at)) AS DATE) AS month
+  FROM ratings WHERE rated_at IS NOT NULL
+), f AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS users FROM f GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS active_users, count(*) / any_value(users) AS retention
+FROM m JOIN f USING (user_id) JOIN s USING (cohort_month) GROUP BY 1, 2"""

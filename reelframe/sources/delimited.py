@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.functions.text import parse_int, trim_text
@@ -22,9 +22,14 @@ from reelframe.schemas import MOVIES_TEXT_FIELDS, RATINGS_TEXT_FIELDS, USERS_TEX
 SEPARATOR = "::"
 
 
+def is_empty_record(line_col: str, sep: str = SEPARATOR) -> Column:
+    """True for empty lines and lines made only of separators (``::::``)."""
+    return F.col(line_col).rlike(f"^(?:{re.escape(sep)})*$")
+
+
 def drop_empty_records(lines: DataFrame, line_col: str = "value", sep: str = SEPARATOR) -> DataFrame:
     """Skip empty lines and lines made only of separators (``::::``)."""
-    return lines.filter(~F.col(line_col).rlike(f"^(?:{re.escape(sep)})*$"))
+    return lines.filter(~is_empty_record(line_col, sep))
 
 
 def parse_delimited(lines: DataFrame, names: Iterable[str], int_fields: Iterable[str] = (),
