@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.llm.texts import text_key
+from reelframe.llm.texts import own_prefix, text_key
 from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
@@ -22,7 +22,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     """One row per window: doc_id, text_key, at (number of its first line
     among the document's lines with text), lines (their places) and hash."""
     numbered = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, place: F.struct(
-        place.alias("place"), F.trim(F.regexp_replace(line, "[\t\r]", " ")).alias("line")))
+        place.alias("place"), F.btrim(line, F.lit(" \t\r")).alias("line")))
     solid = F.transform(F.filter(numbered, lambda x: x["line"] != ""),
                         lambda x: F.struct(x["place"].alias("place"), F.xxhash64(x["line"]).alias("hash")))
     lines = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), solid.alias("solid"))
@@ -47,23 +47,24 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     n_removed; columns already named so are replaced.
     """
     checkpoint_root(docs.sparkSession)
+    own = own_prefix(docs)
     windows = line_windows(docs.select(F.col("doc_id"), F.col("text")))
     place = F.struct("doc_id", "text_key", "at")
     repeated = (windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .filter("first != last").select("hash", "first").checkpoint())
     later = windows.join(repeated, "hash").filter(place != F.col("first"))
     removed = (later.select("doc_id", "text_key", F.explode("lines").alias("line"))
-               .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_removed"))
-               .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_removed"))
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    found = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.col("_text_key") == F.col("_key")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_removed", at))
+               .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias(f"{own}removed"))
+               .select(F.col("doc_id").alias(f"{own}id"), F.col("text_key").alias(f"{own}key"), f"{own}removed"))
+    keyed = docs.withColumn(f"{own}text_key", text_key(F.col("text")))
+    found = keyed.join(removed, F.col("doc_id").eqNullSafe(F.col(f"{own}id"))
+                       & (F.col(f"{own}text_key") == F.col(f"{own}key")), "left")
+    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(f"{own}removed", at))
     return (found.withColumn("n_lines", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"))
-            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text"))
+            .withColumn("n_removed", F.coalesce(F.size(f"{own}removed"), F.lit(0)).cast("long"))
+            .withColumn("text", F.when(F.col(f"{own}removed").isNull(), F.col("text"))
                         .otherwise(F.array_join(kept, "\n")))
-            .drop("_id", "_key", "_text_key", "_removed"))
+            .drop(*[f"{own}{name}" for name in ("id", "key", "text_key", "removed")]))
 
 
 def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelframe.llm.texts import broadcast_if_small, mix, row_slices, schema_with, text_key, utf8, with_arrays
+from reelframe.llm.texts import broadcast_if_small, own_prefix, mix, row_slices, schema_with, text_key, utf8, with_arrays
 from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
@@ -268,11 +268,13 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     """Add what ``repeated_passages`` leaves of each text: kept_bytes (cuts
     may part a character), n_bytes, n_removed and n_spans.  Columns of these
     names are replaced."""
-    cuts = repeated_passages(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                                          F.col("cuts").alias("_cuts"))
-    joined = docs.withColumn("_text_key", text_key(F.col("text"))).join(
-        broadcast_if_small(cuts), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")),
-        "left").drop("_id", "_key", "_text_key")
+    own = own_prefix(docs)
+    cuts_name = f"{own}cuts"
+    cuts = repeated_passages(docs).select(F.col("doc_id").alias(f"{own}id"), F.col("text_key").alias(f"{own}key"),
+                                          F.col("cuts").alias(cuts_name))
+    joined = docs.withColumn(f"{own}text_key", text_key(F.col("text"))).join(
+        broadcast_if_small(cuts), F.col("doc_id").eqNullSafe(F.col(f"{own}id"))
+        & (F.col(f"{own}text_key") == F.col(f"{own}key")), "left").drop(f"{own}id", f"{own}key", f"{own}text_key")
 
     def cut(batches):
         for batch in batches:
@@ -280,7 +282,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
             data, offsets = utf8(batch.column(at["text"]))
             for first, last in row_slices(offsets, PIECE_BYTES):
                 kept, removed, spans = [], [], []
-                for row, cuts in enumerate(batch.column(at["_cuts"]).slice(first, last - first).to_pylist(), first):
+                for row, cuts in enumerate(batch.column(at[cuts_name]).slice(first, last - first).to_pylist(), first):
                     text = data[offsets[row]:offsets[row + 1]].tobytes()
                     edges = [0, *(cuts or []), len(text)]
                     kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
@@ -292,7 +294,7 @@ def remove_passages(docs: DataFrame) -> DataFrame:
 
     schema = schema_with(joined, kept_bytes=T.BinaryType(), n_removed=T.LongType(), n_bytes=T.LongType(),
                          n_spans=T.LongType())
-    return joined.mapInArrow(cut, schema).drop("_cuts")
+    return joined.mapInArrow(cut, schema).drop(cuts_name)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,12 +17,13 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelframe.llm.texts import broadcast_if_small
+from reelframe.llm.texts import broadcast_if_small, own_prefix
 from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
 DOCS_PER_BLOCK = 4096
 MOST_PASSES = 2.0
+STEEPEST = 64.0  # largest exponent; small shares vanish beyond
 
 
 def count_words(text: Column) -> Column:
@@ -32,7 +33,8 @@ def count_words(text: Column) -> Column:
 
 
 def find_exponent(shares: DataFrame, most_passes: float, entropy: float | None = None) -> float:
-    """Bisect the exponent between 0 (equal weights) and 1 (natural weights).
+    """Bisect the exponent between 0 (equal weights) and 1 (natural weights),
+    or more for an entropy below the natural one.
 
     ``shares`` has the column share.  A smaller exponent flattens the mix: its
     entropy rises, and so does the repetition of small sources against large
@@ -40,18 +42,23 @@ def find_exponent(shares: DataFrame, most_passes: float, entropy: float | None =
     bits), if given, or else within ``most_passes``.  Every step is one
     aggregate over the shares.
     """
-    low, high = 0.0, 1.0
-    for _ in range(16):
-        middle = (low + high) / 2
-        weight = F.pow("share", F.lit(middle))
+    def too_flat(exponent: float) -> bool:
+        weight = F.pow("share", F.lit(exponent))
         total, information, most, least = shares.agg(
             F.sum(weight), F.sum(weight * F.log2(weight)),
             F.max(weight / F.col("share")), F.min(weight / F.col("share"))).first()
         if entropy is None:
-            too_flat = most / least > most_passes
-        else:
-            too_flat = log2(total) - information / total > entropy
-        low, high = (middle, high) if too_flat else (low, middle)
+            return most / least > most_passes
+        return log2(total) - information / total > entropy
+
+    low, high = 0.0, 1.0
+    while entropy is not None and too_flat(high):
+        low, high = high, 2 * high
+        if high > STEEPEST:
+            raise ValueError(f"no mix of these sources has an entropy of {entropy} bits")
+    for _ in range(16):
+        middle = (low + high) / 2
+        low, high = (middle, high) if too_flat(middle) else (low, middle)
     return high
 
 
@@ -117,6 +124,7 @@ def mix_sources(docs: DataFrame, most_passes: float = MOST_PASSES, entropy: floa
     every stretch of the mix has the target weights.
     """
     checkpoint_root(docs.sparkSession)
+    own = own_prefix(docs)
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
     sizes = docs.select("source", key.alias("key"), count_words(F.col("text")).alias("words")).checkpoint()
     n_blocks = F.lit(max(1, ceil(sizes.count() / DOCS_PER_BLOCK)))
@@ -124,17 +132,16 @@ def mix_sources(docs: DataFrame, most_passes: float = MOST_PASSES, entropy: floa
     blocks = sizes.groupBy("source", "block").agg(F.sum("words").alias("words")).checkpoint()
     passes = plan_passes(blocks, most_passes, entropy, budget_words)
     plan = plan_blocks(sizes, blocks, passes, seed).checkpoint().select(
-        F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("pass").alias("_pass"),
-        F.col("position").alias("_position"), F.col("width").alias("_width"), F.col("last_key").alias("_last"))
-    taken = docs.withColumn("_key", key).join(
-        broadcast_if_small(plan), F.col("source").eqNullSafe(F.col("_source"))
-        & (F.pmod("_key", n_blocks) == F.col("_block"))
-        & (F.col("_last").isNull() | (F.col("_key") <= F.col("_last"))))
+        *[F.col(name).alias(f"{own}{name}") for name in ("source", "block", "pass", "position", "width", "last_key")])
+    taken = docs.withColumn(f"{own}key", key).join(
+        broadcast_if_small(plan), F.col("source").eqNullSafe(F.col(f"{own}source"))
+        & (F.pmod(f"{own}key", n_blocks) == F.col(f"{own}block"))
+        & (F.col(f"{own}last_key").isNull() | (F.col(f"{own}key") <= F.col(f"{own}last_key"))))
     # The documents of a block spread over its part of the mix, in another order on each pass.
-    spread = F.pmod(F.xxhash64("_pass", "_key"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return (taken.withColumn("mix_pass", F.col("_pass"))
-            .withColumn("mix_position", F.col("_position") + spread * F.col("_width"))
-            .drop("_key", "_source", "_block", "_pass", "_position", "_width", "_last"))
+    spread = F.pmod(F.xxhash64(f"{own}pass", f"{own}key"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return (taken.withColumn("mix_pass", F.col(f"{own}pass"))
+            .withColumn("mix_position", F.col(f"{own}position") + spread * F.col(f"{own}width"))
+            .drop(f"{own}key", *plan.columns))
 
 
 def run_mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

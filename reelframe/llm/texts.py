@@ -154,6 +154,14 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def own_prefix(df: DataFrame) -> str:
+    """A prefix for columns that are added for a while: no column of ``df``
+    starts with it."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in df.columns):
+        prefix += "_"
+    return prefix
+
 
 def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark the side of a join for broadcasting if it has few rows.  ``df``
@@ -168,18 +176,19 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     There is one decision per row.  Of rows that repeat both id and text as
     many as one stay, whatever their other columns hold.
     """
+    own = own_prefix(docs)
     per_text = (decisions.groupBy("doc_id", "text_key")
-                .agg(F.count("*").alias("copies"), F.max("kept").alias("_kept"))
-                .filter("not _kept or copies > 1")
-                .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_kept").checkpoint())
-    keyed = docs.withColumn("_text_key", text_key(F.col("text")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    once = keyed.join(broadcast_if_small(per_text), same, "left_anti").drop("_text_key")
-    repeated = per_text.filter("_kept")
+                .agg(F.count("*").alias("copies"), F.max("kept").alias(f"{own}kept"))
+                .filter(~F.col(f"{own}kept") | (F.col("copies") > 1))
+                .select(F.col("doc_id").alias(f"{own}id"), F.col("text_key").alias(f"{own}key"), f"{own}kept").checkpoint())
+    keyed = docs.withColumn(f"{own}text_key", text_key(F.col("text")))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{own}id")) & (F.col(f"{own}text_key") == F.col(f"{own}key"))
+    once = keyed.join(broadcast_if_small(per_text), same, "left_anti").drop(f"{own}text_key")
+    repeated = per_text.filter(F.col(f"{own}kept"))
     if repeated.isEmpty():
         return once
     # One of each is picked by a running aggregate, so that copies never gather.
     columns = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     picked = (keyed.join(broadcast_if_small(repeated), same, "left_semi")
-              .groupBy("doc_id", "_text_key").agg(F.first(columns).alias("_row")).select("_row.*"))
+              .groupBy("doc_id", f"{own}text_key").agg(F.first(columns).alias(f"{own}row")).select(f"{own}row.*"))
     return once.unionByName(picked)

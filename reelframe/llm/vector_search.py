@@ -198,17 +198,22 @@ def lay_out(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
     return places
 
 
-def _visits(shared):
-    """For each query the cells it is compared in, with the leaves it visits there."""
+def _visits(shared, count: int):
+    """For each query the cells it is compared in, with the leaves it visits
+    there.  The leaves hold at least ``count`` points if there are so many."""
     def visit(batches):
-        tree, places, visits = shared.value
+        tree, sizes, places, visits = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, QUERY_ROWS):
                 part = batch.slice(at, QUERY_ROWS)
                 cells, rows, leaves = [], [], []
                 for row, query in enumerate(matrix(part.column(1))):
                     visited: dict[int, list[int]] = {}
-                    for _, leaf in zip(range(visits), tree.best_bins(query)):
+                    seen = 0
+                    for turn, leaf in enumerate(tree.best_bins(query)):
+                        if turn >= visits and seen >= count:
+                            break
+                        seen += sizes.get(leaf, 0)
                         first, blocks = places.get(leaf, (0, 0))
                         for cell in range(first, first + blocks):
                             visited.setdefault(cell, []).append(leaf)
@@ -280,11 +285,12 @@ def build_index(points: DataFrame, tree: Tree) -> DataFrame:
 def search_index(index: DataFrame, queries: DataFrame, tree: Tree, visits: int, count: int) -> DataFrame:
     """The best ``count`` points (query_id, point, score) in the visited leaves."""
     spark = index.sparkSession
-    places = lay_out({r.leaf: r["count"] for r in index.groupBy("leaf").count().collect()})  # bounded by the sample
-    shared = spark.sparkContext.broadcast((tree, places, visits))
+    sizes = {r.leaf: r["count"] for r in index.groupBy("leaf").count().collect()}  # bounded by the sample
+    places = lay_out(sizes)
+    shared = spark.sparkContext.broadcast((tree, sizes, places, visits))
     kind = index.schema["vector"].dataType.simpleString()
     asked = queries.select("query_id", "vector").mapInArrow(
-        _visits(shared), f"cell long, is_query boolean, id long, vector {kind}, leaves array<long>")
+        _visits(shared, count), f"cell long, is_query boolean, id long, vector {kind}, leaves array<long>")
     cells = spark.createDataFrame([(leaf, *place) for leaf, place in places.items()], "leaf long, first long, blocks long")
     cell = F.col("first") + F.pmod(F.xxhash64("point"), F.col("blocks"))
     placed = index.join(F.broadcast(cells), "leaf").select(
@@ -301,7 +307,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = NEIGHBOUR
     ``vectors`` needs vec_id and vector (array of numbers); ``is_query`` is a
     condition on vec_id.  ``usable_vectors`` tells which rows take part.  A
     vector is not its own neighbour; ties go to the smaller vec_id; a query
-    has fewer rows only if the leaves it visits have fewer other vectors.
+    has fewer rows only if there are fewer other vectors.
 
     Returns query_id, rank (from 1), vec_id and score.
     """

@@ -37,13 +37,17 @@ def test_random_lines(spark):
 
 def test_repeated_rows_and_clashing_columns(spark):
     text = "one\ntwo\nthree"
-    df = docs_table(spark, [(1, text), (1, text), (2, "0\n" + text)], extra={"hash": 1, "n_lines": "x", "at": 2})
+    df = docs_table(spark, [(1, text), (1, text), (2, "0\n" + text)], extra={"hash": 1, "n_lines": "x", "at": 2, "_id": 3, "_key": 4, "_removed": 5})
     found = line_dedup.drop_repeated_lines(df)
     assert {*df.columns, "n_removed"} == set(found.columns)
     assert sorted((r.doc_id, r.text, r.n_lines) for r in found.collect()) == [
         (1, text, 3), (1, text, 3), (2, "0", 4)]
 
 
+def test_white_space_inside_lines_counts(spark):
+    check(spark, [(1, "a\tb\nc\nd"), (2, "a b\nc\nd"), (3, "\ta b \r\nc\nd")])
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_repeated_lines(docs_table(spark, [])).count() == 0
 

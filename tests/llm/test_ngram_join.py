@@ -60,7 +60,7 @@ def test_matches_all_pairs(spark, monkeypatch, block):
 def test_one_of_each_group_stays(spark):
     text = " ".join(map(str, range(50)))
     rows = [(5, text), (5, text), (4, text + " 50"), (None, text), (7, "other"), (7, "other"), (None, None)]
-    df = docs_table(spark, rows, extra={"row": 1, "cell": "c", "bands": 0})
+    df = docs_table(spark, rows, extra={"row": 1, "cell": "c", "bands": 0, "_id": 1, "_key": 2, "_text_key": 3, "_row": 4})
     kept = ngram_join.drop_near_copies(df)
     assert kept.columns == df.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (4, text + " 50"), (7, "other")]

@@ -39,6 +39,24 @@ def test_entropy_and_budget(spark, monkeypatch):
     assert -sum(n / total * log2(n / total) for n in found.values()) == pytest.approx(1.3, abs=0.02)
 
 
+def test_entropy_below_the_natural_one(spark):
+    docs = table(spark, {"a": 3000, "b": 2000, "c": 1000})
+    found = read_words(source_mixing.mix_sources(docs, entropy=1.0, budget_words=10_000))
+    total = sum(found.values())
+    assert -sum(n / total * log2(n / total) for n in found.values()) == pytest.approx(1.0, abs=0.02)
+    with pytest.raises(ValueError):
+        source_mixing.mix_sources(table(spark, {"a": 10, "b": 10}), entropy=0.5)
+
+
+def test_passes_match_the_formula(spark):
+    """Sizes of the mix against weights computed here, for a known exponent."""
+    sizes = {"a": 4000, "b": 1000, "c": 500}
+    found = read_words(source_mixing.mix_sources(table(spark, sizes), most_passes=2.0))
+    exponent = 1 - log2(2.0) / log2(4000 / 500)  # the smallest source is read twice, the largest once
+    for source, n in sizes.items():
+        assert found[source] / 5 == pytest.approx(n * (n / 4000) ** (exponent - 1), rel=0.03)
+
+
 def test_every_stretch_has_the_weights(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "DOCS_PER_BLOCK", 50)
     mixed = source_mixing.mix_sources(table(spark, {"a": 3000, "b": 1000}), most_passes=2.0)
@@ -50,7 +68,7 @@ def test_every_stretch_has_the_weights(spark, monkeypatch):
 def test_odd_rows(spark):
     rows = [(1, None, None, "a", None), (1, None, None, "a", None), (None, "", None, None, None),
             (2, "x " * 50_000, None, "b", None)]
-    df = spark.createDataFrame(rows, DOCS).withColumn("block", F.lit(1)).withColumn("words", F.lit("w"))
+    df = spark.createDataFrame(rows, DOCS).withColumn("block", F.lit(1)).withColumn("words", F.lit("w")).withColumns({"_key": F.lit(1), "__pass": F.lit(2)})
     mixed = source_mixing.mix_sources(df)
     assert mixed.columns == [*df.columns, "mix_pass", "mix_position"]
     found = Counter(r.doc_id for r in mixed.collect())

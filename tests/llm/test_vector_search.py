@@ -65,3 +65,13 @@ def test_few_and_no_vectors(spark):
     assert found_neighbours(vector_search.nearest_vectors(few, query)) == {0: [(1, 0.5)]}
     assert vector_search.nearest_vectors(few.filter("vec_id = 0"), query).count() == 0
     assert vector_search.nearest_vectors(few.limit(0), query).count() == 0
+
+
+def test_small_clusters_give_full_lists(spark):
+    """Leaves with fewer vectors than a list is long."""
+    random = np.random.default_rng(8)
+    centres = random.normal(0, 10, (700, 8))
+    rows = [(i, (centres[i % 700] + random.normal(0, 0.01, 8)).tolist(), "x") for i in range(3500)]
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, VECTORS), F.col("vec_id") >= 0, recall=0.5)
+    counts = found.groupBy("query_id").count().groupBy("count").count().collect()
+    assert [tuple(r) for r in counts] == [(20, 3500)]
