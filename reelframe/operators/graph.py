@@ -5,7 +5,9 @@ reads one scalar per round (a convergence measure); the graph itself never
 leaves the executors.  Each round refers to the previous round's result more
 than once, so the result of every round is written with ``checkpoint()`` to
 the shared checkpoint folder: that cuts the lineage, so neither the plan nor
-a recomputation after a lost executor grows with the number of rounds.
+a recomputation after a lost executor grows with the number of rounds.  So is
+the side with one row per node before it meets the edges, since Spark can split
+the edges of a hot node only if no aggregate stands between shuffle and join.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest
     neighbour (itself included)."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")).checkpoint()
     return (both.join(least, "src").where(F.col("dst") > F.col("src"))
             .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
 
@@ -28,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    least = down.groupBy("src").agg(F.min("dst").alias("m"))
+    least = down.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     joined = down.join(least, "src")
     out = (joined.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
            .unionByName(least.select("src", F.col("m").alias("dst"))))
@@ -90,7 +92,7 @@ def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
     spark = edges.sparkSession
     checkpoint_root(spark)
     e = edges.select("user_id", "movie_id").distinct()
-    per_user = e.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    per_user = e.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     e = e.join(per_user.where(F.col("deg") >= 2), "user_id").checkpoint()
     node_stats = (e.groupBy("movie_id")
                   .agg(F.sum(F.col("deg") - 1).alias("out_w"), F.count(F.lit(1)).alias("d")))
@@ -102,7 +104,7 @@ def co_liking_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-
     rank = node_stats.select("movie_id", "out_w", "d", F.lit(1.0 / n).alias("pagerank"))
     for _ in range(max_rounds):
         x = rank.withColumn("x", F.col("pagerank") / F.col("out_w"))
-        y = links.join(x.select("movie_id", "x"), "movie_id").groupBy("user_id").agg(F.sum("x").alias("y"))
+        y = links.join(x.select("movie_id", "x"), "movie_id").groupBy("user_id").agg(F.sum("x").alias("y")).checkpoint()
         z = links.join(y, "user_id").groupBy("movie_id").agg(F.sum("y").alias("z"))
         new = (x.join(z, "movie_id")
                .select("movie_id", "out_w", "d",

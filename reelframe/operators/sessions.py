@@ -2,58 +2,43 @@
 
 A plain ``lag`` over ``Window.partitionBy(user)`` would put every row of an
 automated account -- possibly a large share of all rows -- into one task.
-Instead time is cut into fixed buckets: rows are ordered only within
-(key, bucket), and what crosses a bucket border (the previous bucket's last
-time, the latest session start so far) is carried by windows over the
-per-bucket summaries, whose size per key is bounded by the time span, not by
-the number of rows.
+Instead time is cut into buckets as long as the gap.  Rows of one bucket are
+closer than the gap, so they always share a session, and a session can only
+start with a bucket's first row.  Sessions are therefore found on one summary
+per key and bucket, whose number is bounded by the time span, not by the
+number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int,
-                   bucket_seconds: int | None = None, out_col: str = "session_start") -> DataFrame:
-    """Add ``out_col``: the start time of the session each row belongs to.
+def gap_bucket(ts: str, gap_seconds: int) -> Column:
+    """The number of the bucket a time falls into."""
+    return F.floor(F.unix_micros(ts) / F.lit(gap_seconds * 1_000_000))
+
+
+def bucket_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
+    """For each key and ``bucket`` (see :func:`gap_bucket`) with rows: the
+    start of their session.
 
     A session starts at a key's first row and at every row more than
-    ``gap_seconds`` after the previous row of the same key.  Rows with equal
-    times always share a session.  ``ts`` must not be NULL.  Pass only the
-    columns needed (ideally distinct (key, ts) pairs): the rows are ordered
-    once per (key, bucket) and that one result feeds both the per-bucket
-    summaries and the final labelling.
+    ``gap_seconds`` after the previous row of the same key.  ``ts`` must not be
+    NULL.
     """
-    bucket_us = (bucket_seconds or gap_seconds) * 1_000_000
-    gap = F.lit(gap_seconds * 1_000_000)
-    t = F.col("_t")
-    rows = (df.withColumn("_t", F.unix_micros(ts))
-              .withColumn("_b", F.floor(t / F.lit(bucket_us))))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("_t")
-    rows = rows.withColumn("_prev", F.lag("_t").over(in_bucket))
-
-    # one row per (key, bucket): its first and last time and its latest
-    # start found inside the bucket; across buckets, the previous bucket's
-    # last time and the latest start so far
-    inner_start = F.when(F.col("_prev").isNotNull() & ((t - F.col("_prev")) > gap), t)
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    summary = (rows.groupBy(key, "_b")
-               .agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"),
-                    F.max(inner_start).alias("_inner"))
-               .withColumn("_prev_bmax", F.lag("_bmax").over(by_bucket)))
-    first_start = F.when(F.col("_prev_bmax").isNull()
-                         | ((F.col("_bmin") - F.col("_prev_bmax")) > gap), F.col("_bmin"))
-    summary = (summary.withColumn("_bstart", F.greatest(F.col("_inner"), first_start))
-               .withColumn("_carry", F.max("_bstart").over(
-                   by_bucket.rowsBetween(Window.unboundedPreceding, -1)))
-               .select(key, "_b", "_prev_bmax", "_carry"))
-
-    rows = rows.join(summary, [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bmax"))
-    start = F.when(prev.isNull() | ((t - prev) > gap), t)
-    upto_here = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = F.max(start).over(upto_here)
-    return (rows.withColumn(out_col, F.timestamp_micros(F.coalesce(local, F.col("_carry"))))
-            .drop("_t", "_b", "_prev", "_prev_bmax", "_carry"))
+    by_bucket = Window.partitionBy(key).orderBy("bucket")
+    summary = (df.groupBy(key, gap_bucket(ts, gap_seconds).alias("bucket"))
+               .agg(F.min(F.unix_micros(ts)).alias("first"), F.max(F.unix_micros(ts)).alias("last"))
+               .withColumn("before", F.lag("last").over(by_bucket)))
+    starts = F.when(F.col("before").isNull() | (F.col("first") - F.col("before") > gap_seconds * 1_000_000), F.col("first"))
+    return summary.withColumn("start", starts).select(
+        key, "bucket", F.timestamp_micros(F.max("start").over(by_bucket)).alias("session_start"))
+
+
+def session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int, times: DataFrame | None = None) -> DataFrame:
+    """Add ``session_start``: the start time of the session each row belongs to.
+    ``times`` may give the (key, ts) pairs where they are cheaper to read."""
+    found = bucket_sessions(df if times is None else times, key, ts, gap_seconds)
+    return (df.withColumn("bucket", gap_bucket(ts, gap_seconds)).join(found, [key, "bucket"]).drop("bucket"))

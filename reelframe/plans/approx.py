@@ -80,6 +80,8 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, floor:
     sizes = (ratings.groupBy(trim_text("movie_id").alias("_stratum"))
              .agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_parts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(max_stratum_rows)))))
+    checkpoint_root(ratings.sparkSession)
+    sizes = sizes.checkpoint()  # so that Spark can split the rows of a hot movie in the join
     share = F.col("_key") / F.lit(2.0**64) + 0.5
     groups = groups.join(sizes, "_stratum").withColumn(
         "_part", F.least(F.floor(share * F.col("_parts")), F.col("_parts") - 1))

@@ -95,15 +95,13 @@ def user_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     """Per user, bursts of ratings separated by more than ``gap_seconds`` of
     inactivity: start, end, rows and distinct movies of each session.
 
-    Session borders depend only on each user's distinct rating times, so
-    they are found on the narrow (user_id, rated_at) set.  Exact repeats are
-    removed by an aggregate that collapses copies before its shuffle (however
-    many copies one row has), and the distinct rows then meet their labels.
+    Session borders depend only on each user's rating times, so they are found
+    on (user_id, rated_at).  Exact repeats are removed by an aggregate that
+    collapses copies before its shuffle (however many copies one row has), and
+    the distinct rows then meet their sessions.
     """
     rows = ratings.where(F.col("rated_at").isNotNull())
-    times = rows.select("user_id", "rated_at").distinct()
-    labels = session_starts(times, "user_id", "rated_at", gap_seconds)
-    tagged = rows.distinct().join(labels, ["user_id", "rated_at"])
+    tagged = session_starts(rows.distinct(), "user_id", "rated_at", gap_seconds, rows.select("user_id", "rated_at"))
     return (tagged.groupBy("user_id", "session_start")
             .agg(F.max("rated_at").alias("session_end"),
                  F.count(F.lit(1)).alias("rating_rows"),

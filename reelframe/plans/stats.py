@@ -165,8 +165,10 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                 .groupBy("user_id", trim_text("movie_id").alias("movie_id"))
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("long")).alias("s")))
     genres = movie_genres(movies)
+    # Checkpointed, so that Spark can split the rows of a hot movie in the join.
+    checkpoint_root(ratings.sparkSession)
     genres = genres.withColumn(
-        "_first", F.col("genre") == F.min("genre").over(Window.partitionBy("movie_id")))
+        "_first", F.col("genre") == F.min("genre").over(Window.partitionBy("movie_id"))).checkpoint()
     per_genre = (per_pair.join(genres, "movie_id")
                  .groupBy("user_id", "genre")
                  .agg(F.sum("n").alias("rating_count"), F.sum("s").alias("s"),

@@ -22,6 +22,30 @@ def ratings_table(spark, rows):
     return spark.createDataFrame([(u, m, r, NOON, NOON) for u, m, r in rows], RATINGS)
 
 
+@contextlib.contextmanager
+def small_partitions(spark):
+    """Settings under which a few megabytes for one key count as skew."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def final_plan(df):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def test_epoch_seconds_of_any_length(spark):
     texts = ["0001672531200", " 1672531200 ", "1672531200000", "9" * 13, "9" * 30, "1.5", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -80,25 +104,26 @@ def test_a_hot_user_is_split(spark):
     ratings = spark.range(0, n, 1, 8).select(
         F.when(F.col("id") % 3 > 0, "7").otherwise((F.col("id") % 2000).cast("string")).alias("user_id"),
         F.sha2(F.col("id").cast("string"), 256).alias("movie_id"), F.lit(4).alias("rating"))
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
-    before = {k: spark.conf.get(k, None) for k in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+    with small_partitions(spark):
         means = core.cohort_ratings(users, ratings, "f").groupBy("movie_id").agg(F.sum("rating"))
         gaps = stats.gender_rating_gap(users, ratings)  # no movie has male raters
         for found, rows in ((means, n), (gaps, 0)):
             assert len(found.collect()) == rows
-            out = io.StringIO()
-            with contextlib.redirect_stdout(out):
-                found.explain()
-            assert "skew=true" in out.getvalue()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            assert "skew=true" in final_plan(found)
+
+
+def test_a_hot_movie_is_split(spark):
+    """Two thirds of the ratings are of one movie."""
+    movies = spark.range(2000).select(F.col("id").cast("string").alias("movie_id"), F.lit("t").alias("title"),
+                                      F.lit("Drama").alias("genres"))
+    ratings = spark.range(0, 200_000, 1, 8).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("user_id"),
+        F.when(F.col("id") % 3 > 0, "7").otherwise((F.col("id") % 2000).cast("string")).alias("movie_id"),
+        F.lit(4).alias("rating"), F.lit(NOON).alias("rated_at"), F.lit(NOON).alias("ingested_at"))
+    with small_partitions(spark):
+        for found in (stats.user_genre_affinity(ratings, movies), approx.sample_ratings_per_movie(ratings, 1.0)):
+            assert len(found.collect()) == 200_000
+            assert "skew=true" in final_plan(found)
 
 
 def test_a_failed_job_leaves_no_export(spark, scratch):
