@@ -3,6 +3,8 @@
 For every language, each piece of a fixed published vocabulary has a
 probability.  A word can be cut into pieces in many ways; its probability is
 the sum over all of them, which a forward pass over the word's bytes computes.
+Short words pass together in a matrix; for long ones only the last bytes, as
+many as the longest piece has, are kept in view.
 A text's likelihood is the product over its words, and the language with the
 greatest posterior (languages are equally likely beforehand) is predicted.
 
@@ -39,9 +41,9 @@ from reelframe.sources import read_table
 
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 SAMPLE_DOCUMENTS = 400  # about as many labelled documents per language are learned from
-SAMPLE_WORDS = 20_000  # and of their words the most frequent
-MOST_PIECE_BYTES = 8
-MOST_WORD_BYTES = 31  # longer words are scored in parts
+FITTED_AT_ONCE = 20_000  # words
+MOST_SHORT_BYTES = 31  # longer words are scored by themselves, and fitted in parts
+RESCALED_BYTES = 16
 ROUNDS = 4
 UNKNOWN = "und"
 SLICE_BYTES = 8 << 20
@@ -51,15 +53,31 @@ IS_GAP = np.ones(256, dtype=bool)
 IS_GAP[128:] = IS_GAP[ord("A"):ord("Z") + 1] = IS_GAP[ord("a"):ord("z") + 1] = False
 
 
+# A piece's code is the polynomial of its bytes, each plus one, modulo 2**64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+LENGTH_STEP = np.uint64(0xD1B54A32D192ED03)
+
+
+def piece_codes(pieces: set[bytes]) -> list[np.ndarray]:
+    """Sorted codes of the pieces, by length."""
+    def code(piece: bytes) -> int:
+        value = 0
+        for byte in piece:
+            value = (value * int(BASE) + byte + 1) % (1 << 64)
+        return value
+    return [np.array(sorted(code(p) for p in pieces if len(p) == n), dtype=np.uint64)
+            for n in range(1, max(map(len, pieces)) + 1)]
+
+
 def load_pieces(path: str | None = None) -> list[np.ndarray]:
-    """The vocabulary's pieces of up to 8 bytes, by length: sorted big-endian
-    integers.  All single bytes are pieces, so every word has a segmentation."""
+    """Codes of the vocabulary's pieces that can be part of a word with a
+    space before it.  All single bytes are pieces, so every word has a
+    segmentation."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
     with open(path, "rb") as file:
         pieces = {base64.b64decode(line.split()[0]).lower() for line in file if line.strip()}
-    pieces |= {bytes([b]) for b in range(256)}
-    return [np.array(sorted(int.from_bytes(p, "big") for p in pieces if len(p) == n), dtype=np.uint64)
-            for n in range(1, MOST_PIECE_BYTES + 1)]
+    within = {p for p in pieces if not IS_GAP[list(p.removeprefix(b" "))].any()}
+    return piece_codes(within | {bytes([b]) for b in range(256)})
 
 
 class Segmenter:
@@ -82,7 +100,7 @@ class Segmenter:
                 count = reach[start + size]
                 if not count:
                     break
-                code = code[:count] << np.uint64(8) | words[:count, start + size - 1]
+                code = code[:count] * BASE + words[:count, start + size - 1] + np.uint64(1)
                 at = np.searchsorted(table, code)
                 at[at == len(table)] = 0
                 ids = np.where(table[at] == code, at + first_ids[size - 1], self.missing) if len(table) else None
@@ -131,13 +149,51 @@ class LanguageModel:
     chances: np.ndarray
 
 
+def long_word_logs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Log-probabilities of words of any length, summed over all
+    segmentations: all words advance by one byte at a time."""
+    order = np.argsort(starts - ends, kind="stable")
+    starts, lengths = starts[order], (ends - starts)[order] + 1  # with a space before
+    sizes = np.arange(1, len(model.pieces) + 1)
+    by_length = LENGTH_STEP * sizes.astype(np.uint64)  # tells apart pieces of equal code
+    keys = np.concatenate([codes + step for codes, step in zip(model.pieces, by_length)])
+    ids = np.argsort(keys)
+    keys = keys[ids]
+    shifts = np.cumprod(np.full(len(sizes), BASE))[:, None]
+
+    view = len(sizes) + 1
+    codes = np.zeros((view, len(starts)), np.uint64)  # of the first bytes of each word
+    alpha = np.zeros((view, len(starts), len(model.languages)))
+    alpha[0] = 1
+    scale, out = np.zeros(alpha.shape[1:]), np.empty(alpha.shape[1:])
+    count = len(starts)
+    for end in range(1, int(lengths.max(initial=0)) + 1):
+        now, known = end % view, min(end, len(sizes))
+        letter = np.full(count, ord(" "), np.uint8) if end == 1 else data[starts[:count] + end - 2]
+        codes[now, :count] = codes[now - 1, :count] * BASE + letter + np.uint64(1)
+        before = (end - sizes[:known]) % view
+        wanted = codes[now, :count] - codes[before, :count] * shifts[:known] + by_length[:known, None]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        chances = model.chances[np.where(keys[at] == wanted, ids[at], len(keys))]
+        alpha[now, :count] = np.einsum("swl,swl->wl", alpha[before, :count], chances)
+        if end % RESCALED_BYTES == 0:
+            size = alpha[now, :count].copy()
+            alpha[:, :count] /= size
+            scale[:count] += np.log(size)
+        left = int(np.searchsorted(-lengths, -end))  # words longer than this
+        done = slice(left, count)
+        out[order[done]] = np.log(alpha[now, done]) + scale[done]
+        count = left
+    return out
+
+
 def cut_words(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spans of words, of which long ones are cut."""
     starts, ends = word_spans(data, rows, IS_GAP)
-    parts = -(-(ends - starts) // MOST_WORD_BYTES)
+    parts = -(-(ends - starts) // MOST_SHORT_BYTES)
     place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts, ends = np.repeat(starts, parts) + place * MOST_WORD_BYTES, np.repeat(ends, parts)
-    return starts, np.minimum(ends, starts + MOST_WORD_BYTES)
+    starts, ends = np.repeat(starts, parts) + place * MOST_SHORT_BYTES, np.repeat(ends, parts)
+    return starts, np.minimum(ends, starts + MOST_SHORT_BYTES)
 
 
 def word_matrix(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,9 +219,8 @@ def fit_languages(labelled: DataFrame, pieces_path: str | None = None,
                   documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit the model on (doc_id, text, lang).
 
-    About ``documents`` documents per language are chosen by a hash, and their
-    ``SAMPLE_WORDS`` most frequent words are learned from: a bounded amount,
-    whatever the size of the corpus.  Null texts and labels are left out.
+    About ``documents`` documents per language, chosen by a hash, are learned
+    from, whatever the size of the corpus.  Null texts and labels are left out.
     """
     checkpoint_root(labelled.sparkSession)
     labelled = labelled.filter("text is not null and lang is not null")
@@ -175,24 +230,27 @@ def fit_languages(labelled: DataFrame, pieces_path: str | None = None,
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.col("rate"))
     words = chosen.select("lang", "text").mapInArrow(_sample_words, "lang string, word binary")
     counted = words.groupBy("lang", "word").count()
-    top = counted.groupBy("lang").agg(F.slice(F.reverse(F.array_sort(F.collect_list(
-        F.struct("count", "word")))), 1, SAMPLE_WORDS).alias("words")).orderBy("lang").collect()
+    learned: dict[str, list[tuple[bytes, int]]] = {}
+    for row in counted.orderBy("lang", "word").collect():
+        learned.setdefault(row.lang, []).append((bytes(row.word), row["count"]))
     pieces = load_pieces(pieces_path)
     total = sum(len(p) for p in pieces)
-    chances = np.zeros((total + 1, len(top)))
-    for language, row in enumerate(top):
-        raw = np.frombuffer(b"".join(bytes(w.word) for w in row.words), np.uint8)
-        ends = np.cumsum([len(w.word) for w in row.words])
-        segmenter = Segmenter(pieces, *word_matrix(raw, np.append(0, ends[:-1]), ends))
-        counts = np.array([[w["count"]] for w in row.words], dtype=float)
+    chances = np.zeros((total + 1, len(learned)))
+    for language, words in enumerate(learned.values()):
+        parts = []
+        for at in range(0, len(words), FITTED_AT_ONCE):
+            part = words[at:at + FITTED_AT_ONCE]
+            raw, ends = np.frombuffer(b"".join(w for w, _ in part), np.uint8), np.cumsum([len(w) for w, _ in part])
+            parts.append((Segmenter(pieces, *word_matrix(raw, np.append(0, ends[:-1]), ends)),
+                          np.array([[n] for _, n in part], dtype=float)))
         fitted = np.full((total + 1, 1), 1 / total)
         for _ in range(ROUNDS):
             fitted[total] = 0
-            used = segmenter.expected_pieces(fitted, counts) + 0.01
+            used = sum(segmenter.expected_pieces(fitted, counts) for segmenter, counts in parts) + 0.01
             fitted = used / used.sum()
         fitted[total] = 0
         chances[:, language] = fitted[:, 0]
-    return LanguageModel([r.lang for r in top], pieces, chances)
+    return LanguageModel(list(learned), pieces, chances)
 
 
 def text_scores(column: pa.Array, model: LanguageModel) -> np.ndarray:
@@ -201,7 +259,7 @@ def text_scores(column: pa.Array, model: LanguageModel) -> np.ndarray:
     hashes, rows, places = [], [], []
     for low, part, row_starts in word_parts(data, offsets):
         part = FOLD_CASE[part]
-        starts, ends = cut_words(part, row_starts)
+        starts, ends = word_spans(part, row_starts, IS_GAP)
         hashed = span_hashes(part, starts, ends)
         new, first = np.unique(hashed, return_index=True)
         hashes.append(hashed)
@@ -214,10 +272,15 @@ def text_scores(column: pa.Array, model: LanguageModel) -> np.ndarray:
     starts, ends = (np.concatenate([p[i] for p in places])[first] for i in (1, 2))
     logs = np.zeros((len(known), len(model.languages)))
     folded = FOLD_CASE[data]
-    for at in range(0, len(known), 50_000):
-        words, lengths = word_matrix(folded, starts[at:at + 50_000], ends[at:at + 50_000])
-        logs[at:at + 50_000] = np.log(np.maximum(
-            Segmenter(model.pieces, words, lengths).word_chances(model.chances), 1e-300))
+    short = np.flatnonzero(ends - starts <= MOST_SHORT_BYTES)
+    for at in range(0, len(short), 50_000):
+        part = short[at:at + 50_000]
+        segmenter = Segmenter(model.pieces, *word_matrix(folded, starts[part], ends[part]))
+        with np.errstate(divide="ignore"):
+            logs[part] = np.log(segmenter.word_chances(model.chances))
+    # Long words, and those whose chances are too small for a number.
+    long = np.flatnonzero((ends - starts > MOST_SHORT_BYTES) | np.isinf(logs).any(axis=1))
+    logs[long] = long_word_logs(folded, starts[long], ends[long], model)
     for own, row in zip(hashes, rows):
         at = np.searchsorted(known, own)
         for language in range(scores.shape[1]):
@@ -229,7 +292,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and lang_score (the posterior, 0 to 1) from text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if no language was learned.  Columns of these names are replaced.
+    every text if no language was learned.  Of languages that fit equally well,
+    the first in byte order is predicted.  Rows that repeat get the same result.
+    Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     letter = regex.compile(r"\p{L}")

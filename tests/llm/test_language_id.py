@@ -22,11 +22,12 @@ def all_cuts(word):
 
 def test_forward_sums_all_segmentations():
     random.seed(1)
-    strings = sorted({b"a", b"b", b" ", b"ab", b" a", b"ba", b"aba", b" ab", b"bbb"}, key=lambda p: (len(p), p))
-    pieces = [np.array(sorted(int.from_bytes(p, "big") for p in strings if len(p) == n), np.uint64) for n in range(1, 9)]
+    strings = {b"a", b"b", b" ", b"ab", b" a", b"ba", b"aba", b" ab", b"bbb", b"abababbbab"}
+    pieces = language_id.piece_codes(strings)
+    strings = [p for codes in pieces for c in codes for p in strings if int(c) in language_id.piece_codes({p})[-1]]
     chances = np.append(np.random.default_rng(1).random((len(strings), 2)), [[0, 0]], axis=0)
     chance = dict(zip(strings, chances))
-    words = ["".join(random.choice("ab") for _ in range(random.randrange(1, 9))) for _ in range(40)]
+    words = ["".join(random.choice("ab") for _ in range(random.randrange(1, 9))) for _ in range(40)] + ["babababbbaba"]
     raw = np.frombuffer("".join(words).encode(), np.uint8)
     ends = np.cumsum([len(w) for w in words])
     segmenter = language_id.Segmenter(pieces, *language_id.word_matrix(raw, np.append(0, ends[:-1]), ends))
@@ -34,11 +35,42 @@ def test_forward_sums_all_segmentations():
     for word, got in zip(words, found):
         wanted = sum(np.prod([chance.get(p, np.zeros(2)) for p in cut], axis=0) for cut in all_cuts(b" " + word.encode()))
         assert got == pytest.approx(wanted)
+    model = language_id.LanguageModel(["x", "y"], pieces, chances)
+    assert np.exp(language_id.long_word_logs(raw, np.append(0, ends[:-1]), ends, model)) == pytest.approx(found)
     used = segmenter.expected_pieces(chances, np.ones((len(words), 1)))
     lengths = np.array([len(p) for p in strings])
     assert lengths @ used[:-1] == pytest.approx([len(raw) + len(words)] * 2)  # every byte is in one piece
 
 
+def test_long_words_count_all_segmentations():
+    """Words longer than the view, against a sum over the last piece."""
+    strings = {b" ", b"a", b"b", b"ab", b"bab", b"aabbaabbaabb"}
+    pieces = language_id.piece_codes(strings)
+    chances = np.append(np.random.default_rng(2).random((len(strings), 1)) / 4, [[0]], axis=0)
+    order = [p for codes in pieces for c in codes for p in strings if int(c) in language_id.piece_codes({p})[-1]]
+    chance = dict(zip(order, chances[:, 0]))
+    random.seed(5)
+    words = [bytes(random.choice(b"ab") for _ in range(n)) for n in (1, 32, 33, 200, 900)] + [b"aabb" * 100]
+    wanted = []
+    for word in words:
+        text, logs = b" " + word, [0.0]
+        for end in range(1, len(text) + 1):
+            ways = [logs[end - len(p)] + np.log(c) for p, c in chance.items() if text[:end].endswith(p)]
+            logs.append(np.logaddexp.reduce(ways))
+        wanted.append(logs[-1])
+    ends = np.cumsum([len(w) for w in words])
+    model = language_id.LanguageModel(["x"], pieces, chances)
+    found = language_id.long_word_logs(np.frombuffer(b"".join(words), np.uint8), np.append(0, ends[:-1]), ends, model)
+    assert found[:, 0] == pytest.approx(wanted)
+
+
+def test_equal_languages_go_by_name(spark):
+    rows = [(i, "same words here", lang, None, None) for i, lang in enumerate(["b", "a", "b", "a"])]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()
+    assert {(r.lang_pred, round(r.lang_score, 6)) for r in found} == {("a", 0.5)}
+
+
 def test_held_out_accuracy(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     found = language_id.run_document_languages(spark, data_dir("sf0.01"))
