@@ -1,21 +1,22 @@
 """Scoring texts with a log-bilinear neural language model.
 
 The model predicts a token from the four before it: their vectors, weighted by
-position, add up to a prediction.  Every word that occurs OWN_COUNT times in
-training has vectors of its own, so their number grows with the corpus; rarer
-words share those of a group with like endings and follow their counts in it.
+position, add up to a prediction.  Its table of vectors has a fixed size: the
+most frequent words have vectors of their own, and all others share those of a
+slot, chosen by a word's ending and a hash.  Within a slot words follow their
+exact counts, which grow with the corpus.
 
 A token's probability is that of its class times that of the token within the
-class.  The most frequent words, the end of a text and the groups of rare words
-are classes of their own; other classes hold words of like frequency, and the
-larger the rarer they are, which keeps both softmaxes short.  Training is by
-noise-contrastive estimation in numpy, for classes and for words: every
-partition trains on its own texts and the vectors are averaged, in two rounds
-that together read every training text once.  Scoring sums over all classes and
-over all words of the token's class, so probabilities are normalised.
-
-Word counts cover all training texts.  Those of words with vectors and of the
-next most frequent ones are sent to all tasks; rarer words meet theirs in a join.
+class.  The most frequent words and the end of a text are classes of their own;
+other classes hold words of like frequency and ending, or the slots of an ending,
+which keeps both softmaxes short.  Training is by noise-contrastive estimation
+in numpy, for classes and for words: every partition trains on its own texts and
+the vectors are averaged, in two rounds that together read every training text
+once.  Scoring sums over all classes and over all words of the token's class, so
+probabilities are normalised.
+
+Word counts cover all training texts.  A bounded number of the most frequent ones
+is sent to all tasks; rarer words meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -34,53 +35,58 @@ from reelframe.session import checkpoint_root
 from reelframe.sources import read_table
 
 FREQUENT_WORDS = 1 << 8  # classes of one word
-OWN_COUNT = 5  # occurrences from which a word has vectors of its own
+OWN_COUNT = 5  # occurrences from which a word may have vectors of its own
+OWN_WORDS = 1 << 13  # at most
 CLASS_SIZE = 4  # times the root of the frequency rank
-GROUPS = 64
+GROUPS = 64  # of rarer words, by their endings
+SLOTS = 1 << 7  # of each group, by a hash of the word
+RARE = GROUPS * SLOTS
 CONTEXT = 4
-WIDTH = 32
+WIDTH = 15  # and a bias
 NOISE = 64
-WORD_NOISE = 4
-BATCH = 2048
+WORD_NOISE = 2
+BATCH = 1024
+SHORT_RUN = 4
 SCORED_AT_ONCE = 256
 RATE = 0.1
-FIRST_SQUARE = 0.01
+FIRST_SQUARE = 0.1
 ROUNDS = 2
 MERGED_ROWS = 4096
 SHARED_COUNTS = 1_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 END_HASH = 0  # stands for the end of a text in the table of counts
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and ending groups of all words, and the number of words per row."""
+    """Hashes and slots of all words, and the number of words per row."""
     data, offsets = utf8(column)
-    hashes, groups, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    hashes, slots, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for low, part, rows in word_parts(data, offsets):
         part = FOLD_CASE[part]
         starts, ends = word_spans(part, rows)
         last = part[ends - 1].astype(np.uint64)
         before = np.where(ends - starts > 1, part[ends - 2], np.uint8(0)).astype(np.uint64)
         hashes.append(span_hashes(part, starts, ends))
-        groups.append((mix(last << np.uint64(8) | before) % np.uint64(GROUPS)).astype(np.int64))
+        ending = mix(last << np.uint64(8) | before) % np.uint64(GROUPS)
+        slots.append((ending * np.uint64(SLOTS) + hashes[-1] % np.uint64(SLOTS)).astype(np.int64))
         places.append(starts + low)
-    return np.concatenate(hashes), np.concatenate(groups), np.diff(np.searchsorted(np.concatenate(places), offsets))
+    return np.concatenate(hashes), np.concatenate(slots), np.diff(np.searchsorted(np.concatenate(places), offsets))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """hash, word_group and n of every distinct token of the texts; a text's
+    """hash, word_slot and n of every distinct token of the texts; a text's
     end is a token with hash 0."""
     def count(batches):
         for batch in batches:
             for first, last in row_slices(utf8(batch.column(0))[1], SLICE_BYTES):
-                hashes, groups, counts = words_of(batch.column(0).slice(first, last - first))
+                hashes, slots, counts = words_of(batch.column(0).slice(first, last - first))
                 found, at, times = np.unique(hashes, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.append(found, np.uint64(END_HASH)).view(np.int64)),
-                     pa.array(np.append(groups[at], -1)), pa.array(np.append(times, len(counts)))],
-                    names=["hash", "word_group", "times"])
-    counted = texts.select("text").mapInArrow(count, "hash long, word_group long, times long")
-    return counted.groupBy("hash").agg(F.max("word_group").alias("word_group"), F.sum("times").alias("n"))
+                     pa.array(np.append(slots[at], -1)), pa.array(np.append(times, len(counts)))],
+                    names=["hash", "word_slot", "times"])
+    counted = texts.select("text").mapInArrow(count, "hash long, word_slot long, times long")
+    return counted.groupBy("hash").agg(F.max("word_slot").alias("word_slot"), F.sum("times").alias("n"))
 
 
 @dataclass
@@ -89,7 +95,7 @@ class Vocabulary:
 
     ``hashes`` (sorted), ``counts`` and ``tokens`` hold the most frequent words;
     words beyond have fewer than ``least``.  Tokens are numbered by class: words
-    with vectors of their own, ending groups, the end of a text.  In ``tokens``,
+    with vectors of their own, slots, the end of a text.  In ``tokens``,
     a word without vectors has -1.
     """
     hashes: np.ndarray
@@ -101,22 +107,22 @@ class Vocabulary:
     ends: int  # training texts
     chances: np.ndarray  # of each token among all
     starts: np.ndarray  # the first token of each class, and the number of tokens
-    group_sizes: np.ndarray  # smoothed number of occurrences in each ending group
+    slot_sizes: np.ndarray  # smoothed number of occurrences in each slot
 
     @property
     def own(self) -> int:
-        """Words with vectors of their own; the ending groups follow them."""
-        return len(self.chances) - GROUPS - 1
+        """Words with vectors of their own; the slots follow them."""
+        return len(self.chances) - RARE - 1
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places of the words in the tables, -1 if not there."""
         return find_sorted(self.hashes, hashes)
 
-    def tokens_at(self, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    def tokens_at(self, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
         if not len(self.tokens):
-            return self.own + groups
+            return self.own + slots
         tokens = self.tokens[places]
-        return np.where((places >= 0) & (tokens >= 0), tokens, self.own + groups)
+        return np.where((places >= 0) & (tokens >= 0), tokens, self.own + slots)
 
 
 def arrange_classes(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +154,7 @@ def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
+    """Gather the counts of at most ``shared`` words, and sums of all others."""
     sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n"))
     least, held = 1 << 62, 0
     for row in sizes.toLocalIterator():  # word counts take few distinct values
@@ -155,32 +162,35 @@ def build_vocabulary(counts: DataFrame, shared: int) -> Vocabulary:
         if held > shared:
             break
         least = row.n
-    least = min(least, OWN_COUNT)
     table = counts.filter((F.col("hash") != END_HASH) & (F.col("n") >= least)).toArrow()
-    hashes = table["hash"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    hashes, known, groups = hashes[order], table["n"].to_numpy()[order], table["word_group"].to_numpy()[order]
-
-    group_n, group_words = np.zeros(GROUPS), np.zeros(GROUPS)
-    total = distinct = ends = 0
-    for row in counts.groupBy("word_group").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        total, distinct = total + row.n, distinct + row.words
-        if row.word_group < 0:
+    slot_n, slot_words, ends = np.zeros(RARE, np.int64), np.zeros(RARE, np.int64), 0
+    for row in counts.groupBy("word_slot").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        if row.word_slot < 0:
             ends = row.n
         else:
-            group_n[row.word_group], group_words[row.word_group] = row.n, row.words
+            slot_n[row.word_slot], slot_words[row.word_slot] = row.n, row.words
+    return arrange_vocabulary(table["hash"].to_numpy().view(np.uint64), table["n"].to_numpy(),
+                              table["word_slot"].to_numpy(), least, slot_n, slot_words, ends)
+
+
+def arrange_vocabulary(hashes: np.ndarray, known: np.ndarray, slots: np.ndarray, least: int,
+                       slot_n: np.ndarray, slot_words: np.ndarray, ends: int) -> Vocabulary:
+    """Choose the words with vectors of their own and number all tokens."""
+    total, distinct = int(slot_n.sum()) + ends, int(slot_words.sum()) + (ends > 0)
+    order = np.argsort(hashes)
+    hashes, known, slots = hashes[order], known[order], slots[order]
     own = np.flatnonzero(known >= OWN_COUNT)
-    own = own[np.lexsort((hashes[own], -known[own]))]
-    order, starts = arrange_classes(groups[own])
+    own = own[np.lexsort((hashes[own], -known[own]))][:OWN_WORDS]
+    order, starts = arrange_classes(slots[own] // SLOTS)
     own = own[order]
     tokens = np.full(len(hashes), -1, np.int32)
     tokens[own] = np.arange(len(own))
-    group_n -= np.bincount(groups[own], known[own], GROUPS)  # words with vectors leave their ending group
-    group_words -= np.bincount(groups[own], minlength=GROUPS)
-    chances = np.concatenate([known[own], group_n, [ends]]) + 0.1
+    slot_n = slot_n - np.bincount(slots[own], known[own], RARE)  # words with vectors leave their slot
+    slot_words = slot_words - np.bincount(slots[own], minlength=RARE)
+    chances = np.concatenate([known[own], slot_n, [ends]]) + 0.1
     return Vocabulary(hashes, known, tokens, least, total, distinct, ends, chances / chances.sum(),
-                      np.concatenate([starts, np.arange(len(own), len(chances) + 1)]),
-                      group_n + 0.1 * (group_words + 1))
+                      np.concatenate([starts, np.arange(len(own), len(chances), SLOTS), [len(chances)]]),
+                      slot_n + 0.1 * (slot_words + 1))
 
 
 @dataclass
@@ -217,85 +227,117 @@ class LogBilinear:
         return model
 
     def predict(self, around: np.ndarray) -> np.ndarray:
-        """The sum of the context's vectors, weighted by position, and a one
-        that the biases are multiplied with."""
-        predicted = around[0] * self.table[self.position_at]
+        """For each token but the first CONTEXT ones, the vectors of those
+        before it, weighted by position and added up, and a one that the
+        biases are multiplied with."""
+        count = len(around) - CONTEXT
+        predicted = around[CONTEXT - 1:CONTEXT - 1 + count] * self.table[self.position_at]
         for i in range(1, CONTEXT):
-            predicted += around[i] * self.table[self.position_at + i]
+            predicted += around[CONTEXT - 1 - i:CONTEXT - 1 - i + count] * self.table[self.position_at + i]
         predicted[:, WIDTH] = 1
         return predicted
 
-    def log_chances(self, before: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Normalised natural log-probabilities of the targets.  Tokens of one
-        class are scored together, in parts that fit into a processor's cache."""
-        out = np.empty(len(targets))
-        kinds = self.class_of[targets]
-        order = np.argsort(kinds, kind="stable")
-        limits = np.searchsorted(kinds[order], np.arange(len(self.sizes) + 1))
+    def log_chances(self, stream: np.ndarray) -> np.ndarray:
+        """Normalised natural log-probabilities of all tokens but the first
+        CONTEXT ones; 0 for what stands before a text.  Parts of the work fit
+        into a processor's cache; tokens of one class are scored together."""
+        targets = stream[CONTEXT:]
+        predicted = np.empty((len(targets), WIDTH + 1), np.float32)
+        out = np.zeros(len(targets))
+        kinds = np.append(self.class_of, len(self.sizes))[targets]
         classes = np.ascontiguousarray(self.table[self.classes_at:self.words_at].T)
-        for kind in np.flatnonzero(np.diff(limits)):
+        for at in range(0, len(targets), SCORED_AT_ONCE):
+            part = slice(at, min(at + SCORED_AT_ONCE, len(targets)))
+            predicted[part] = self.predict(self.table.take(stream[at:part.stop + CONTEXT], axis=0))
+            out[part] = log_softmax(predicted[part] @ classes, np.minimum(kinds[part], len(self.sizes) - 1))
+        order = np.argsort(kinds.astype(np.uint16), kind="stable")
+        limits = np.searchsorted(kinds[order], np.arange(len(self.sizes) + 1))
+        for kind in np.flatnonzero((np.diff(limits) > 0) & (self.sizes > 1)):
             first, size = self.starts[kind], self.sizes[kind]
             words = self.table[self.words_at + first:self.words_at + first + size].T
             for at in range(limits[kind], limits[kind + 1], SCORED_AT_ONCE):
                 part = order[at:min(at + SCORED_AT_ONCE, limits[kind + 1])]
-                predicted = self.predict(self.table.take(before[part].T, axis=0))
-                out[part] = log_softmax(predicted @ classes, kind)
-                if size > 1:
-                    out[part] += log_softmax(predicted @ words, targets[part] - first)
+                out[part] += log_softmax(predicted.take(part, axis=0) @ words, targets[part] - first)
+        out[targets == len(self.class_of)] = 0
         return out
 
-    def learn(self, before: np.ndarray, targets: np.ndarray, noise: np.ndarray, log_noise: np.ndarray,
-              random: np.random.Generator) -> None:
-        """One step of noise-contrastive estimation: tell each target's class
-        from noise classes, which the batch shares, and each target from other
-        words of its class.  ``log_noise`` is the log of the expected number of
-        noise classes of each kind."""
-        around = self.table.take(before.T, axis=0)
-        predicted, kinds = self.predict(around), self.class_of[targets]
-        wanted, others = self.table[self.classes_at + kinds], self.table[self.classes_at + noise]
+    def learn(self, stream: np.ndarray, noise: np.ndarray, log_noise: np.ndarray, random: np.random.Generator) -> None:
+        """One step of noise-contrastive estimation on all tokens but the
+        first CONTEXT ones: tell each token's class from noise classes, which
+        the batch shares, and each token from other words of its class.
+        ``log_noise`` is the log of the expected number of noise classes of
+        each kind."""
+        around = self.table.take(stream, axis=0)
+        predicted, targets = self.predict(around), stream[CONTEXT:]
+        no_target = np.flatnonzero(targets == len(self.class_of))
+        kinds = self.class_of.take(targets, mode="clip")
+        wanted, others = self.table.take(self.classes_at + kinds, axis=0), self.table[self.classes_at + noise]
         true = chance_of_error(log_noise[kinds] - np.einsum("ij,ij->i", predicted, wanted))
-        false = -chance_of_error(predicted @ others.T - log_noise[noise])
-        steps = false @ others + true[:, None] * wanted
+        false = chance_of_error(predicted @ others.T - log_noise[noise])
+        true[no_target] = false[no_target] = 0
+        wanted *= true[:, None]
+        steps = wanted - false @ others
 
         inner = np.flatnonzero(self.sizes[kinds] > 1)
-        sizes, within = self.sizes[kinds[inner]][:, None], predicted[inner]
-        drawn = self.starts[kinds[inner]][:, None] + (random.random((len(inner), WORD_NOISE)) * sizes).astype(np.int64)
-        words = self.words_at + np.concatenate([targets[inner][:, None], drawn], axis=1)
-        vectors = self.table.take(words, axis=0)
-        scores = (vectors @ within[:, :, None])[:, :, 0] - np.log(WORD_NOISE / sizes).astype(np.float32)
-        scores[:, 0] *= -1
-        errors = chance_of_error(scores)
-        errors[:, 1:] *= -1
-        steps[inner] += (errors[:, None, :] @ vectors)[:, 0]
+        first, sizes, within = self.starts[kinds[inner]], self.sizes[kinds[inner]], predicted[inner]
+        log_rate = np.log(WORD_NOISE / sizes).astype(np.float32)
+        rows, changes, inner_steps = [], [], np.zeros_like(within)
+        for i in range(WORD_NOISE + 1):
+            word = self.words_at + (first + (random.random(len(inner)) * sizes).astype(np.int64) if i else targets[inner])
+            vectors = self.table.take(word, axis=0)
+            scores = np.einsum("ij,ij->i", vectors, within) - log_rate
+            error = -chance_of_error(scores) if i else chance_of_error(-scores)
+            vectors *= error[:, None]
+            inner_steps += vectors
+            rows.append(word)
+            changes.append(error[:, None] * within)
+        steps[inner] += inner_steps
         steps[:, WIDTH] = 0
 
-        weights = self.table[self.position_at:self.classes_at, None]
-        self.move(np.concatenate([before.T.ravel(), np.arange(self.position_at, self.classes_at),
-                                  self.classes_at + kinds, words.T.ravel(), self.classes_at + noise]),
-                  np.concatenate([(steps * weights).reshape(-1, WIDTH + 1), np.einsum("ij,kij->kj", steps, around),
-                                  true[:, None] * predicted,
-                                  (errors.T[:, :, None] * within).reshape(-1, WIDTH + 1), false.T @ predicted]),
-                  before.size + CONTEXT + len(kinds) + len(words))
+        to_context, to_positions = np.zeros_like(around), []
+        for i in range(CONTEXT):
+            at = slice(CONTEXT - 1 - i, CONTEXT - 1 - i + len(steps))
+            to_context[at] += steps * self.table[self.position_at + i]
+            to_positions.append(np.einsum("ij,ij->j", steps, around[at]))
+        self.move(np.concatenate([stream, np.arange(self.position_at, self.classes_at), self.classes_at + kinds,
+                                  *rows, self.classes_at + noise]),
+                  np.concatenate([to_context, to_positions, true[:, None] * predicted, *changes, -(false.T @ predicted)]),
+                  len(stream) + CONTEXT + len(kinds) + len(inner))
 
     def move(self, rows: np.ndarray, steps: np.ndarray, read: int) -> None:
         """Add up the steps of each row and take them, the shorter the more
         the row has moved before.  The first ``read`` rows are no noise."""
         if self.squares is None:
-            self.squares = np.full(self.table.shape, FIRST_SQUARE, np.float32)
+            self.squares = np.full(len(self.table), FIRST_SQUARE, np.float32)
             self.times = np.zeros(len(self.table), np.float32)
-        order = np.argsort(rows)
+        order = np.argsort(rows.astype(np.uint16), kind="stable")  # short integers are sorted by counting
         rows = rows[order]
         first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        step, rows = np.add.reduceat(steps.take(order, axis=0), first, axis=0), rows[first]
+        step, rows = sum_runs(steps, order, first), rows[first]
         self.times[rows] += np.add.reduceat((order < read).astype(np.float32), first)
-        squares = self.squares.take(rows, axis=0)
-        squares += step * step
-        self.squares[rows] = squares
-        step *= RATE / np.sqrt(squares, out=squares)
+        self.squares[rows] += np.einsum("ij,ij->i", step, step) / (WIDTH + 1)
+        step *= (RATE / np.sqrt(self.squares[rows]))[:, None]
         step += self.table.take(rows, axis=0)
         self.table[rows] = step
 
 
+def sum_runs(values: np.ndarray, order: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows, taken in the order given; ``first`` says where
+    runs start.  Most runs are short, so their first rows are added one by one."""
+    counts = np.diff(np.append(first, len(order)))
+    sums = values.take(order[first], axis=0)
+    for i in range(1, SHORT_RUN):
+        runs = np.flatnonzero(counts > i)
+        sums[runs] += values.take(order[first[runs] + i], axis=0)
+    runs = np.flatnonzero(counts > SHORT_RUN)
+    if len(runs):
+        left = counts[runs] - SHORT_RUN
+        starts = np.cumsum(left) - left
+        places = np.arange(left.sum()) + np.repeat(first[runs] + SHORT_RUN - starts, left)
+        sums[runs] += np.add.reduceat(values.take(order[places], axis=0), starts, axis=0)
+    return sums
+
+
 def log_softmax(scores: np.ndarray, at: np.ndarray | int) -> np.ndarray:
     """Normalised log of one score of each row, in the array given."""
     own = scores[np.arange(len(scores)), at].astype(np.float64)
@@ -310,18 +352,14 @@ def chance_of_error(scores: np.ndarray) -> np.ndarray:
     return np.reciprocal(scores, out=scores)
 
 
-def token_stream(tokens: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts, targets and rows of all tokens of a batch, each text's words
-    and its end.  The token after ``end`` stands before a text."""
+def token_stream(tokens: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' words and ends in one row, and the row of each token from the
+    first text on.  CONTEXT times the token after ``end`` stands before each text."""
     rows = np.arange(len(counts))
-    row = np.repeat(rows, counts)
-    places = np.arange(len(tokens)) + row * (CONTEXT + 1) + CONTEXT
-    ends = np.cumsum(counts) + rows * (CONTEXT + 1) + CONTEXT
+    places = np.arange(len(tokens)) + (np.repeat(rows, counts) + 1) * CONTEXT + np.repeat(rows, counts)
     stream = np.full(len(tokens) + len(counts) * (CONTEXT + 1), end + 1, dtype=np.int64)
-    stream[places], stream[ends] = tokens, end
-    targets = np.concatenate([places, ends])
-    before = np.stack([stream[targets - i] for i in range(1, CONTEXT + 1)], axis=1)
-    return before, stream[targets], np.concatenate([row, rows])
+    stream[places], stream[np.cumsum(counts + CONTEXT + 1) - 1] = tokens, end
+    return stream, np.repeat(rows, counts + CONTEXT + 1)[CONTEXT:]
 
 
 def learn_batches(model: LogBilinear, words: Vocabulary, batches) -> None:
@@ -331,14 +369,13 @@ def learn_batches(model: LogBilinear, words: Vocabulary, batches) -> None:
     log_noise = np.log(chances * NOISE).astype(np.float32)
     for batch in batches:
         for first, last in row_slices(utf8(batch.column(0))[1], SLICE_BYTES):
-            hashes, groups, counts = words_of(batch.column(0).slice(first, last - first))
-            before, targets, _ = token_stream(words.tokens_at(words.find(hashes), groups), counts, words.own + GROUPS)
-            order = random.permutation(len(targets))
-            noise = random.choice(len(chances), (len(order) // BATCH + 1, NOISE), p=chances)
-            for i, negatives in enumerate(noise):
-                chosen = order[i * BATCH:(i + 1) * BATCH]
-                if len(chosen):
-                    model.learn(before[chosen], targets[chosen], negatives, log_noise, random)
+            hashes, slots, counts = words_of(batch.column(0).slice(first, last - first))
+            stream, _ = token_stream(words.tokens_at(words.find(hashes), slots), counts, words.own + RARE)
+            noise = random.choice(len(chances), (len(stream) // BATCH + 1, NOISE), p=chances)
+            for at in random.permutation(len(noise)):
+                part = stream[at * BATCH:(at + 1) * BATCH + CONTEXT]
+                if len(part) > CONTEXT:
+                    model.learn(part, noise[at], log_noise, random)
 
 
 MERGED = "block long, places binary, times binary, vectors binary"
@@ -412,16 +449,16 @@ def _score(vocabulary, model):
         for batch in batches:
             for first, last in row_slices(utf8(batch.column(1))[1], SLICE_BYTES):
                 part = batch.slice(first, last - first)
-                hashes, groups, counts = words_of(part.column(1))
+                hashes, slots, counts = words_of(part.column(1))
                 places = words.find(hashes)
-                tokens = words.tokens_at(places, groups)
-                before, targets, token_rows = token_stream(tokens, counts, words.own + GROUPS)
-                logs = lm.log_chances(before, targets)
+                tokens = words.tokens_at(places, slots)
+                stream, token_rows = token_stream(tokens, counts, words.own + RARE)
+                logs = lm.log_chances(stream)
                 row, n = np.repeat(np.arange(len(counts)), counts), len(counts)
                 found = places >= 0
                 times = np.where(found, words.counts[places], 0) if len(words.counts) else np.zeros(len(places))
                 plain = np.where(found, np.log10(times + 0.1), 0)
-                within = np.where(tokens >= words.own, plain - np.log10(words.group_sizes[groups]), 0)
+                within = np.where(tokens >= words.own, plain - np.log10(words.slot_sizes[slots]), 0)
                 base = np.bincount(row, plain, n) + np.log10(words.ends + 0.1) - (counts + 1) * log_total
                 own = np.bincount(token_rows, logs, n) / np.log(10) + np.bincount(row, within, n)
                 known = np.bincount(row, found, n).astype(np.int64) + int(words.ends > 0)

@@ -56,11 +56,28 @@ def test_probabilities_are_normalised():
     model = neural_lm.LogBilinear.start(np.full(5001, 1 / 5001), np.append(starts, [5000, 5001]))
     random = np.random.default_rng(1)
     model.table += random.normal(0, 0.3, model.table.shape).astype(np.float32)
-    before = random.integers(0, 5002, (1, neural_lm.CONTEXT))
-    logs = model.log_chances(np.repeat(before, 5001, axis=0), np.arange(5001))
+    before = random.integers(0, 5002, neural_lm.CONTEXT)
+    logs = [model.log_chances(np.append(before, token))[0] for token in range(5001)]
     assert np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_runs_are_summed():
+    random = np.random.default_rng(4)
+    rows, values = random.zipf(1.5, 3000) % 500, random.normal(size=(3000, 3))
+    order = np.argsort(rows, kind="stable")
+    found, first = np.unique(rows[order], return_index=True)
+    wanted = [values[rows == row].sum(axis=0) for row in found]
+    assert np.allclose(neural_lm.sum_runs(values, order, first), wanted)
+
+
+def test_texts_are_parted_in_the_stream():
+    stream, rows = neural_lm.token_stream(np.array([5, 6, 7]), np.array([2, 0, 1]), end=9)
+    start = [10] * neural_lm.CONTEXT
+    assert stream.tolist() == [*start, 5, 6, 9, *start, 9, *start, 7, 9]
+    real = stream[neural_lm.CONTEXT:] < 10
+    assert rows[real].tolist() == [0, 0, 0, 1, 2, 2]
+
+
 def test_rare_words_are_learned_from_context(spark):
     # Made-up words with one ending, each always followed by the same other one.
     pairs = [(f"a{i}xx", f"b{i}xx") for i in range(1000)]
