@@ -135,6 +135,7 @@ JOBS: dict[str, Job] = {
     "stream_late_rating_monitor": Job(streams.run_stream_late_rating_monitor,
                                       streams.STREAM_LATE_RATING_MONITOR_SQL),
     "stream_windowed_top_movies": Job(streams.run_stream_windowed_top_movies),
+    "stream_rating_bursts": Job(streams.run_stream_rating_bursts, streams.STREAM_RATING_BURSTS_SQL),
     "stream_ingest_ratings": Job(streams.run_stream_ingest_ratings, feeds.LOAD_RATINGS_FROM_LINES_SQL),
     "stream_apply_user_updates": Job(streams.run_stream_apply_user_updates,
                                      profiles.APPLY_USER_UPDATES_SQL),

@@ -197,26 +197,33 @@ def stream_late_rating_monitor(ratings_stream: DataFrame, table_path: str, check
 DAY_MOVIE_SCHEMA = T.StructType([
     T.StructField("rating_date", T.DateType()),
     T.StructField("movie_id", T.StringType()),
+    T.StructField("known_day", T.TimestampType()),
     T.StructField("rating_count", T.LongType()),
-    T.StructField("avg_rating", T.DoubleType()),
+    T.StructField("total", T.LongType()),
 ])
+DAY_MOVIE_KEYS = DAY_MOVIE_SCHEMA.names[:3]
 
 
 def daily_movie_counts(ratings: DataFrame, watermark_hours: int = 48) -> DataFrame:
-    """Ratings per (UTC day, movie) under a watermark on rated_at."""
-    rows = ratings.where(F.col("rated_at").isNotNull() & F.col("rating").isNotNull())
+    """Ratings per (UTC day, movie), in parts that add up.  The watermark
+    follows the earlier of rated_at and ingested_at, so a rating dated ahead of
+    its arrival can't close the days before it."""
+    rows = (ratings.where(F.col("rated_at").isNotNull() & F.col("rating").isNotNull())
+            .withColumn("known_at", F.least("rated_at", "ingested_at")))
     if ratings.isStreaming:
-        rows = rows.withWatermark("rated_at", f"{watermark_hours} hours")
-    agg = (rows.groupBy(F.window("rated_at", "1 day").alias("w"),
-                        trim_text("movie_id").alias("movie_id"))
-           .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating")))
-    return agg.select(utc_date(F.col("w.start")).alias("rating_date"), "movie_id",
-                      "rating_count", "avg_rating")
+        rows = rows.withWatermark("known_at", f"{watermark_hours} hours")
+    parts = (rows.groupBy(F.window("known_at", "1 day").alias("known"), trim_text("movie_id").alias("movie_id"),
+                          utc_date("rated_at").alias("rating_date"))
+             .agg(F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("long")).alias("total")))
+    return parts.withColumn("known_day", F.col("known.start")).select(*DAY_MOVIE_SCHEMA.names)
 
 
-def top_movies_per_day(day_movie: DataFrame, k: int = 10) -> DataFrame:
+def top_movies_per_day(parts: DataFrame, k: int = 10) -> DataFrame:
     """The published list: per day, the ``k`` most-rated movies (then higher
     mean, then movie id)."""
+    day_movie = (parts.groupBy("rating_date", "movie_id")
+                 .agg(F.sum("rating_count").alias("rating_count"),
+                      (F.sum("total") / F.sum("rating_count")).alias("avg_rating")))
     ranked = top_k_per_group(day_movie, ["rating_date"],
                              [F.desc("rating_count"), F.desc("avg_rating"), F.asc("movie_id")], k)
     return ranked.select("rating_date", "rank", "movie_id", "rating_count", "avg_rating")
@@ -228,7 +235,7 @@ def stream_windowed_top_movies(ratings_stream: DataFrame, table_path: str, check
     is :func:`top_movies_per_day` over the table.  Rows later than the
     watermark are dropped by design."""
     return _start(daily_movie_counts(ratings_stream, watermark_hours),
-                  upsert_sink(table_path, ["rating_date", "movie_id"]), checkpoint, "update", trigger)
+                  upsert_sink(table_path, DAY_MOVIE_KEYS), checkpoint, "update", trigger)
 
 
 # -- landing files -------------------------------------------------------------

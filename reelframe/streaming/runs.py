@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelframe.session import scratch_path
 from reelframe.sources.tables import read_table
-from reelframe.streaming import jobs
+from reelframe.streaming import bursts, jobs
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -58,8 +58,13 @@ def run_stream_windowed_top_movies(spark: SparkSession, tables_dir: str) -> Data
     _finish(jobs.stream_windowed_top_movies(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint"))
     return jobs.top_movies_per_day(
-        jobs.read_table_state(spark, f"{base}/table", jobs.DAY_MOVIE_SCHEMA,
-                              ["rating_date", "movie_id"]))
+        jobs.read_table_state(spark, f"{base}/table", jobs.DAY_MOVIE_SCHEMA, jobs.DAY_MOVIE_KEYS))
+
+
+def run_stream_rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = scratch_path(spark, "stream-rating-bursts")
+    _finish(bursts.stream_rating_bursts(_ratings_stream(spark, tables_dir), f"{base}/table", f"{base}/checkpoint"))
+    return bursts.read_bursts(spark, f"{base}/table")
 
 
 def run_stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +105,16 @@ SELECT CAST(timezone('UTC', rated_at) AS DATE) AS rating_date, count(*) AS rows,
        count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(rated_at) > 30 * 86400000000)
          AS very_late_rows
 FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1"""
+
+STREAM_RATING_BURSTS_SQL = """
+WITH timely AS (
+  SELECT DISTINCT user_id, movie_id, rating, rated_at, ingested_at FROM ratings
+  WHERE rated_at IS NOT NULL AND epoch_us(ingested_at) - epoch_us(rated_at) <= 86400000000),
+loads AS (
+  SELECT DISTINCT user_id, rated_at, count(*) OVER (
+    PARTITION BY user_id ORDER BY epoch_us(rated_at) RANGE BETWEEN 599999999 PRECEDING AND CURRENT ROW) AS load
+  FROM timely),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE load < 10) OVER (PARTITION BY user_id ORDER BY rated_at) AS run FROM loads)
+SELECT user_id, min(rated_at) AS burst_start, max(rated_at) AS burst_end, max(load) AS peak_count
+FROM runs WHERE load >= 10 GROUP BY user_id, run"""

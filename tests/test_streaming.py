@@ -174,11 +174,33 @@ def test_daily_top_list_equals_batch_when_nothing_is_late(spark, scratch):
 
     run_in_two_starts(spark, files, source, start)
     got = jobs.top_movies_per_day(
-        jobs.read_table_state(spark, table, jobs.DAY_MOVIE_SCHEMA, ["rating_date", "movie_id"]))
+        jobs.read_table_state(spark, table, jobs.DAY_MOVIE_SCHEMA, jobs.DAY_MOVIE_KEYS))
     expected = jobs.top_movies_per_day(jobs.daily_movie_counts(on_time))
     assert same_rows(got, expected)
 
 
+def test_rating_dated_ahead_closes_no_day(spark, scratch):
+    # Made-up ratings: the first one is dated a month ahead of its arrival.
+    schema = "user_id string, movie_id string, rating int, rated_at string, ingested_at string"
+    rows = [("a", "1", 4, "2024-02-01 10:00:00", "2024-01-01 10:00:00"),
+            ("b", "1", 2, "2024-01-01 11:00:00", "2024-01-01 11:00:00"),
+            ("c", "2", 5, "2024-01-02 12:00:00", "2024-01-02 12:00:00"),
+            ("d", "1", 3, "2024-01-02 13:00:00", "2024-01-02 13:00:00")]
+    ratings = spark.createDataFrame(rows, schema).withColumns(
+        {c: F.to_timestamp(c) for c in ("rated_at", "ingested_at")})
+    files = land_in_pieces(ratings, "ingested_at", f"{scratch}/landed")
+
+    def start():
+        stream = jobs.parquet_stream(spark, f"{scratch}/src", jobs.RATINGS_STREAM_SCHEMA)
+        return jobs.stream_windowed_top_movies(stream, f"{scratch}/table", f"{scratch}/ckpt")
+
+    run_in_two_starts(spark, files, f"{scratch}/src", start)
+    got = jobs.top_movies_per_day(
+        jobs.read_table_state(spark, f"{scratch}/table", jobs.DAY_MOVIE_SCHEMA, jobs.DAY_MOVIE_KEYS))
+    assert got.count() == 4
+    assert same_rows(got, jobs.top_movies_per_day(jobs.daily_movie_counts(ratings)))
+
+
 def test_hourly_counts_report_late_rows_dropped(spark, scratch):
     ratings = read_table(spark, data_dir("sf0.001"), "ratings")
     files = land_in_pieces(ratings, "ingested_at", f"{scratch}/landed")
