@@ -134,7 +134,8 @@ def stream_hourly_movie_counts(ratings_stream: DataFrame, table_path: str, check
     """Hourly counts per movie.  In ``append`` mode counts are written once,
     when they can no longer change, by the parquet file sink (whose commit log
     makes every micro-batch land exactly once; read the folder with
-    :func:`read_closed_hours`).  ``update`` mode upserts counts into a change
+    :func:`read_closed_hours`, or :func:`read_ended_hours` when the input has
+    ended).  ``update`` mode upserts counts into a change
     log as they change, open hours included (read it with
     :func:`read_all_hours`).  The number of late rows dropped is reported as
     the ``lateness`` observed metric of each progress event."""
@@ -146,20 +147,38 @@ def stream_hourly_movie_counts(ratings_stream: DataFrame, table_path: str, check
     return _start(parts, upsert_sink(table_path, HOURLY_PARTS_SCHEMA.names[:3]), checkpoint, output_mode, trigger)
 
 
-def read_closed_hours(spark: SparkSession, path: str) -> DataFrame:
-    """The hours that can no longer change, from an ``append`` mode table.
-    Parts are written in the order of known_hour, so every hour up to the
-    latest known_hour is complete; ratings dated ahead wait for their hour."""
+def read_hour_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The counts written so far to an ``append`` mode table."""
     try:
-        parts = spark.read.schema(HOURLY_PARTS_SCHEMA).parquet(path)
+        return spark.read.schema(HOURLY_PARTS_SCHEMA).parquet(path)
     except AnalysisException as error:  # nothing written yet
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        parts = spark.createDataFrame([], HOURLY_PARTS_SCHEMA)
+        return spark.createDataFrame([], HOURLY_PARTS_SCHEMA)
+
+
+def read_closed_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The hours that can no longer change, from an ``append`` mode table.
+    Parts are written in the order of known_hour, so every hour up to the
+    latest known_hour is complete; ratings dated ahead wait for their hour."""
+    parts = read_hour_parts(spark, path)
     closed = parts.agg(F.max("known_hour").alias("last_closed"))  # one row
     return add_hourly_parts(parts.join(F.broadcast(closed), F.col("window_start") <= F.col("last_closed")))
 
 
+def read_ended_hours(spark: SparkSession, path: str, ratings: DataFrame, allowed_lateness_hours: int = 24) -> DataFrame:
+    """All hours once the input has ended: those of an ``append`` mode table,
+    and those that were still open.  The latter are counted from ``ratings``, the
+    table that was streamed, of which only the rows after the latest known_hour
+    are read."""
+    parts = read_hour_parts(spark, path)
+    last = parts.agg(F.max(F.unix_micros("known_hour"))).first()[0]
+    if last is not None:
+        still_open = F.timestamp_micros(F.lit(last + HOUR_US))
+        ratings = ratings.where((F.col("rated_at") >= still_open) & (F.col("ingested_at") >= still_open))
+    return add_hourly_parts(parts.unionByName(hourly_count_parts(ratings, allowed_lateness_hours)))
+
+
 def read_all_hours(spark: SparkSession, table_path: str) -> DataFrame:
     """All hours so far, open ones included, from an ``update`` mode table."""
     return add_hourly_parts(read_table_state(spark, table_path, HOURLY_PARTS_SCHEMA, HOURLY_PARTS_SCHEMA.names[:3]))

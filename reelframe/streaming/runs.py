@@ -42,8 +42,8 @@ def run_stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> Data
 def run_stream_hourly_movie_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-hourly-movie-counts")
     _finish(jobs.stream_hourly_movie_counts(_ratings_stream(spark, tables_dir), f"{base}/table",
-                                            f"{base}/checkpoint", output_mode="update"))
-    return jobs.read_all_hours(spark, f"{base}/table")
+                                            f"{base}/checkpoint"))
+    return jobs.read_ended_hours(spark, f"{base}/table", read_table(spark, tables_dir, "ratings"))
 
 
 def run_stream_late_rating_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

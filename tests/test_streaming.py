@@ -66,7 +66,8 @@ def test_hourly_counts_append_mode_emits_closed_windows_once(spark, scratch):
     assert got.groupBy("movie_id", "window_start").count().where("count > 1").count() == 0
     # every emitted window is final and equals the batch value
     assert got.exceptAll(full).count() == 0
-    assert got.count() > 0
+    assert 0 < got.count() < full.count()
+    assert same_rows(jobs.read_ended_hours(spark, table, ratings), full)
 
 
 def test_rating_dated_ahead_closes_no_hour(spark, scratch):
@@ -96,6 +97,7 @@ def test_rating_dated_ahead_closes_no_hour(spark, scratch):
     assert same_rows(jobs.read_all_hours(spark, f"{scratch}/update-table"), full)
     closed = jobs.read_closed_hours(spark, f"{scratch}/append-table")
     assert same_rows(closed, full.where("window_start < '2024-01-02'"))
+    assert same_rows(jobs.read_ended_hours(spark, f"{scratch}/append-table", ratings), full)
 
 
 def test_late_monitor_resumes_and_equals_batch(spark, scratch):
