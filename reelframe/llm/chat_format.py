@@ -125,14 +125,18 @@ class Expression:
             return node
         if token[:1] in ("'", '"') and token:
             return "text", token[1:-1]
-        if not re.fullmatch(r"[A-Za-z_]\w*", token):
-            raise TemplateError(f"unexpected {token or 'end'!r}")
-        node = "name", token
+        node = "name", self.name(token)
         while self.take("."):
-            node = "field", node, self.tokens[self.at]
+            node = "field", node, self.name(self.tokens[self.at])
             self.at += 1
         return node
 
+    @staticmethod
+    def name(token: str) -> str:
+        if not re.fullmatch(r"[A-Za-z_]\w*", token):
+            raise TemplateError(f"unexpected {token or 'end'!r}")
+        return token
+
 
 def fold(node: tuple) -> tuple:
     """A node whose operands are all constants becomes a constant."""

@@ -56,7 +56,7 @@ def test_constants_are_folded():
 
 
 @pytest.mark.parametrize("template", [
-    "{% if x %}", "{% endfor %}", "{{ x | open }}", "{{ f(x) }}", "{{ (x }}", "{% for x %}{% endfor %}",
+    "{% if x %}", "{% endfor %}", "{{ x | open }}", "{{ x. }}", "{{ x.y.. }}", "{{ f(x) }}", "{{ (x }}", "{% for x %}{% endfor %}",
     "{{ x.__class__.y }} {{ ; }}", "{% import os %}"])
 def test_invalid_templates(template):
     with pytest.raises(TemplateError):
