@@ -77,10 +77,12 @@ def _phrases(old: int, words: list[np.ndarray], seeds: np.ndarray, reached: np.n
     Those that end within the first ``old`` words are left out."""
     _, _, hashes, row, breaks = words
     piece = np.append(0, np.cumsum((np.diff(row) != 0) | (np.diff(breaks) != 0)))
-    at, own = np.arange(len(hashes)), mix(hashes + seeds[row])
-    yield 1, at[old:], own[old:], np.zeros(len(at) - old, np.uint8)
+    # The factor keeps a word "en" in the language "de" apart from "de" in "en".
+    at, own = np.arange(len(hashes)), mix(seeds[row] * np.uint64(3) + hashes)
+    since = np.zeros(len(at), np.uint8)
+    yield 1, at[old:], own[old:], since[old:]
     for length in range(2, longest + 1):
-        since = reached[_slots(own)]
+        since = np.maximum(since, reached[_slots(own)])  # a shared slot may be reached before the phrase is counted
         since = np.maximum(since[:-1], since[1:])
         live = (since < NEVER) & (np.diff(at) == 1) & (piece[at[:-1]] == piece[at[:-1] + length - 1])
         at, since = at[:-1][live], since[live]
@@ -162,22 +164,23 @@ def _found(langs: pa.Array, phrases: pa.Array, length: int, counts: np.ndarray)
         names=["lang", "phrase", "n_words", "n"])
 
 
-def _mark(reached: np.ndarray, counts: DataFrame, scan: int, longest: int) -> bool:
+def _mark(reached: np.ndarray, counts: DataFrame, scan: int, longest: int) -> int:
     """Note the slots whose phrases reached the threshold by the end of
-    ``scan``.  True if any of them can be extended.  At most one bit per slot
-    comes to the driver."""
+    ``scan``.  Returns the last scan from which on one of them is extended, or
+    0.  At most one bit per slot comes to the driver."""
     slot = F.shiftrightunsigned("key", 64 - SLOT_BITS) + 1  # bitmaps start at 1
     bits = counts.groupBy(F.bitmap_bucket_number(slot).alias("bucket"),
                           (F.col("key").bitwiseAND(7) < longest).alias("extends")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    extended = False
+    newest = 0
     for bucket, extends, bitmap in bits.collect():
         hit = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").astype(bool)
         own = reached[(bucket - 1) * len(hit):bucket * len(hit)]
-        new = hit[:len(own)] & (own == NEVER)
-        own[new] = scan + 1
-        extended |= bool(extends and new.any())
-    return extended
+        hit = hit[:len(own)]
+        own[hit & (own == NEVER)] = scan + 1
+        if extends:
+            newest = max(newest, int(own[hit].max(initial=0)))
+    return newest
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = MOST_WORDS,
@@ -212,8 +215,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = M
          .write.parquet(f"{folder}/counts-{scan}"))
         shared.destroy()
         counts = spark.read.schema(COUNTS).parquet(f"{folder}/counts-{scan}")
-        if _mark(reached, counts.filter(F.col("n") >= least), scan, longest):
-            newest = scan + 1
+        newest = max(newest, _mark(reached, counts.filter(F.col("n") >= least), scan, longest))
         going = counts.filter(unfinished)
         scan += 1
     found = dealt.select("lang", "text").mapInArrow(_fetch(spark.sparkContext.broadcast(reached), longest), FOUND)

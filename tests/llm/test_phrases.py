@@ -59,6 +59,24 @@ def test_odd_texts(spark):
     assert sorted(map(tuple, found.collect())) == by_brute_force(rows, 20, 50)
 
 
+def test_words_that_name_languages(spark):
+    rows = [("jours de fête en or", "de"), ("made en bloc de luxe", "en"), ("en de", "de"), ("de de en", "en")] * 9
+    table = spark.createDataFrame([(i, *r, "own", 0) for i, r in enumerate(rows)], DOCS).coalesce(1)
+    found = phrases.collocations(table, least=5)
+    assert sorted(map(tuple, found.collect())) == by_brute_force(rows, 5)
+
+
+def test_a_phrase_is_counted_from_when_all_its_parts_are():
+    """Slots can be shared, so that of a phrase may be reached before those of its words."""
+    reached = np.full(1 << phrases.SLOT_BITS, phrases.NEVER, dtype=np.uint8)
+    _, words = next(phrases._words(pa.array(["one two three"]), 4))
+    for length, scan in ((1, 3), (2, 1)):
+        own = [hashes for n, _, hashes, _ in phrases._phrases(0, words, np.zeros(1, np.uint64), reached, 3) if n == length]
+        reached[phrases._slots(own[0])] = scan
+    since = {n: s.tolist() for n, _, _, s in phrases._phrases(0, words, np.zeros(1, np.uint64), reached, 3)}
+    assert since == {1: [0, 0, 0], 2: [3, 3], 3: [3]}
+
+
 def test_phrases_cross_parts_of_a_long_text():
     long_text = "one two three four five six " * 80_000
     reached = np.zeros(1 << phrases.SLOT_BITS, dtype=np.uint8)
