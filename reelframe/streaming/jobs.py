@@ -341,11 +341,14 @@ def read_users(spark: SparkSession, base_users: DataFrame, log_path: str) -> Dat
 # -- stream sources over parquet tables ----------------------------------------
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
-                   files_per_batch: int = 1) -> DataFrame:
-    """Stream the parquet files of ``path`` (a file or a folder), a few files
-    per micro-batch, in file order."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+                   files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream the parquet files of ``path`` (a file or a folder) in file order,
+    a few files per micro-batch or, with ``bytes_per_batch``, as many as have
+    about that size.  Every micro-batch has a fixed cost for its tasks, state
+    and commits, so a backlog of many small files is best read by size."""
+    limit = ({"maxFilesPerTrigger": files_per_batch} if bytes_per_batch is None
+             else {"maxBytesPerTrigger": bytes_per_batch})
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 RATINGS_STREAM_SCHEMA = RATINGS

@@ -1,14 +1,15 @@
 """Run each streaming job over the parquet tables of a folder until the
 available data is consumed, and return its result table.
 
-The tables are streamed file by file (``availableNow``), with the job's
-state, checkpoint and result below a fresh folder under
-``spark.checkpoint.dir``.
+The tables are streamed in file order (``availableNow``), about a gigabyte per
+micro-batch however many files that is, with the job's state, checkpoint and
+result below a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelframe.session import scratch_path
@@ -16,6 +17,9 @@ from reelframe.sources.tables import read_table
 from reelframe.streaming import bursts, jobs
 
 
+BATCH_BYTES = 1 << 30
+
+
 def table_glob(tables_dir: str, name: str) -> str:
     """A glob naming exactly one table, whether it is stored as one parquet
     file or as a folder (the file stream source lists a folder or a glob)."""
@@ -28,8 +32,12 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    return jobs.parquet_stream(spark, table_glob(tables_dir, name), schema, bytes_per_batch=BATCH_BYTES)
+
+
 def _ratings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.parquet_stream(spark, table_glob(tables_dir, "ratings"), jobs.RATINGS_STREAM_SCHEMA)
+    return _table_stream(spark, tables_dir, "ratings", jobs.RATINGS_STREAM_SCHEMA)
 
 
 def run_stream_movie_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def run_stream_rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-ingest-ratings")
-    lines = jobs.parquet_stream(spark, table_glob(tables_dir, "feed_lines"), jobs.FEED_STREAM_SCHEMA)
+    lines = _table_stream(spark, tables_dir, "feed_lines", jobs.FEED_STREAM_SCHEMA)
     _finish(jobs.stream_ingest_ratings(lines, f"{base}/ratings", f"{base}/quarantine",
                                        f"{base}/checkpoint"))
     return jobs.read_loaded(spark, f"{base}/ratings", jobs.LOADED_RATINGS_SCHEMA)
@@ -77,8 +85,7 @@ def run_stream_ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_stream_apply_user_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-apply-user-updates")
-    updates = jobs.parquet_stream(spark, table_glob(tables_dir, "user_updates"),
-                                  jobs.UPDATES_STREAM_SCHEMA)
+    updates = _table_stream(spark, tables_dir, "user_updates", jobs.UPDATES_STREAM_SCHEMA)
     _finish(jobs.stream_apply_user_updates(updates, f"{base}/log", f"{base}/checkpoint"))
     return jobs.read_users(spark, read_table(spark, tables_dir, "users"), f"{base}/log")
 

@@ -4,13 +4,14 @@ they end with the same table as the batch job; replayed batches are no-ops."""
 import shutil
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle import compare, spark_rows
 from reelframe.plans import feeds, profiles
 from reelframe.sources.tables import read_table
-from reelframe.streaming import jobs
+from reelframe.streaming import jobs, runs
 
 
 def land_in_pieces(df, order_col, folder, pieces=4):
@@ -219,3 +220,17 @@ def test_hourly_counts_report_late_rows_dropped(spark, scratch):
                          & ((F.unix_micros("ingested_at") - F.unix_micros("rated_at"))
                             > F.lit(24 * 3600 * 10**6))).count()
     assert dropped == late > 0
+
+
+@pytest.mark.parametrize("run, table", [
+    (runs.run_stream_hourly_movie_counts, "ratings"),
+])
+def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, run, table):
+    rows = read_table(spark, data_dir("sf0.001"), table)
+    order = "ingested_at" if table == "ratings" else "arrived_at"
+    assert len(land_in_pieces(rows, order, f"{scratch}/{table}.parquet")) > 1
+    finish, batches = runs._finish, []
+    monkeypatch.setattr(runs, "_finish", lambda query: (finish(query), batches.extend(query.recentProgress)))
+    result = run(spark, scratch)
+    assert [b["numInputRows"] for b in batches if b["numInputRows"]] == [rows.count()]
+    assert same_rows(result, run(spark, data_dir("sf0.001")))
