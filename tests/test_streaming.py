@@ -228,6 +228,7 @@ def test_hourly_counts_report_late_rows_dropped(spark, scratch):
     (runs.run_stream_rating_bursts, "ratings"),
     (runs.run_stream_windowed_top_movies, "ratings"),
     (runs.run_stream_late_rating_monitor, "ratings"),
+    (runs.run_stream_ingest_ratings, "feed_lines"),
 ])
 def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, run, table):
     rows = read_table(spark, data_dir("sf0.001"), table)
