@@ -1,9 +1,9 @@
 """Run each streaming job over the parquet tables of a folder until the
 available data is consumed, and return its result table.
 
-The tables are streamed in file order (``availableNow``), about a gigabyte per
-micro-batch however many files that is, with the job's state, checkpoint and
-result below a fresh folder under ``spark.checkpoint.dir``.
+The tables are streamed in file order (``availableNow``), at most 128 MB per
+micro-batch (or one file) however many files that is, with the job's state,
+checkpoint and result below a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from reelframe.sources.tables import read_table
 from reelframe.streaming import bursts, jobs
 
 
-BATCH_BYTES = 1 << 30
+# State that a watermark has closed is only dropped between micro-batches, so
+# executors hold the state of one whole micro-batch (and of the one before it).
+BATCH_BYTES = 128 << 20
 
 
 def table_glob(tables_dir: str, name: str) -> str:

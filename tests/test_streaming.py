@@ -239,3 +239,16 @@ def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, run, table
     result = run(spark, scratch)
     assert [b["numInputRows"] for b in batches if b["numInputRows"]] == [rows.count()]
     assert same_rows(result, run(spark, data_dir("sf0.001")))
+
+
+def test_large_files_do_not_share_a_micro_batch(spark, scratch, monkeypatch):
+    # Made-up ratings with user ids of a megabyte each: two files of 70 MB.
+    rows = spark.range(0, 140, 1, 2).selectExpr(
+        "rpad(cast(id as string), 1 << 20, 'x') user_id", "'1' movie_id", "3 rating",
+        "timestamp_seconds(id) rated_at", "timestamp_seconds(id) ingested_at")
+    rows.write.option("compression", "none").parquet(f"{scratch}/ratings.parquet")
+    finish, batches = runs._finish, []
+    monkeypatch.setattr(runs, "_finish", lambda query: (finish(query), batches.extend(query.recentProgress)))
+    result = runs.run_stream_movie_rating_counts(spark, scratch)
+    assert [b["numInputRows"] for b in batches if b["numInputRows"]] == [70, 70]
+    assert [tuple(r) for r in result.collect()] == [("1", 140, 140, 420, 3.0)]
