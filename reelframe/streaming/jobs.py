@@ -18,6 +18,7 @@ from reelframe.plans.profiles import USER_COLUMNS, apply_changes, winning_change
 from reelframe.operators.aggregates import latest_by
 from reelframe.schemas import FEED_LINES, RATINGS, USER_UPDATES
 from reelframe.sources.changelog import append_changes, read_changes, read_latest
+from reelframe.sources.commits import VERSION, read_all_versions, read_version
 
 DAY_US = 24 * 3600 * 1_000_000
 
@@ -216,25 +217,34 @@ def stream_late_rating_monitor(ratings_stream: DataFrame, table_path: str, check
 DAY_MOVIE_SCHEMA = T.StructType([
     T.StructField("rating_date", T.DateType()),
     T.StructField("movie_id", T.StringType()),
-    T.StructField("known_day", T.TimestampType()),
+    T.StructField("batch", T.LongType()),
     T.StructField("rating_count", T.LongType()),
     T.StructField("total", T.LongType()),
+    T.StructField("latest", T.LongType()),
 ])
 DAY_MOVIE_KEYS = DAY_MOVIE_SCHEMA.names[:3]
 
+LATEST_SCHEMA = T.StructType([T.StructField("latest", T.LongType())])
+
+
+def known_ratings(ratings: DataFrame) -> DataFrame:
+    """Ratings with a value and a time, and when they were known: ``known_us``
+    is the earlier of rated_at and ingested_at, so a rating dated ahead of its
+    arrival can't close the days before it."""
+    return (ratings.where(F.col("rated_at").isNotNull() & F.col("rating").isNotNull())
+            .select(utc_date("rated_at").alias("rating_date"), trim_text("movie_id").alias("movie_id"), "rating",
+                    F.unix_micros(F.least("rated_at", "ingested_at")).alias("known_us")))
+
+
+def count_per_day(known: DataFrame) -> DataFrame:
+    return known.groupBy("rating_date", "movie_id").agg(
+        F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("long")).alias("total"),
+        F.max("known_us").alias("latest"))
 
-def daily_movie_counts(ratings: DataFrame, watermark_hours: int = 48) -> DataFrame:
-    """Ratings per (UTC day, movie), in parts that add up.  The watermark
-    follows the earlier of rated_at and ingested_at, so a rating dated ahead of
-    its arrival can't close the days before it."""
-    rows = (ratings.where(F.col("rated_at").isNotNull() & F.col("rating").isNotNull())
-            .withColumn("known_at", F.least("rated_at", "ingested_at")))
-    if ratings.isStreaming:
-        rows = rows.withWatermark("known_at", f"{watermark_hours} hours")
-    parts = (rows.groupBy(F.window("known_at", "1 day").alias("known"), trim_text("movie_id").alias("movie_id"),
-                          utc_date("rated_at").alias("rating_date"))
-             .agg(F.count(F.lit(1)).alias("rating_count"), F.sum(F.col("rating").cast("long")).alias("total")))
-    return parts.withColumn("known_day", F.col("known.start")).select(*DAY_MOVIE_SCHEMA.names)
+
+def daily_movie_counts(ratings: DataFrame) -> DataFrame:
+    """Ratings per (UTC day, movie) of a whole table."""
+    return count_per_day(known_ratings(ratings))
 
 
 def top_movies_per_day(parts: DataFrame, k: int = 10) -> DataFrame:
@@ -251,10 +261,34 @@ def top_movies_per_day(parts: DataFrame, k: int = 10) -> DataFrame:
 def stream_windowed_top_movies(ratings_stream: DataFrame, table_path: str, checkpoint: str,
                                watermark_hours: int = 48, trigger: dict | None = None) -> StreamingQuery:
     """Maintain per-(day, movie) counts under a watermark; the daily top list
-    is :func:`top_movies_per_day` over the table.  Rows later than the
-    watermark are dropped by design."""
-    return _start(daily_movie_counts(ratings_stream, watermark_hours),
-                  upsert_sink(table_path, DAY_MOVIE_KEYS), checkpoint, "update", trigger)
+    is :func:`top_movies_per_day` over the table (:func:`read_daily_parts`).
+
+    Each micro-batch appends its own counts, which add up with those of the
+    others.  So no running count is kept in a state store, which would hold
+    nearly a row per rating.  The watermark is ``watermark_hours`` before the
+    latest time known from earlier micro-batches; a rating whose day had ended
+    by then is dropped by design.  The micro-batch just before doesn't count yet,
+    since files that land together may be read in either order.
+    """
+    latest_path = f"{table_path}/latest"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_all_versions(batch.sparkSession, latest_path, LATEST_SCHEMA).where(F.col(VERSION) < batch_id)
+        latest = earlier.agg(F.max("latest")).first()[0]
+        if latest is not None:
+            watermark = latest - watermark_hours * HOUR_US
+            batch = batch.where(F.col("known_us") >= F.lit(watermark - watermark % DAY_US))
+        parts = count_per_day(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+        append_changes(parts.select(*DAY_MOVIE_SCHEMA.names), table_path, batch_id + 1)
+        written = read_version(batch.sparkSession, table_path, DAY_MOVIE_SCHEMA, batch_id + 1)
+        append_changes(written.agg(F.max("latest").alias("latest")), latest_path, batch_id + 1)
+
+    return _start(known_ratings(ratings_stream), write, checkpoint, "append", trigger)
+
+
+def read_daily_parts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The counts of all micro-batches so far."""
+    return read_changes(spark, table_path, DAY_MOVIE_SCHEMA)
 
 
 # -- landing files -------------------------------------------------------------

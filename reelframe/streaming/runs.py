@@ -67,8 +67,7 @@ def run_stream_windowed_top_movies(spark: SparkSession, tables_dir: str) -> Data
     base = scratch_path(spark, "stream-windowed-top-movies")
     _finish(jobs.stream_windowed_top_movies(_ratings_stream(spark, tables_dir), f"{base}/table",
                                             f"{base}/checkpoint"))
-    return jobs.top_movies_per_day(
-        jobs.read_table_state(spark, f"{base}/table", jobs.DAY_MOVIE_SCHEMA, jobs.DAY_MOVIE_KEYS))
+    return jobs.top_movies_per_day(jobs.read_daily_parts(spark, f"{base}/table"))
 
 
 def run_stream_rating_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:

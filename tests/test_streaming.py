@@ -204,6 +204,28 @@ def test_rating_dated_ahead_closes_no_day(spark, scratch):
     assert same_rows(got, jobs.top_movies_per_day(jobs.daily_movie_counts(ratings)))
 
 
+def test_daily_counts_add_up_without_a_state_store(spark, scratch):
+    # Made-up ratings in four files; the last holds one for a day that had closed and one for a day that had not.
+    schema = "user_id string, movie_id string, rating int, rated_at string, ingested_at string"
+    files = [[("a", "1", 4, "2024-01-08 10:00:00", "2024-01-08 10:00:00")],
+             [("b", "1", 2, "2024-01-10 12:00:00", "2024-01-10 12:00:00")],
+             [("b", "2", 2, "2024-01-10 12:30:00", "2024-01-10 12:30:00")],
+             [("c", "1", 5, "2024-01-07 23:00:00", "2024-01-10 13:00:00"),
+              ("d", "1", 3, "2024-01-08 01:00:00", "2024-01-10 13:00:00")]]
+    Path(f"{scratch}/src").mkdir()
+    for i, rows in enumerate(files):
+        (spark.createDataFrame(rows, schema).withColumns({c: F.to_timestamp(c) for c in ("rated_at", "ingested_at")})
+         .coalesce(1).write.parquet(f"{scratch}/{i}"))
+        shutil.copy(next(Path(f"{scratch}/{i}").glob("part-*.parquet")), f"{scratch}/src/{i}.parquet")
+        stream = jobs.parquet_stream(spark, f"{scratch}/src", jobs.RATINGS_STREAM_SCHEMA)
+        query = jobs.stream_windowed_top_movies(stream, f"{scratch}/table", f"{scratch}/ckpt")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    top = jobs.top_movies_per_day(jobs.read_daily_parts(spark, f"{scratch}/table"))
+    assert sorted((str(r.rating_date), r.rating_count, r.avg_rating) for r in top.collect()) == [
+        ("2024-01-08", 2, 3.5), ("2024-01-10", 1, 2.0), ("2024-01-10", 1, 2.0)]
+
+
 def test_hourly_counts_report_late_rows_dropped(spark, scratch):
     ratings = read_table(spark, data_dir("sf0.001"), "ratings")
     files = land_in_pieces(ratings, "ingested_at", f"{scratch}/landed")
